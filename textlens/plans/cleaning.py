@@ -85,3 +85,28 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str, output_dir: str |
     prepare.clean_corpus(raw).write.mode("overwrite").parquet(os.path.join(out, "labelled"))
     prepare.quarantine_rows(raw).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     return spark.read.parquet(os.path.join(out, "quarantine"))
+
+
+# Reference SQL (DuckDB dialect) of the queries above, over a ``tweets`` view.
+DROP_METADATA_COLUMNS_SQL = 'SELECT target, "user", text FROM tweets'
+FILTER_NULL_TEXT_SQL = 'SELECT target, id, date, flag, "user", text FROM tweets WHERE text IS NOT NULL'
+FILTER_EMPTY_TEXT_SQL = 'SELECT target, id, date, flag, "user", text FROM tweets WHERE length(text) > 0'
+FILTER_POLARITY_SQL = "SELECT target, id, date, flag, \"user\", text FROM tweets WHERE target IN ('0', '4')"
+BINARIZE_LABEL_SQL = (
+    "SELECT target, id, date, flag, \"user\", text, CASE WHEN target = '4' THEN 1.0 ELSE 0.0 END::DOUBLE AS label FROM tweets"
+)
+CLEAN_ROWS_SQL = (
+    "SELECT id AS doc_id, target, \"user\", text, CASE WHEN target = '4' THEN 1.0 ELSE 0.0 END::DOUBLE AS label "
+    "FROM tweets WHERE text IS NOT NULL AND length(text) > 0 AND target IN ('0', '4')"
+)
+TRAIN_TEST_SPLIT_SQL = (
+    "SELECT doc_id, \"user\", text, label, "
+    "CASE WHEN ('0x' || substr(md5('42:' || doc_id), 1, 8))::BIGINT % 100 < 70 THEN 'train' ELSE 'test' END AS split "
+    f"FROM ({CLEAN_ROWS_SQL})"
+)
+ROW_COUNT_SQL = f"SELECT count(*) AS n FROM ({CLEAN_ROWS_SQL})"
+QUARANTINE_ROWS_SQL = (
+    "SELECT target, id, date, flag, \"user\", text, "
+    "CASE WHEN text IS NULL THEN 'null_text' WHEN length(text) = 0 THEN 'empty_text' ELSE 'bad_target' END AS reason "
+    "FROM tweets WHERE NOT (text IS NOT NULL AND length(text) > 0 AND target IN ('0', '4'))"
+)

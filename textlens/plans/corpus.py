@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN
 from textlens.operators.explain import LinearWeights
 from textlens.operators.features import (
     DEFAULT_MIN_DF,
@@ -97,3 +98,90 @@ def job_dir(spark: SparkSession, job: str, output_dir: str | None = None, fresh:
         return output_dir
     base = os.path.join(shared_dir(spark), "textlens", job)
     return os.path.join(base, uuid.uuid4().hex) if fresh else base
+
+
+def _duckdb_string_list(values) -> str:
+    return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
+
+
+# Reference SQL (DuckDB dialect) of the shared corpus steps, used by tests that
+# compare queries with an independent engine. ``clean``: clean labelled rows;
+# ``labelled``: plus a row id, split and clean tokens; ``vocab``, ``idf``,
+# ``tf``, ``tfidf``: the fitted features; ``weights``, ``contrib``, ``scored``,
+# ``explained``: stand-in weights, contributions, test-row scores and top-ten
+# explanations. DuckDB lower-cases U+0130 to a bare 'i', so it is first mapped
+# the Unicode (and Spark) way, to 'i' followed by U+0307.
+CORPUS_CTES_SQL = f"""
+clean AS (
+  SELECT id AS doc_id, target, "user", text, CASE WHEN target = '4' THEN 1.0 ELSE 0.0 END AS label
+  FROM tweets
+  WHERE text IS NOT NULL AND length(text) > 0 AND target IN ('0', '4')
+),
+labelled AS (
+  SELECT row_number() OVER () AS rid, *,
+    CASE WHEN ('0x' || substr(md5('42:' || doc_id), 1, 8))::BIGINT % 100 < 70 THEN 'train' ELSE 'test' END AS split,
+    list_filter(
+      list_filter(regexp_split_to_array(lower(replace(coalesce(text, ''), 'İ', 'i' || chr(775))), '{TOKEN_PATTERN}'), lambda t: t <> ''),
+      lambda t: NOT list_contains({_duckdb_string_list(ENGLISH_STOP_WORDS)}, t)) AS toks
+  FROM clean
+),
+occ AS (SELECT rid, split, unnest(toks) AS token FROM labelled),
+n_train AS (SELECT count(*) AS n FROM labelled WHERE split = 'train'),
+stats AS (
+  SELECT token, count(*) AS term_count, count(DISTINCT rid) AS doc_freq
+  FROM occ WHERE split = 'train' GROUP BY token
+),
+vocab AS (
+  SELECT * FROM (
+    SELECT (row_number() OVER (ORDER BY term_count DESC, token) - 1)::INTEGER AS term_index, token, term_count, doc_freq
+    FROM stats WHERE doc_freq >= 5)
+  WHERE term_index < 50000
+),
+idf AS (
+  SELECT v.term_index, v.token, v.doc_freq, ln((n_train.n + 1)::DOUBLE / (v.doc_freq + 1)::DOUBLE) AS idf
+  FROM vocab v, n_train
+),
+tf AS (
+  SELECT o.rid, v.term_index, v.token, count(*) AS tf
+  FROM occ o JOIN vocab v ON o.token = v.token GROUP BY o.rid, v.term_index, v.token
+),
+tfidf AS (SELECT t.rid, t.term_index, t.token, t.tf * i.idf AS tfidf FROM tf t JOIN idf i ON t.term_index = i.term_index),
+weights AS (
+  SELECT term_index, token,
+    ((('0x' || substr(md5(token), 1, 8))::BIGINT % 2001) - 1000)::DOUBLE / 1000.0::DOUBLE AS weight
+  FROM vocab
+),
+contrib AS (
+  SELECT f.rid, f.term_index, f.token, f.tfidf * w.weight AS contribution
+  FROM tfidf f JOIN weights w ON f.term_index = w.term_index
+),
+row_scores AS (SELECT rid, sum(contribution) AS score FROM contrib GROUP BY rid),
+row_explanations AS (
+  SELECT rid,
+    list(struct_pack(token := token, contribution := contribution) ORDER BY term_index) AS contributions,
+    list_slice(list(struct_pack(token := token, contribution := contribution)
+      ORDER BY abs(contribution) DESC, term_index), 1, 10) AS explanations
+  FROM contrib GROUP BY rid
+),
+scored AS (
+  SELECT l.rid, l.doc_id, l."user", l.text, l.label, coalesce(s.score, 0.0) AS score,
+    CASE WHEN coalesce(s.score, 0.0) > 0 THEN 1.0 ELSE 0.0 END AS prediction
+  FROM labelled l LEFT JOIN row_scores s ON l.rid = s.rid
+  WHERE l.split = 'test'
+),
+explained AS (
+  SELECT s.*,
+    coalesce(e.contributions, []) AS contributions,
+    coalesce(e.explanations, []) AS explanations,
+    list_slice(list_transform(list_filter(coalesce(e.explanations, []), lambda x: x.contribution > 0), lambda x: x.token), 1, 5)
+      AS top_pos_tokens,
+    list_slice(list_transform(list_filter(coalesce(e.explanations, []), lambda x: x.contribution < 0), lambda x: x.token), 1, 5)
+      AS top_neg_tokens
+  FROM scored s LEFT JOIN row_explanations e ON s.rid = e.rid
+)
+"""
+
+
+def with_corpus_ctes(select_sql: str) -> str:
+    """Prefix a DuckDB SELECT with the shared corpus CTEs."""
+    return "WITH " + CORPUS_CTES_SQL + "\n" + select_sql

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from textlens.functions.text import clean_tokens, tokens
 from textlens.operators.features import term_entries, token_statistics, vocabulary_coverage, with_term_names
-from textlens.plans.corpus import labelled_rows, prepare_corpus
+from textlens.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN
+from textlens.plans.corpus import _duckdb_string_list, labelled_rows, prepare_corpus, with_corpus_ctes
 from textlens.sources.tables import read_raw_tweets
 
 
@@ -74,3 +75,37 @@ def term_polarity_log_odds(spark: SparkSession, tables_dir: str, min_docs: int =
     return counts.where(F.col("pos_docs") + F.col("neg_docs") >= min_docs).withColumn(
         "log_odds", F.log((F.col("pos_docs") + 1.0) / (F.col("neg_docs") + 1.0))
     )
+
+
+# Reference SQL (DuckDB dialect) of the queries above, over a ``tweets`` view.
+TOKENS_SQL = (
+    "SELECT id AS doc_id, list_filter(regexp_split_to_array(lower(replace(coalesce(text, ''), 'İ', 'i' || chr(775))), "
+    f"'{TOKEN_PATTERN}'), lambda t: t <> '') AS tokens FROM tweets"
+)
+CLEAN_TOKENS_SQL = (
+    f"SELECT doc_id, list_filter(tokens, lambda t: NOT list_contains({_duckdb_string_list(ENGLISH_STOP_WORDS)}, t)) "
+    f"AS tokens_clean FROM ({TOKENS_SQL})"
+)
+VOCABULARY_SQL = with_corpus_ctes("SELECT term_index, token, term_count, doc_freq FROM vocab")
+IDF_WEIGHTS_SQL = with_corpus_ctes("SELECT term_index, token, doc_freq, idf FROM idf")
+TERM_FREQUENCY_SQL = with_corpus_ctes(
+    "SELECT l.doc_id, l.split, t.term_index, t.token, t.tf FROM tf t JOIN labelled l ON t.rid = l.rid"
+)
+TFIDF_SQL = with_corpus_ctes(
+    "SELECT l.doc_id, l.split, f.term_index, f.tfidf FROM tfidf f JOIN labelled l ON f.rid = l.rid"
+)
+VOCABULARY_COVERAGE_SQL = with_corpus_ctes(
+    """SELECT l.doc_id, l.split, len(l.toks)::INTEGER AS n_tokens,
+  coalesce(c.n, 0)::INTEGER AS n_in_vocab, coalesce(c.n, 0) = 0 AS empty_features
+FROM labelled l LEFT JOIN (SELECT rid, sum(tf) AS n FROM tf GROUP BY rid) c ON l.rid = c.rid"""
+)
+TOKEN_DOC_FREQ_SQL = with_corpus_ctes(
+    "SELECT token, count(DISTINCT rid) AS docs, count(*) AS occurrences FROM occ GROUP BY token"
+)
+TERM_POLARITY_LOG_ODDS_SQL = with_corpus_ctes(
+    """SELECT token, pos_docs, neg_docs, ln((pos_docs + 1)::DOUBLE / (neg_docs + 1)::DOUBLE) AS log_odds FROM (
+  SELECT o.token, count(DISTINCT o.rid) FILTER (WHERE l.label = 1.0) AS pos_docs,
+    count(DISTINCT o.rid) FILTER (WHERE l.label = 0.0) AS neg_docs
+  FROM occ o JOIN labelled l ON o.rid = l.rid GROUP BY o.token)
+WHERE pos_docs + neg_docs >= 5"""
+)

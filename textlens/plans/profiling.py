@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.dates import export_posting_day
+from textlens.functions.dates import EXPORT_DATE_REGEX, export_posting_day
 from textlens.functions.text import is_blank
-from textlens.plans.cleaning import clean_rows
+from textlens.plans.cleaning import CLEAN_ROWS_SQL, TRAIN_TEST_SPLIT_SQL, clean_rows
 from textlens.plans.corpus import labelled_rows
 from textlens.sources.tables import RAW_COLUMNS, read_raw_tweets
 
@@ -143,3 +143,48 @@ def approx_text_length_quantiles(
     return q.select(
         F.inline(F.arrays_zip(F.array(*[F.lit(x) for x in quantiles]).alias("q"), F.col("v").alias("length_q")))
     ).select(F.col("q").cast("double"), F.col("length_q").cast("long"))
+
+
+# Reference SQL (DuckDB dialect) of the exact queries above, over a ``tweets`` view.
+CORPUS_QUALITY_PROFILE_SQL = """
+SELECT target, count(*) AS rows,
+  count(*) FILTER (WHERE text IS NULL) AS null_text,
+  count(*) FILTER (WHERE length(text) = 0) AS empty_text,
+  count(*) FILTER (WHERE length(text) > 0 AND length(translate(text, ' ' || chr(9) || chr(10) || chr(13), '')) = 0)
+    AS blank_text,
+  count(DISTINCT id) AS distinct_ids
+FROM tweets GROUP BY target
+"""
+DUPLICATE_TWEET_REPORT_SQL = """
+SELECT id, count(*) AS copies,
+  count(DISTINCT (target, id, date, flag, "user", text)) AS distinct_versions,
+  count(DISTINCT target) AS distinct_targets
+FROM tweets GROUP BY id HAVING count(*) >= 2
+"""
+CONFLICTING_LABELS_SQL = f"""
+SELECT doc_id AS id, count(*) FILTER (WHERE label = 0.0) AS negatives, count(*) FILTER (WHERE label = 1.0) AS positives
+FROM ({CLEAN_ROWS_SQL}) GROUP BY doc_id
+HAVING count(*) FILTER (WHERE label = 0.0) > 0 AND count(*) FILTER (WHERE label = 1.0) > 0
+"""
+USER_POLARITY_COUNTS_SQL = f"""
+SELECT "user", count(*) FILTER (WHERE label = 1.0) AS positives, count(*) FILTER (WHERE label = 0.0) AS negatives,
+  count(*) AS total, (count(*) FILTER (WHERE label = 1.0))::DOUBLE / count(*) AS share_positive
+FROM ({CLEAN_ROWS_SQL}) GROUP BY "user"
+"""
+DAILY_POLARITY_TREND_SQL = f"""
+SELECT CASE WHEN regexp_full_match(date, '{EXPORT_DATE_REGEX.strip("^$")}')
+         THEN try_strptime(substr(date, 5, 6) || ' ' || substr(date, 25, 4), '%b %d %Y')::DATE END AS day,
+  count(*) FILTER (WHERE target = '4') AS positives, count(*) FILTER (WHERE target = '0') AS negatives
+FROM tweets WHERE text IS NOT NULL AND length(text) > 0 AND target IN ('0', '4')
+GROUP BY 1
+"""
+SPLIT_BALANCE_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
+grid AS (SELECT * FROM (VALUES ('train', 0.0::DOUBLE), ('train', 1.0::DOUBLE), ('test', 0.0::DOUBLE), ('test', 1.0::DOUBLE))
+  g(split, label)),
+cells AS (SELECT split, label, count(*) AS rows FROM s GROUP BY split, label),
+sides AS (SELECT split, count(*) AS n FROM s GROUP BY split)
+SELECT g.split, g.label, coalesce(c.rows, 0) AS rows,
+  CASE WHEN coalesce(d.n, 0) = 0 THEN 0.0 ELSE coalesce(c.rows, 0)::DOUBLE / d.n END AS share
+FROM grid g LEFT JOIN cells c ON g.split = c.split AND g.label = c.label LEFT JOIN sides d ON g.split = d.split
+"""

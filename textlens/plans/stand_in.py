@@ -24,7 +24,7 @@ from textlens.operators.explain import (
 )
 from textlens.operators.models import term_weight_frame
 from textlens.operators.terms import normalised_abs, top_terms, two_sided_terms
-from textlens.plans.corpus import PreparedCorpus, job_dir, prepare_corpus
+from textlens.plans.corpus import PreparedCorpus, job_dir, prepare_corpus, with_corpus_ctes
 from textlens.sources.reports import read_report_csv, write_json_lines, write_report_csv
 
 TERM_REPORT_SCHEMA = "token string, coefficient double"
@@ -166,3 +166,79 @@ def report_csv_round_trip(spark: SparkSession, tables_dir: str, output_dir: str
     path = os.path.join(job_dir(spark, "report_csv_round_trip", output_dir), "term_report.csv")
     write_report_csv(weights, path)
     return read_report_csv(spark, path, TERM_REPORT_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) of the exact queries above, over a ``tweets`` view.
+FIXED_WEIGHT_PREDICTIONS_SQL = with_corpus_ctes("SELECT doc_id, label, score, prediction FROM scored")
+PREDICTION_PAIRS_SQL = with_corpus_ctes("SELECT label::INTEGER AS label, prediction::INTEGER AS prediction FROM scored")
+_METRICS_BY_MODEL_SQL = """
+cells AS (
+  SELECT model,
+    count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn, count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn, count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp
+  FROM preds GROUP BY model),
+m AS (
+  SELECT model, tn, fp, fn, tp, (tn + fp + fn + tp)::DOUBLE AS n,
+    CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn)::DOUBLE END AS p0,
+    CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp)::DOUBLE END AS r0,
+    CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp)::DOUBLE END AS p1,
+    CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn)::DOUBLE END AS r1
+  FROM cells),
+metrics AS (
+  SELECT model,
+    CASE WHEN n = 0 THEN 0 ELSE (tn + tp) / n END AS accuracy,
+    CASE WHEN n = 0 THEN 0 ELSE ((tn + fp) / n) * p0 + ((tp + fn) / n) * p1 END AS precision,
+    CASE WHEN n = 0 THEN 0 ELSE ((tn + fp) / n) * r0 + ((tp + fn) / n) * r1 END AS recall,
+    CASE WHEN n = 0 THEN 0 ELSE ((tn + fp) / n) * (CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END)
+      + ((tp + fn) / n) * (CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END) END AS f1
+  FROM m)"""
+CLASSIFICATION_METRICS_SQL = with_corpus_ctes(
+    ", preds AS (SELECT 'fixed' AS model, label, prediction FROM scored), " + _METRICS_BY_MODEL_SQL
+    + "\nSELECT accuracy, precision, recall, f1 FROM metrics"
+)
+CONFUSION_MATRIX_SQL = with_corpus_ctes(
+    """SELECT g.label, g.prediction, count(s.rid) AS n
+FROM (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(label, prediction)) g
+LEFT JOIN scored s ON s.label::INTEGER = g.label AND s.prediction::INTEGER = g.prediction
+GROUP BY g.label, g.prediction"""
+)
+COMPARISON_LONG_SQL = with_corpus_ctes(
+    """, preds AS (
+  SELECT 'fixed' AS model, label, prediction FROM scored
+  UNION ALL SELECT 'negated' AS model, label, CASE WHEN -score > 0 THEN 1.0 ELSE 0.0 END AS prediction FROM scored),"""
+    + _METRICS_BY_MODEL_SQL
+    + """
+SELECT model, measure, value FROM (
+  UNPIVOT (SELECT model, accuracy AS "Accuracy", precision AS "Precision", recall AS "Recall", f1 AS "F1" FROM metrics)
+  ON "Accuracy", "Precision", "Recall", "F1" INTO NAME measure VALUE value)"""
+)
+PER_USER_ACCURACY_SQL = with_corpus_ctes(
+    """SELECT "user", count(*) AS n, count(*) FILTER (WHERE prediction = label) AS correct,
+  (count(*) FILTER (WHERE prediction = label))::DOUBLE / count(*) AS accuracy
+FROM scored GROUP BY "user\""""
+)
+MISCLASSIFIED_EXAMPLES_SQL = with_corpus_ctes(
+    "SELECT doc_id, text, label, prediction, top_pos_tokens, top_neg_tokens FROM explained WHERE prediction <> label"
+)
+EXPLANATION_TOKEN_FREQUENCY_SQL = with_corpus_ctes(
+    """SELECT token, sum(p) AS pos_rows, sum(n) AS neg_rows FROM (
+  SELECT unnest(top_pos_tokens) AS token, 1 AS p, 0 AS n FROM explained
+  UNION ALL SELECT unnest(top_neg_tokens) AS token, 0 AS p, 1 AS n FROM explained)
+GROUP BY token"""
+)
+FIXED_WEIGHT_TOP_TERMS_SQL = with_corpus_ctes(
+    """SELECT 'positive' AS side, (row_number() OVER (ORDER BY weight DESC, token))::INTEGER AS rank, token, weight
+FROM weights QUALIFY rank <= 30
+UNION ALL
+SELECT 'negative' AS side, (row_number() OVER (ORDER BY weight ASC, token))::INTEGER AS rank, token, weight
+FROM weights QUALIFY rank <= 30"""
+)
+FIXED_WEIGHT_IMPORTANCE_TERMS_SQL = with_corpus_ctes(
+    """SELECT (row_number() OVER (ORDER BY importance DESC, token))::INTEGER AS rank, token, importance FROM (
+  SELECT token, abs(weight) / (SELECT sum(abs(weight)) FROM weights) AS importance FROM weights)
+QUALIFY rank <= 50"""
+)
+TOKEN_CONTRIBUTIONS_SQL = with_corpus_ctes("SELECT doc_id, contributions FROM explained")
+TOP_CONTRIBUTIONS_SQL = with_corpus_ctes("SELECT doc_id, explanations FROM explained")
+SIGNED_TOP_TOKENS_SQL = with_corpus_ctes("SELECT doc_id, top_pos_tokens, top_neg_tokens, explanations FROM explained")
+REPORT_CSV_ROUND_TRIP_SQL = with_corpus_ctes("SELECT token, weight AS coefficient FROM weights")
