@@ -104,13 +104,21 @@ def _duckdb_string_list(values) -> str:
     return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
 
 
+# DuckDB expression of the clean tokens of ``text``. DuckDB lower-cases U+0130
+# to a bare 'i', so it is first mapped the Unicode (and Spark) way, to 'i'
+# followed by U+0307.
+DUCKDB_CLEAN_TOKENS = (
+    "list_filter(list_filter(regexp_split_to_array(lower(replace(coalesce(text, ''), 'İ', 'i' || chr(775))), "
+    f"'{TOKEN_PATTERN}'), lambda t: t <> ''), "
+    f"lambda t: NOT list_contains({_duckdb_string_list(ENGLISH_STOP_WORDS)}, t))"
+)
+
 # Reference SQL (DuckDB dialect) of the shared corpus steps, used by tests that
 # compare queries with an independent engine. ``clean``: clean labelled rows;
 # ``labelled``: plus a row id, split and clean tokens; ``vocab``, ``idf``,
 # ``tf``, ``tfidf``: the fitted features; ``weights``, ``contrib``, ``scored``,
 # ``explained``: stand-in weights, contributions, test-row scores and top-ten
-# explanations. DuckDB lower-cases U+0130 to a bare 'i', so it is first mapped
-# the Unicode (and Spark) way, to 'i' followed by U+0307.
+# explanations.
 CORPUS_CTES_SQL = f"""
 clean AS (
   SELECT id AS doc_id, target, "user", text, CASE WHEN target = '4' THEN 1.0 ELSE 0.0 END AS label
@@ -120,9 +128,7 @@ clean AS (
 labelled AS (
   SELECT row_number() OVER () AS rid, *,
     CASE WHEN ('0x' || substr(md5('42:' || doc_id), 1, 8))::BIGINT % 100 < 70 THEN 'train' ELSE 'test' END AS split,
-    list_filter(
-      list_filter(regexp_split_to_array(lower(replace(coalesce(text, ''), 'İ', 'i' || chr(775))), '{TOKEN_PATTERN}'), lambda t: t <> ''),
-      lambda t: NOT list_contains({_duckdb_string_list(ENGLISH_STOP_WORDS)}, t)) AS toks
+    {DUCKDB_CLEAN_TOKENS} AS toks
   FROM clean
 ),
 occ AS (SELECT rid, split, unnest(toks) AS token FROM labelled),
