@@ -54,3 +54,11 @@ def test_matches_reference_sql(spark, scale, name):
     query, sql = CASES[name]
     folder = tables_dir(scale)
     assert_same_rows(query(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_export_inventory_matches_reference_sql(spark, scale):
+    from textlens.plans import exports
+
+    folder = tables_dir(scale)
+    assert_same_rows(exports.export_file_inventory(spark, folder), exports.EXPORT_FILE_INVENTORY_SQL, folder)
