@@ -63,9 +63,10 @@ def test_first_delivery_survives_batches_and_restart(spark):
     while time.time() < deadline and not (q.lastProgress and q.lastProgress["batchId"] >= 1):
         time.sleep(0.2)
     q.stop()
-    assert spark.read.parquet(out).count() < spark.read.parquet(land).dropDuplicates(["tweet_id"]).count()
+    partial = streams.read_first_deliveries(spark, out).count()
+    assert partial < spark.read.parquet(land).dropDuplicates(["tweet_id"]).count()
     await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck))
-    assert_same_rows(spark.read.parquet(out), streams.FEED_DEDUP_SQL, folder)
+    assert_same_rows(streams.read_first_deliveries(spark, out), streams.FEED_DEDUP_SQL, folder)
 
 
 def test_late_rows_across_batches(spark):

@@ -82,6 +82,10 @@ def random_forest(
         maxDepth=max_depth,
         seed=seed,
         impurity="gini",
+        # More node statistics per pass and cached node ids mean fewer passes
+        # over the training rows for deep trees; the model's settings are unchanged.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
 
 

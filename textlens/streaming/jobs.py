@@ -21,15 +21,23 @@ from textlens.functions.text import clean_tokens
 from textlens.operators.explain import LinearWeights, explain, predict_from_score
 from textlens.plans.corpus import CORPUS_CTES_SQL, DUCKDB_CLEAN_TOKENS, job_dir, prepare_corpus
 from textlens.plans.models import fit_raw_text_lr, score_feed
-from textlens.sources.tables import table_path
+from textlens.sources.tables import FEED_SCHEMA, table_path
 from textlens.streaming.operators import (
     LATE_ROWS_SCHEMA,
     distinct_per_window,
     first_deliveries,
+    first_delivery_updates,
     hourly_window,
     route_late_rows,
 )
-from textlens.streaming.sinks import await_all, read_feed_stream, read_update_log, run_append, run_update_log
+from textlens.streaming.sinks import (
+    await_all,
+    read_feed_stream,
+    read_update_log,
+    run_append,
+    run_update_log,
+    write_batch,
+)
 
 
 def _paths(spark: SparkSession, job: str, work_dir: str | None) -> tuple[str, str]:
@@ -43,14 +51,20 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- deduplication and late data ---------------------------------------------
 def start_feed_dedup(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    return run_append(first_deliveries(feed), out, checkpoint, available_now)
+    """Append each batch's first-delivery updates to the update log at ``out``."""
+    return run_update_log(first_delivery_updates(feed), out, checkpoint, available_now)
+
+
+def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """The deduplicated feed: one row per tweet_id, its first delivery."""
+    return read_update_log(spark, out, ["tweet_id"], FEED_SCHEMA).select(*FEED_SCHEMA.names)
 
 
 def feed_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each tweet's first delivery, appended to an output table as the feed streams in."""
     out, ck = _paths(spark, "feed_dedup_stream", work_dir)
     await_all(start_feed_dedup(_feed(spark, tables_dir), out, ck))
-    return spark.read.parquet(out)
+    return read_first_deliveries(spark, out)
 
 
 def start_feed_late_rows(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, allowance: str = "1 hour",
@@ -177,9 +191,25 @@ def feed_explanation_stream(spark: SparkSession, tables_dir: str, work_dir: str
     return spark.read.parquet(out)
 
 
+SCORED_FEED_SCHEMA = "tweet_id bigint, created_at timestamp, user string, probability double, prediction double"
+
+
 def start_feed_scoring(feed: DataFrame, model: PipelineModel, out: str, checkpoint: str, available_now: bool = True):
-    scored = score_feed(model, first_deliveries(feed)).select("tweet_id", "created_at", "user", "probability", "prediction")
-    return run_append(scored, out, checkpoint, available_now)
+    """Score each batch's first-delivery updates and append them to the update log at ``out``.
+
+    A redelivery re-emits its tweet's first delivery, which scores the same, so
+    the newest row per tweet_id is always the first delivery's score.
+    """
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        scored = score_feed(model, batch).select("tweet_id", "created_at", "user", "probability", "prediction")
+        write_batch(scored, out, batch_id)
+
+    writer = (
+        first_delivery_updates(feed).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(score_batch)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def feed_scoring_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -196,7 +226,7 @@ def feed_scoring_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
         model = fit_raw_text_lr(prepare_corpus(spark, tables_dir))
         model.write().overwrite().save(model_path)
     await_all(start_feed_scoring(_feed(spark, tables_dir), model, out, ck))
-    return spark.read.parquet(out)
+    return read_update_log(spark, out, ["tweet_id"], SCORED_FEED_SCHEMA)
 
 
 # -- keyed prediction table -----------------------------------------------------

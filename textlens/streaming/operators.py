@@ -58,6 +58,19 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
+def first_delivery_updates(feed: DataFrame) -> DataFrame:
+    """Per tweet_id, the delivery with the smallest feed_seq seen so far, as a
+    streaming aggregate (run it in update mode).
+
+    ``min_by`` is a plain JVM aggregate with map-side partial aggregation, so
+    it scales with the number of rows, not with Python calls per key. A key is
+    re-emitted when a redelivery arrives, with the same row, so the newest row
+    per key in an update log is the tweet's first delivery.
+    """
+    row = F.struct(*[F.col(c) for c in FEED_SCHEMA.names])
+    return feed.groupBy("tweet_id").agg(F.min_by(row, F.col("feed_seq")).alias("first")).select("first.*")
+
+
 def distinct_per_window(feed: DataFrame, window_col: str) -> DataFrame:
     """One row per (window, tweet_id): counting these gives distinct tweets per window."""
     return feed.dropDuplicates([window_col, "tweet_id"])
