@@ -33,8 +33,14 @@ def vector_values(vec: Column | str) -> Column:
 
 
 def vector_entries(vec: Column | str) -> Column:
-    """``array<struct<index:int, value:double>>`` of the stored entries of a vector."""
-    return F.arrays_zip(vector_indices(vec).alias("index"), vector_values(vec).alias("value"))
+    """``array<struct<index:int, value:double>>`` of a vector's entries.
+
+    A sparse vector gives its stored entries (explicit zeros included); a dense
+    vector gives its non-zero entries.
+    """
+    zipped = F.arrays_zip(vector_indices(vec).alias("index"), vector_values(vec).alias("value"))
+    dense = F.unwrap_udt(_col(vec))["type"] == 1
+    return F.when(dense, F.filter(zipped, lambda e: e["value"] != 0.0)).otherwise(zipped)
 
 
 def vector_sum(vec: Column | str) -> Column:
