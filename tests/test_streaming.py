@@ -11,7 +11,6 @@ from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
 from textlens.sources.tables import FEED_SCHEMA, read_feed
 from textlens.streaming import jobs as streams
-from textlens.streaming.operators import first_deliveries
 from textlens.streaming.sinks import await_all, read_feed_stream
 
 CASES = {
@@ -79,21 +78,26 @@ def test_late_rows_across_batches(spark):
     assert_same_rows(got, streams.FEED_LATE_ROWS_SQL, folder)
 
 
-def test_first_deliveries_prefers_smallest_feed_seq_within_a_batch(spark):
-    # Made-up feed rows: tweet 7 is delivered three times in one batch.
-    rows = [
+def test_first_delivery_prefers_smallest_feed_seq_within_a_batch(spark):
+    # Made-up feed rows: tweet 7 is delivered three times in one batch, tweet 8
+    # once with NULL text; a second batch redelivers tweet 7.
+    batch0 = [
         (5, None, 7, None, "u", None, "late copy"),
         (2, None, 7, None, "u", None, "first"),
         (9, None, 7, None, "u", None, "later copy"),
         (3, None, 8, None, "v", "en", None),
     ]
+    batch1 = [(12, None, 7, None, "u", None, "redelivered")]
     land = tempfile.mkdtemp(prefix="run-small-")
-    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(land, "b0"))
+    for i, rows in enumerate((batch0, batch1)):
+        tmp = os.path.join(land, f"_b{i}")
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(tmp)
+        [name] = [f for f in os.listdir(tmp) if f.endswith(".parquet")]
+        target = os.path.join(land, f"b{i}.parquet")
+        os.rename(os.path.join(tmp, name), target)
+        os.utime(target, (1_000_000 + i, 1_000_000 + i))
     work = tempfile.mkdtemp(prefix="run-first-")
-    stream = read_feed_stream(spark, os.path.join(land, "b0"))
-    q = first_deliveries(stream).writeStream.format("memory").queryName("first_small").option(
-        "checkpointLocation", os.path.join(work, "ck")
-    ).trigger(availableNow=True).start()
-    await_all(q)
-    got = {r["tweet_id"]: r["feed_seq"] for r in spark.sql("SELECT * FROM first_small").collect()}
-    assert got == {7: 2, 8: 3}
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck))
+    got = sorted((r["tweet_id"], r["feed_seq"], r["text"]) for r in streams.read_first_deliveries(spark, out).collect())
+    assert got == [(7, 2, "first"), (8, 3, None)]

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from textlens.operators.explain import LinearWeights
 from textlens.operators.features import TextFeatures
+from textlens.operators.prepare import spread
 
 # Classifier settings of the sentiment job: unregularised logistic regression
 # with an intercept and standardised features, at most 50 iterations; a random
@@ -97,7 +98,7 @@ class FittedModel:
 
 def fit_timed(estimator, train_vectors: DataFrame) -> FittedModel:
     """Fit ``estimator`` on persisted training vectors and time the fit."""
-    with persisted(train_vectors.select(estimator.getFeaturesCol(), estimator.getLabelCol())) as data:
+    with persisted(spread(train_vectors.select(estimator.getFeaturesCol(), estimator.getLabelCol()))) as data:
         t0 = time.perf_counter()
         model = estimator.fit(data)
         return FittedModel(model, time.perf_counter() - t0)

@@ -26,7 +26,7 @@ from textlens.operators.features import (
     stand_in_weights,
     with_clean_tokens,
 )
-from textlens.operators.prepare import clean_corpus, with_split
+from textlens.operators.prepare import clean_corpus, spread, with_split
 from textlens.sources.tables import read_raw_tweets
 
 
@@ -53,7 +53,7 @@ class PreparedCorpus:
 
 def labelled_rows(spark: SparkSession, tables_dir: str, seed: int = 42, train_percent: int = 70) -> DataFrame:
     """Clean rows of the corpus with ``split`` and ``tokens_clean``."""
-    clean = clean_corpus(read_raw_tweets(spark, tables_dir))
+    clean = spread(clean_corpus(read_raw_tweets(spark, tables_dir)))
     return with_clean_tokens(with_split(clean, "doc_id", seed, train_percent))
 
 

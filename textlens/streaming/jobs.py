@@ -25,10 +25,9 @@ from textlens.sources.tables import FEED_SCHEMA, table_path
 from textlens.streaming.operators import (
     LATE_ROWS_SCHEMA,
     distinct_per_window,
-    first_deliveries,
-    first_delivery_updates,
     hourly_window,
     route_late_rows,
+    start_first_deliveries,
 )
 from textlens.streaming.sinks import (
     await_all,
@@ -51,13 +50,16 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- deduplication and late data ---------------------------------------------
 def start_feed_dedup(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Append each batch's first-delivery updates to the update log at ``out``."""
-    return run_update_log(first_delivery_updates(feed), out, checkpoint, available_now)
+    """Append each tweet's first delivery to the table at ``out``, once per tweet."""
+    return start_first_deliveries(feed, checkpoint, lambda rows, batch_id: write_batch(rows, out, batch_id), available_now)
 
 
 def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
     """The deduplicated feed: one row per tweet_id, its first delivery."""
-    return read_update_log(spark, out, ["tweet_id"], FEED_SCHEMA).select(*FEED_SCHEMA.names)
+    try:
+        return spark.read.parquet(out).select(*FEED_SCHEMA.names)
+    except Exception:
+        return spark.createDataFrame([], FEED_SCHEMA)
 
 
 def feed_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -140,19 +142,36 @@ def feed_approx_distinct_users(spark: SparkSession, tables_dir: str, work_dir: s
     return read_update_log(spark, out, ["day"], "day date, distinct_users bigint")
 
 
-def feed_window_top_tokens(spark: SparkSession, tables_dir: str, work_dir: str | None = None, k: int = 10) -> DataFrame:
-    """The k most frequent clean tokens per hour of posting time, each tweet counted once."""
-    out, ck = _paths(spark, "feed_window_top_tokens", work_dir)
-    feed = first_deliveries(_feed(spark, tables_dir)).where(F.col("created_at").isNotNull())
-    counts = (
-        feed.select(hourly_window("created_at").alias("window_start"), F.explode(clean_tokens("text")).alias("token"))
+def window_token_increments(first: DataFrame) -> DataFrame:
+    """Per hour of posting time and clean token: occurrences among these tweets."""
+    return (
+        first.where(F.col("created_at").isNotNull())
+        .select(hourly_window("created_at").alias("window_start"), F.explode(clean_tokens("text")).alias("token"))
         .groupBy("window_start", "token")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    await_all(run_update_log(counts, out, ck))
-    current = read_update_log(spark, out, ["window_start", "token"], "window_start timestamp, token string, occurrences bigint")
+
+
+def feed_window_top_tokens(spark: SparkSession, tables_dir: str, work_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The k most frequent clean tokens per hour of posting time, each tweet counted once
+    through its first delivery.
+
+    Each micro-batch appends the counts of the tweets it sees first; the final
+    counts are the sums of those increments.
+    """
+    out, ck = _paths(spark, "feed_window_top_tokens", work_dir)
+    await_all(
+        start_first_deliveries(
+            _feed(spark, tables_dir), ck, lambda rows, batch_id: write_batch(window_token_increments(rows), out, batch_id)
+        )
+    )
+    try:
+        increments = spark.read.parquet(out)
+    except Exception:
+        return spark.createDataFrame([], "window_start timestamp, rank int, token string, occurrences bigint")
+    totals = increments.groupBy("window_start", "token").agg(F.sum("occurrences").cast("long").alias("occurrences"))
     # A window partition holds one row per distinct token of that hour, not per tweet.
-    ranked = current.withColumn(
+    ranked = totals.withColumn(
         "rank", F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("occurrences"), F.asc("token")))
     )
     return ranked.where(F.col("rank") <= k).select("window_start", F.col("rank").cast("int"), "token", "occurrences")
@@ -166,18 +185,34 @@ def stand_in_feed_scores(feed: DataFrame, model: LinearWeights) -> DataFrame:
     return explain(vec, model).withColumn("prediction", predict_from_score("score"))
 
 
+def window_polarity_increments(first: DataFrame, model: LinearWeights) -> DataFrame:
+    """Per hour of posting time: predicted positive and negative tweets among these."""
+    scored = stand_in_feed_scores(first.where(F.col("created_at").isNotNull()), model)
+    return scored.groupBy(hourly_window("created_at").alias("window_start")).agg(
+        F.sum(F.when(F.col("prediction") == 1.0, 1).otherwise(0)).cast("long").alias("positives"),
+        F.sum(F.when(F.col("prediction") == 0.0, 1).otherwise(0)).cast("long").alias("negatives"),
+    )
+
+
 def feed_window_polarity_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Predicted positive and negative tweets per hour of posting time (stand-in weights)."""
+    """Predicted positive and negative tweets per hour of posting time (stand-in
+    weights), each tweet counted once through its first delivery."""
     out, ck = _paths(spark, "feed_window_polarity_counts", work_dir)
     model = prepare_corpus(spark, tables_dir).stand_in_model()
-    feed = first_deliveries(_feed(spark, tables_dir)).where(F.col("created_at").isNotNull())
-    scored = stand_in_feed_scores(feed, model)
-    counts = scored.groupBy(hourly_window("created_at").alias("window_start")).agg(
-        F.sum(F.when(F.col("prediction") == 1.0, 1).otherwise(0)).cast("long").alias("positives"),
-        F.sum(F.when(F.col("prediction") == 0.0, 1).otherwise(0)).cast("long").alias("negatives"),
+    await_all(
+        start_first_deliveries(
+            _feed(spark, tables_dir),
+            ck,
+            lambda rows, batch_id: write_batch(window_polarity_increments(rows, model), out, batch_id),
+        )
+    )
+    try:
+        increments = spark.read.parquet(out)
+    except Exception:
+        return spark.createDataFrame([], "window_start timestamp, positives bigint, negatives bigint")
+    return increments.groupBy("window_start").agg(
+        F.sum("positives").cast("long").alias("positives"), F.sum("negatives").cast("long").alias("negatives")
     )
-    await_all(run_update_log(counts, out, ck))
-    return read_update_log(spark, out, ["window_start"], "window_start timestamp, positives bigint, negatives bigint")
 
 
 def feed_explanation_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -195,21 +230,13 @@ SCORED_FEED_SCHEMA = "tweet_id bigint, created_at timestamp, user string, probab
 
 
 def start_feed_scoring(feed: DataFrame, model: PipelineModel, out: str, checkpoint: str, available_now: bool = True):
-    """Score each batch's first-delivery updates and append them to the update log at ``out``.
-
-    A redelivery re-emits its tweet's first delivery, which scores the same, so
-    the newest row per tweet_id is always the first delivery's score.
-    """
+    """Score each tweet's first delivery and append it to the table at ``out``, once per tweet."""
 
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = score_feed(model, batch).select("tweet_id", "created_at", "user", "probability", "prediction")
+    def score_batch(first: DataFrame, batch_id: int) -> None:
+        scored = score_feed(model, first).select("tweet_id", "created_at", "user", "probability", "prediction")
         write_batch(scored, out, batch_id)
 
-    writer = (
-        first_delivery_updates(feed).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(score_batch)
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_first_deliveries(feed, checkpoint, score_batch, available_now)
 
 
 def feed_scoring_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -226,7 +253,10 @@ def feed_scoring_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
         model = fit_raw_text_lr(prepare_corpus(spark, tables_dir))
         model.write().overwrite().save(model_path)
     await_all(start_feed_scoring(_feed(spark, tables_dir), model, out, ck))
-    return read_update_log(spark, out, ["tweet_id"], SCORED_FEED_SCHEMA)
+    try:
+        return spark.read.parquet(out).select("tweet_id", "created_at", "user", "probability", "prediction")
+    except Exception:
+        return spark.createDataFrame([], SCORED_FEED_SCHEMA)
 
 
 # -- keyed prediction table -----------------------------------------------------

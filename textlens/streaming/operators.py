@@ -8,67 +8,56 @@ through Spark's checkpointed state.
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.window import Window
 
 from textlens.sources.tables import FEED_SCHEMA
 
-# The per-key Python step is shipped to executors by value, so they need not
-# have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _keep_first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a tweet's delivery with the smallest feed_seq, once per tweet."""
-    seen = state.exists
-    best = None
-    for pdf in batches:
-        if seen or pdf.empty:
-            continue
-        cand = pdf.loc[[pdf["feed_seq"].idxmin()]]
-        if best is None or cand["feed_seq"].iloc[0] < best["feed_seq"].iloc[0]:
-            best = cand
-    if not seen and best is not None:
-        state.update((True,))
-        yield best
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each tweet's first delivery (smallest feed_seq), all columns unchanged.
-
-    A tweet's redeliveries may land in the same micro-batch as its first
-    delivery or in later ones. Keyed state per tweet_id remembers that the
-    tweet was emitted; inside a batch the smallest feed_seq wins, so the result
-    does not depend on how rows are ordered after the shuffle. Only the tiny
-    per-key decision runs in Python, in Arrow batches.
+
+def first_delivery_updates(feed: DataFrame) -> DataFrame:
+    """Per tweet_id: the delivery with the smallest feed_seq so far, and the
+    micro-batch times at which the tweet was first and last seen.
+
+    Run it as a streaming aggregate in update mode; pass each batch of updates
+    to :func:`newly_seen`. ``current_timestamp()`` is the micro-batch's time,
+    which Spark records in its offset log, so a replayed batch sees the same
+    value. ``min_by`` and ``min``/``max`` are JVM aggregates with map-side
+    partial aggregation: no Python runs per key.
     """
-    return feed.groupBy("tweet_id").applyInPandasWithState(
-        _keep_first_delivery,
-        outputStructType=FEED_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    row = F.struct(*[F.col(c) for c in FEED_SCHEMA.names])
+    return (
+        feed.withColumn("_batch_time", F.current_timestamp())
+        .groupBy("tweet_id")
+        .agg(
+            F.min_by(row, F.col("feed_seq")).alias("first"),
+            F.min("_batch_time").alias("_first_seen"),
+            F.max("_batch_time").alias("_last_seen"),
+        )
     )
 
 
-def first_delivery_updates(feed: DataFrame) -> DataFrame:
-    """Per tweet_id, the delivery with the smallest feed_seq seen so far, as a
-    streaming aggregate (run it in update mode).
+def newly_seen(updates: DataFrame) -> DataFrame:
+    """From one batch of :func:`first_delivery_updates`, the first deliveries of
+    tweets seen for the first time in that batch, all feed columns unchanged.
 
-    ``min_by`` is a plain JVM aggregate with map-side partial aggregation, so
-    it scales with the number of rows, not with Python calls per key. A key is
-    re-emitted when a redelivery arrives, with the same row, so the newest row
-    per key in an update log is the tweet's first delivery.
+    Within the batch the smallest feed_seq wins; a redelivery of a tweet seen in
+    an earlier batch updates its key but is dropped here. Across all batches
+    every tweet_id therefore appears exactly once.
     """
-    row = F.struct(*[F.col(c) for c in FEED_SCHEMA.names])
-    return feed.groupBy("tweet_id").agg(F.min_by(row, F.col("feed_seq")).alias("first")).select("first.*")
+    return updates.where(F.col("_first_seen") == F.col("_last_seen")).select("first.*")
+
+
+def start_first_deliveries(feed: DataFrame, checkpoint: str, handle_batch, available_now: bool = True):
+    """Run ``handle_batch(first_deliveries, batch_id)`` for each micro-batch."""
+    writer = (
+        first_delivery_updates(feed)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda updates, batch_id: handle_batch(newly_seen(updates), batch_id))
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def distinct_per_window(feed: DataFrame, window_col: str) -> DataFrame:
