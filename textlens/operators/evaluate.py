@@ -98,22 +98,42 @@ class ModelRun:
     prediction_seconds: float
 
 
-def time_scoring(predictions: DataFrame, columns: tuple[str, ...] = ("label", "prediction")) -> float:
-    """Wall-clock seconds to score every row, forced with a no-op write.
+def score_and_time(predictions: DataFrame, columns: tuple[str, ...] = ("label", "prediction")) -> tuple[DataFrame, float]:
+    """Score every row once, timing it, and keep the scored columns cached.
 
-    A bare ``count()`` would let Catalyst prune the scoring away; writing the
-    prediction column to the ``noop`` sink makes Spark compute it for each row.
+    The timed action writes the prediction columns to the ``noop`` sink, so
+    Spark computes the model for each row (a bare ``count()`` would let
+    Catalyst prune the scoring away) while filling the cache that metrics are
+    then computed from. Release it with ``unpersist()``.
     """
+    scored = predictions.select(*columns).persist()
     t0 = time.perf_counter()
-    predictions.select(*columns).write.format("noop").mode("overwrite").save()
-    return max(time.perf_counter() - t0, 1e-9)
+    scored.write.format("noop").mode("overwrite").save()
+    return scored, max(time.perf_counter() - t0, 1e-9)
+
+
+def time_scoring(predictions: DataFrame, columns: tuple[str, ...] = ("label", "prediction")) -> float:
+    """Wall-clock seconds to score every row (no cache kept)."""
+    scored, seconds = score_and_time(predictions, columns)
+    scored.unpersist()
+    return seconds
+
+
+def scored_run(name: str, predictions: DataFrame, training_seconds: float) -> ModelRun:
+    """A :class:`ModelRun` whose predictions are scored once, timed and cached."""
+    scored, seconds = score_and_time(predictions)
+    return ModelRun(name, scored, training_seconds, seconds)
 
 
 def model_comparison(spark: SparkSession, runs: list[ModelRun]) -> DataFrame:
-    """One row per model: the four metrics plus training and prediction seconds."""
+    """One row per model: the four metrics plus training and prediction seconds.
+
+    Releases any cache held by the runs' predictions once their metrics are in.
+    """
     rows = []
     for run in runs:
         m = classification_metrics(run.predictions).first()
+        run.predictions.unpersist()
         rows.append(
             (run.name, m["accuracy"], m["precision"], m["recall"], m["f1"], float(run.training_seconds), float(run.prediction_seconds))
         )

@@ -48,11 +48,11 @@ def sentiment_model_run(spark: SparkSession, tables_dir: str, output_dir: str |
 
     lr = fit_lr(corpus)
     lr_pred = lr.model.transform(test)
-    lr_run = evaluate.ModelRun(LR_NAME, lr_pred, feature_seconds + lr.seconds, evaluate.time_scoring(lr_pred))
+    lr_run = evaluate.scored_run(LR_NAME, lr_pred, feature_seconds + lr.seconds)
 
     rf = fit_rf(corpus)
     rf_pred = rf_scores(rf.model, test)
-    rf_run = evaluate.ModelRun(RF_NAME, rf_pred, feature_seconds + rf.seconds, evaluate.time_scoring(rf_pred))
+    rf_run = evaluate.scored_run(RF_NAME, rf_pred, feature_seconds + rf.seconds)
 
     comparison = evaluate.model_comparison(spark, [lr_run, rf_run])
     write_report_csv(

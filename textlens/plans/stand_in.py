@@ -73,8 +73,7 @@ def _stand_in_runs(spark: SparkSession, tables_dir: str) -> list[evaluate.ModelR
     fit_seconds = time.perf_counter() - t0
     runs = []
     for name, model in (("fixed", fixed), ("negated", fixed.negated())):
-        pred = score_with(corpus, model, "test").select("label", "prediction")
-        runs.append(evaluate.ModelRun(name, pred, fit_seconds, evaluate.time_scoring(pred)))
+        runs.append(evaluate.scored_run(name, score_with(corpus, model, "test"), fit_seconds))
     return runs
 
 
