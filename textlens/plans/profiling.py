@@ -40,7 +40,8 @@ def duplicate_tweet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Whole rows are compared through a SHA-256 digest of their JSON form (NULL
     fields are left out of the JSON, so NULL and the text "null" differ), which
-    keeps long texts out of the shuffle.
+    keeps long texts out of the shuffle. Copies collapse in the first,
+    partially aggregated grouping by (id, digest); the second groups versions by id.
     """
     raw = read_raw_tweets(spark, tables_dir)
     digest = F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256)
@@ -52,7 +53,8 @@ def duplicate_tweet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(
             F.sum("copies").cast("long").alias("copies"),
             F.count(F.lit(1)).alias("distinct_versions"),
-            F.count_distinct("target").alias("distinct_targets"),
+            # Polarity codes per id are few, so this set stays small even for a hot id.
+            F.size(F.collect_set("target")).cast("long").alias("distinct_targets"),
         )
         .where(F.col("copies") >= 2)
     )

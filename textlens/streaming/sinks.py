@@ -14,7 +14,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from textlens.sources.tables import FEED_SCHEMA
 
@@ -65,8 +64,10 @@ def read_update_log(spark: SparkSession, path: str, keys: list[str], schema=None
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    # max_by is partially aggregated on the map side: no sort, one row per key per task.
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def await_all(*queries) -> None:
