@@ -100,9 +100,10 @@ def read_export_folder(spark: SparkSession, source: str | list[str], partitions:
     Only the per-file flags reach the driver (one small row per file).
     """
     files = export_files(spark, source)
-    flags = file_inventory(files).join(files.select("file_name", "path", "content"), "file_name").select(
+    # One projection over the file bytes; only the small flags leave the executors.
+    flags = files.select(
         "path",
-        "valid_utf8",
+        F.coalesce(F.is_valid_utf8(_as_text(F.col("content"))), F.lit(True)).alias("valid_utf8"),
         F.contains(_as_text(F.col("content")), F.lit('\\"')).alias("backslash_quotes"),
     )
     groups: dict[tuple[str, str], list[str]] = {}
