@@ -31,6 +31,7 @@ CASES = {
     "vocabulary_coverage": (features.vocabulary_coverage_report, features.VOCABULARY_COVERAGE_SQL),
     "token_doc_freq": (features.token_doc_freq, features.TOKEN_DOC_FREQ_SQL),
     "term_polarity_log_odds": (features.term_polarity_log_odds, features.TERM_POLARITY_LOG_ODDS_SQL),
+    "feed_vocabulary_coverage": (features.feed_vocabulary_coverage, features.FEED_VOCABULARY_COVERAGE_SQL),
     "fixed_weight_predictions": (stand_in.fixed_weight_predictions, stand_in.FIXED_WEIGHT_PREDICTIONS_SQL),
     "prediction_pairs": (stand_in.prediction_pairs, stand_in.PREDICTION_PAIRS_SQL),
     "classification_metrics": (stand_in.classification_metrics, stand_in.CLASSIFICATION_METRICS_SQL),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from textlens.functions.text import clean_tokens, tokens
 from textlens.operators.features import term_entries, token_statistics, vocabulary_coverage, with_term_names
 from textlens.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN
-from textlens.plans.corpus import _duckdb_string_list, labelled_rows, prepare_corpus, with_corpus_ctes
-from textlens.sources.tables import read_raw_tweets
+from textlens.plans.corpus import DUCKDB_CLEAN_TOKENS, _duckdb_string_list, labelled_rows, prepare_corpus, with_corpus_ctes
+from textlens.sources.tables import read_feed, read_raw_tweets
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,6 +77,25 @@ def term_polarity_log_odds(spark: SparkSession, tables_dir: str, min_docs: int =
     )
 
 
+
+def feed_vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of posting time: feed tokens, tokens that are corpus vocabulary
+    terms, and their share.
+
+    A falling share means the feed has drifted away from the vocabulary the
+    models were trained on, and the features should be refitted. Each delivery
+    counts; rows without a posting time are left out.
+    """
+    features = prepare_corpus(spark, tables_dir).features
+    feed = read_feed(spark, tables_dir).where(F.col("created_at").isNotNull())
+    rows = feed.select(F.window("created_at", "1 hour")["start"].alias("window_start"), clean_tokens("text").alias("tokens_clean"))
+    cov = vocabulary_coverage(rows, features)
+    return (
+        cov.groupBy("window_start")
+        .agg(F.sum("n_tokens").cast("long").alias("tokens"), F.sum("n_in_vocab").cast("long").alias("in_vocab_tokens"))
+        .withColumn("coverage", F.coalesce(F.try_divide(F.col("in_vocab_tokens").cast("double"), F.col("tokens")), F.lit(0.0)))
+    )
+
 # Reference SQL (DuckDB dialect) of the queries above, over a ``tweets`` view.
 TOKENS_SQL = (
     "SELECT id AS doc_id, list_filter(regexp_split_to_array(lower(replace(coalesce(text, ''), 'İ', 'i' || chr(775))), "
@@ -109,3 +128,14 @@ TERM_POLARITY_LOG_ODDS_SQL = with_corpus_ctes(
   FROM occ o JOIN labelled l ON o.rid = l.rid GROUP BY o.token)
 WHERE pos_docs + neg_docs >= 5"""
 )
+FEED_VOCABULARY_COVERAGE_SQL = with_corpus_ctes(
+    f""", feed_rows AS (
+  SELECT row_number() OVER () AS fid, date_trunc('hour', created_at) AS window_start, {DUCKDB_CLEAN_TOKENS} AS ft
+  FROM tweet_feed WHERE created_at IS NOT NULL),
+feed_tok AS (SELECT fid, unnest(ft) AS token FROM feed_rows),
+feed_in AS (SELECT t.fid, count(*) AS n_in FROM feed_tok t JOIN vocab v ON t.token = v.token GROUP BY t.fid)
+SELECT r.window_start, sum(len(r.ft)) AS tokens, sum(coalesce(i.n_in, 0)) AS in_vocab_tokens,
+  CASE WHEN sum(len(r.ft)) = 0 THEN 0.0 ELSE sum(coalesce(i.n_in, 0))::DOUBLE / sum(len(r.ft)) END AS coverage
+FROM feed_rows r LEFT JOIN feed_in i ON r.fid = i.fid
+GROUP BY r.window_start"""
+)

@@ -11,6 +11,7 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -235,3 +236,24 @@ def model_save_and_reload(spark: SparkSession, tables_dir: str, model_dir: str |
     live_scored = score_feed(live, feed).select("feed_seq", "text", F.col("probability").alias("probability_live"))
     both = score_feed(reloaded, live_scored)
     return both.select("feed_seq", "probability_live", F.col("probability").alias("probability_reloaded"))
+
+
+def model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the ROC and precision-recall curves of both models on held-out rows.
+
+    Threshold-free quality: unlike accuracy it does not depend on the 0.5
+    cut-off, which matters when the classes are unbalanced.
+    """
+    corpus = prepare_corpus(spark, tables_dir)
+    test = corpus.vectors("test").select("tfidf", "label")
+    rows = []
+    for name, model in ((LR_NAME, fit_lr(corpus).model), (RF_NAME, fit_rf(corpus).model)):
+        scored = model.transform(test).select("rawPrediction", "label").persist()
+        try:
+            roc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
+            pr = BinaryClassificationEvaluator(metricName="areaUnderPR").evaluate(scored)
+            n = scored.count()
+        finally:
+            scored.unpersist()
+        rows.append((name, float(roc), float(pr), int(n)))
+    return spark.createDataFrame(rows, "model string, area_under_roc double, area_under_pr double, n_test bigint")
