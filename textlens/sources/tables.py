@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Column layout of the six-field headerless tweet export (Sentiment140 order).
+# Column layout of the six-field headerless tweet export, in file order.
 RAW_COLUMNS = ("target", "id", "date", "flag", "user", "text")
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
