@@ -63,22 +63,28 @@ def tokens(text: Column | str, pattern: str = TOKEN_PATTERN) -> Column:
 
 
 def remove_stop_words(
-    token_array: Column | str, stop_words: tuple[str, ...] | list[str] = ENGLISH_STOP_WORDS
+    token_array: Column | str,
+    stop_words: tuple[str, ...] | list[str] = ENGLISH_STOP_WORDS,
+    tokens_are_lower_case: bool = False,
 ) -> Column:
     """Drop stop words from a token array, keeping order and repeats.
 
-    Matching ignores case. The literal ``IN`` list is turned into a hash-set
-    lookup by Catalyst, so the cost per token does not grow with the list.
+    Matching ignores case; pass ``tokens_are_lower_case`` for tokens from
+    :func:`tokens` to skip lower-casing each one again. The literal ``IN`` list
+    is turned into a hash-set lookup by Catalyst, so the cost per token does
+    not grow with the list.
     """
     lowered = sorted({w.lower() for w in stop_words})
     if not lowered:
         return _col(token_array)
+    if tokens_are_lower_case:
+        return F.filter(_col(token_array), lambda t: ~t.isin(lowered))
     return F.filter(_col(token_array), lambda t: ~F.lower(t).isin(lowered))
 
 
 def clean_tokens(text: Column | str) -> Column:
     """Tokens of ``text`` without English stop words."""
-    return remove_stop_words(tokens(text))
+    return remove_stop_words(tokens(text), tokens_are_lower_case=True)
 
 
 def is_blank(text: Column | str) -> Column:
@@ -97,5 +103,5 @@ def tokens_sql(text_sql: str, pattern: str = TOKEN_PATTERN) -> str:
     words = ", ".join("'" + w.replace("'", "\\'") + "'" for w in sorted(set(ENGLISH_STOP_WORDS)))
     return (
         f"filter(split(lower(coalesce({text_sql}, '')), '{pattern}', -1), "
-        f"t -> t != '' AND NOT lower(t) IN ({words}))"
+        f"t -> t != '' AND NOT t IN ({words}))"
     )

@@ -162,14 +162,14 @@ def fit_text_features(
         .groupBy("token")
         .agg(F.sum("occ").cast("long").alias("term_count"), F.sum("doc").cast("long").alias("doc_freq"))
     )
-    ranked = (
-        stats.where(F.col("token").isNotNull() & (F.col("doc_freq") >= min_df))
-        .orderBy(F.desc("term_count"), F.asc("token"))
-        .limit(vocab_size)
+    # One top-k over one aggregate: the row-count entry sorts first, then the
+    # ``vocab_size`` most frequent qualifying terms.
+    rows = (
+        stats.where(F.col("token").isNull() | (F.col("doc_freq") >= min_df))
+        .orderBy(F.col("token").isNotNull(), F.desc("term_count"), F.asc("token"))
+        .limit(vocab_size + 1)
+        .collect()
     )
-    total = stats.where(F.col("token").isNull())
-    # One job: both branches reuse the same shuffle of ``stats``.
-    rows = ranked.unionByName(total).collect()
     n_train = sum(r["doc_freq"] for r in rows if r["token"] is None)
     terms = sorted((r for r in rows if r["token"] is not None), key=lambda r: (-r["term_count"], r["token"]))
     if not terms:
