@@ -102,8 +102,18 @@ def with_split(clean: DataFrame, key: str = "doc_id", seed: int = 42, train_perc
     )
 
 
-def train_test_split(clean: DataFrame, key: str = "doc_id", seed: int = 42, train_percent: int = 70):
-    """Return ``(train, test)`` as two filters over one split column."""
+def train_test_split(
+    clean: DataFrame, key: str | None = "doc_id", seed: int = 42, train_percent: int = 70
+) -> tuple[DataFrame, DataFrame]:
+    """Return ``(train, test)``.
+
+    With a key, two filters over one hash-bucket split column (stable under
+    any partitioning). Without one (``key=None``, for keyless data), Spark's
+    seeded ``randomSplit``, whose sample depends on the input partitioning.
+    """
+    if key is None:
+        train, test = clean.randomSplit([train_percent / 100.0, 1.0 - train_percent / 100.0], seed=seed)
+        return train, test
     s = with_split(clean, key, seed, train_percent)
     return s.where(F.col("split") == "train"), s.where(F.col("split") == "test")
 
