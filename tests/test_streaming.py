@@ -101,3 +101,15 @@ def test_first_delivery_prefers_smallest_feed_seq_within_a_batch(spark):
     await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck))
     got = sorted((r["tweet_id"], r["feed_seq"], r["text"]) for r in streams.read_first_deliveries(spark, out).collect())
     assert got == [(7, 2, "first"), (8, 3, None)]
+
+
+def test_late_rows_match_with_small_blocks(spark):
+    """Many small blocks give the same answer as one block (made-up block size)."""
+    from textlens.streaming.operators import late_rows_in_batch
+
+    folder = tables_dir("odd")
+    feed = read_feed(spark, folder)
+    one = late_rows_in_batch(feed, None, rows_per_block=10**9)
+    many = late_rows_in_batch(feed, None, rows_per_block=7)
+    assert sorted(one.collect()) == sorted(many.collect())
+    assert_same_rows(many, streams.FEED_LATE_ROWS_SQL, folder)

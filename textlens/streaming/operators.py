@@ -70,25 +70,37 @@ LATE_STATE_SCHEMA = "max_created_at timestamp"
 LATE_ROWS_SCHEMA = "feed_seq bigint, tweet_id bigint, created_at timestamp, arrived_at timestamp, watermark timestamp"
 
 
+# Upper bound on prefix-scan blocks per batch: the block table is broadcast and
+# scanned in one task, so its size must not grow with the data.
+MAX_BLOCKS = 100_000
+ROWS_PER_BLOCK = 1_000_000
+
+
 def late_rows_in_batch(
-    batch: DataFrame, previous_max, allowance: str = "1 hour", block_size: int = 1_000_000
+    batch: DataFrame, previous_max, allowance: str = "1 hour", rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """Deliveries of one batch whose created_at is behind their watermark.
 
     A delivery's watermark is the latest created_at among deliveries with a
-    smaller feed_seq, minus ``allowance``. The running maximum is computed as a
-    two-level prefix scan: within blocks of ``block_size`` consecutive
-    feed_seq values (a window partitioned by block, at most ``block_size`` rows
-    each), and across blocks through the small table of block maxima. No step
-    sees more than one block of rows, so a global order never funnels through
-    one task. ``previous_max`` carries the maximum over earlier batches.
+    smaller feed_seq, minus ``allowance``. The running maximum is a two-level
+    prefix scan: the batch's feed_seq range is cut into equal-width blocks
+    (about ``rows_per_block`` rows each for dense sequence numbers, never more
+    than ``MAX_BLOCKS`` blocks); a window partitioned by block gives the running
+    maximum inside each block, and the small table of block maxima gives the
+    maximum of all earlier blocks. No step funnels the batch through one task,
+    and the broadcast block table is bounded by ``MAX_BLOCKS`` rows.
+    ``previous_max`` carries the maximum over earlier batches.
     """
-    rows = batch.withColumn("_block", F.floor(F.col("feed_seq") / F.lit(block_size)))
+    bounds = batch.agg(F.min("feed_seq").alias("lo"), F.max("feed_seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if not bounds["n"]:
+        return batch.select("feed_seq", "tweet_id", "created_at", "arrived_at", F.lit(None).cast("timestamp").alias("watermark")).limit(0)
+    n_blocks = max(1, min(MAX_BLOCKS, -(-bounds["n"] // rows_per_block)))
+    width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // n_blocks))
+    rows = batch.withColumn("_block", F.floor((F.col("feed_seq") - F.lit(bounds["lo"])) / F.lit(width)))
     in_block = Window.partitionBy("_block").orderBy("feed_seq").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_in_block_max", F.max("created_at").over(in_block))
     blocks = rows.groupBy("_block").agg(F.max("created_at").alias("_block_max"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block: bounded by the batch size divided by block_size.
     prefix = blocks.withColumn("_before_max", F.max("_block_max").over(before)).select("_block", "_before_max")
     joined = rows.join(F.broadcast(prefix), "_block")
     prev = F.lit(previous_max).cast("timestamp") if previous_max is not None else F.lit(None).cast("timestamp")
