@@ -69,3 +69,19 @@ def test_inventory_on_bytes(spark):
     e = got["empty.csv"]
     assert (e["bytes"], e["valid_utf8"], e["line_feeds"], e["crlf"], e["header_first"]) == (0, True, 0, False, False)
     assert got["headeronly.csv"]["header_first"] is True
+
+
+def test_increments_merge_and_remerge(spark, export_folder):
+    from textlens.sources.exports import read_corpus_table, write_increment
+
+    table = os.path.join(tempfile.mkdtemp(prefix="run-corpus-"), "corpus")
+    older = os.path.join(export_folder, "a_doubled.csv")
+    newer = os.path.join(export_folder, "c_latin1.csv")
+    write_increment(read_export_folder(spark, [older]), table, 0)
+    assert {r["id"]: r["text"] for r in read_corpus_table(spark, table).collect()}["1"] == 'say "hi" now'
+    write_increment(read_export_folder(spark, [newer]), table, 1)
+    first = sorted(tuple(r) for r in read_corpus_table(spark, table).collect())
+    write_increment(read_export_folder(spark, [newer]), table, 1)
+    again = sorted(tuple(r) for r in read_corpus_table(spark, table).collect())
+    assert first == again
+    assert {r[1]: r[5] for r in first}["1"] == "newer"

@@ -13,10 +13,10 @@ from textlens.sources.exports import (
     export_files,
     file_inventory,
     ingest_exports,
-    latest_version,
+    next_increment,
+    read_corpus_table,
     read_export_folder,
-    upsert_corpus,
-    write_version,
+    write_increment,
 )
 from textlens.sources.tables import read_exports
 
@@ -36,22 +36,19 @@ def merge_export_folder(
 ) -> DataFrame:
     """Merge export files into a corpus table keyed by tweet id, oldest files first.
 
-    Files are merged in increments of ``files_per_merge`` in export order; each
-    merge writes a new whole version of the table, in which every id keeps the
-    record of the newest file that holds it. Returns the latest version.
+    Files are merged in increments of ``files_per_merge`` in export order. Each
+    merge writes only its own records; the table read back holds, for every id,
+    the record of the newest file that has it.
     """
     table = table or os.path.join(job_dir(spark, "incremental_corpus_upsert", fresh=True), "corpus")
     files = [r["path"] for r in export_files(spark, folder).select("path", "modified").orderBy("modified", "path").collect()]
-    current = latest_version(spark, table)
-    version = 0 if current is None else spark.read.parquet(table).agg(F.max("version")).first()[0] + 1
-    for start in range(0, len(files), files_per_merge):
-        increment = read_export_folder(spark, files[start : start + files_per_merge])
-        write_version(upsert_corpus(current, increment), table, version)
-        current = latest_version(spark, table)
-        version += 1
-    if current is None:
+    if not files:
         raise FileNotFoundError(f"no export files in {folder}")
-    return current
+    increment = next_increment(spark, table)
+    for start in range(0, len(files), files_per_merge):
+        write_increment(read_export_folder(spark, files[start : start + files_per_merge]), table, increment)
+        increment += 1
+    return read_corpus_table(spark, table)
 
 
 # Reference SQL (DuckDB dialect) of export_file_inventory over a ``tweet_exports``

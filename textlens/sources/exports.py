@@ -159,15 +159,29 @@ def upsert_corpus(current: DataFrame | None, increment: DataFrame) -> DataFrame:
     return newest_per_id(merged)
 
 
-def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest version of a versioned table written by :func:`write_version`."""
+def write_increment(records: DataFrame, table: str, increment: int) -> None:
+    """Add one increment of export records to a keyed corpus table.
+
+    Only the increment is written (reduced to its newest record per id), to
+    ``table/increment=N``; writing the same increment again replaces it, so a
+    retried merge changes nothing. Merging costs the size of the increment, not
+    of the table.
+    """
+    newest_per_id(records).write.mode("overwrite").parquet(os.path.join(table, f"increment={increment}"))
+
+
+def read_corpus_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The keyed corpus: for every id, the record of the newest export over all increments."""
     try:
-        versions = spark.read.parquet(table).select(F.max("version").alias("v")).first()["v"]
+        increments = spark.read.parquet(table)
     except Exception:
         return None
-    return spark.read.parquet(table).where(F.col("version") == versions).drop("version")
+    return newest_per_id(increments.drop("increment"))
 
 
-def write_version(df: DataFrame, table: str, version: int) -> None:
-    """Write one whole version of a table to ``table/version=N``, replacing only that version."""
-    df.write.mode("overwrite").parquet(os.path.join(table, f"version={version}"))
+def next_increment(spark: SparkSession, table: str) -> int:
+    try:
+        last = spark.read.parquet(table).agg(F.max("increment")).first()[0]
+    except Exception:
+        return 0
+    return 0 if last is None else int(last) + 1
