@@ -153,8 +153,3 @@ def objective_history(model: LogisticRegressionModel) -> list[float]:
     """Training loss after each optimiser iteration (iteration 0 is the start)."""
     return list(model.summary.objectiveHistory)
 
-
-def timed(fn, *args, **kwargs):
-    t0 = time.perf_counter()
-    out = fn(*args, **kwargs)
-    return out, time.perf_counter() - t0
