@@ -8,6 +8,7 @@ are the only model state brought to the driver.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -23,6 +24,7 @@ from textlens.operators.models import (
     lr_linear_weights,
     lr_scores,
     objective_history,
+    persisted,
     random_forest,
     raw_text_model,
     rf_importances,
@@ -32,6 +34,7 @@ from textlens.operators.models import (
 from textlens.operators.terms import top_importance_terms as top_importance
 from textlens.operators.terms import top_negative_terms as top_negative
 from textlens.operators.terms import top_positive_terms as top_positive
+from textlens.operators.prepare import spread
 from textlens.plans.corpus import PreparedCorpus, job_dir, prepare_corpus
 from textlens.sources.tables import read_feed
 
@@ -177,24 +180,28 @@ SWEEP_REG_PARAMS = (0.0, 0.001, 0.01, 0.02, 0.1)
 SWEEP_ELASTIC_NETS = (0.0, 1.0)
 
 
-def lr_regularization_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lr_regularization_sweep(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
     """Held-out accuracy, F1 and non-zero coefficients over a penalty grid.
 
-    Training vectors are persisted once for the whole grid.
+    Training vectors are persisted once for the whole grid, and up to
+    ``parallelism`` grid points are fitted at the same time (each fit is a
+    series of Spark jobs; concurrent jobs share the cluster's cores).
     """
     corpus = prepare_corpus(spark, tables_dir)
     train = corpus.vectors("train").select("tfidf", "label")
     test = corpus.vectors("test").select("tfidf", "label")
-    rows = []
-    from textlens.operators.models import persisted
-
-    with persisted(train) as data:
-        for reg in SWEEP_REG_PARAMS:
-            for mix in SWEEP_ELASTIC_NETS:
-                model = logistic_regression(reg_param=reg, elastic_net=mix).fit(data)
-                m = evaluate.classification_metrics(model.transform(test)).first()
-                nonzero = int(sum(1 for c in model.coefficients.toArray() if c != 0.0))
-                rows.append((float(reg), float(mix), m["accuracy"], m["f1"], nonzero))
+    grid = [(float(reg), float(mix)) for reg in SWEEP_REG_PARAMS for mix in SWEEP_ELASTIC_NETS]
+
+    def evaluate_point(point):
+        reg, mix = point
+        model = logistic_regression(reg_param=reg, elastic_net=mix).fit(data)
+        m = evaluate.classification_metrics(model.transform(test)).first()
+        nonzero = int(sum(1 for c in model.coefficients.toArray() if c != 0.0))
+        return (reg, mix, m["accuracy"], m["f1"], nonzero)
+
+    with persisted(spread(train)) as data:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(evaluate_point, grid))
     schema = "reg_param double, elastic_net double, accuracy double, f1 double, nonzero_terms int"
     return spark.createDataFrame(rows, schema)
 
