@@ -57,14 +57,14 @@ def test_first_delivery_survives_batches_and_restart(spark):
     work = tempfile.mkdtemp(prefix="run-dedup-")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     # First run stops after two files; the restart picks up the rest.
-    q = streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck, available_now=False)
+    q = streams.start_feed_dedup(read_feed_stream(spark, land, 1), land, out, ck, available_now=False)
     deadline = time.time() + 180
     while time.time() < deadline and not (q.lastProgress and q.lastProgress["batchId"] >= 1):
         time.sleep(0.2)
     q.stop()
     partial = streams.read_first_deliveries(spark, out).count()
     assert partial < spark.read.parquet(land).dropDuplicates(["tweet_id"]).count()
-    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck))
+    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), land, out, ck))
     assert_same_rows(streams.read_first_deliveries(spark, out), streams.FEED_DEDUP_SQL, folder)
 
 
@@ -98,7 +98,7 @@ def test_first_delivery_prefers_smallest_feed_seq_within_a_batch(spark):
         os.utime(target, (1_000_000 + i, 1_000_000 + i))
     work = tempfile.mkdtemp(prefix="run-first-")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
-    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck))
+    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), land, out, ck))
     got = sorted((r["tweet_id"], r["feed_seq"], r["text"]) for r in streams.read_first_deliveries(spark, out).collect())
     assert got == [(7, 2, "first"), (8, 3, None)]
 

@@ -44,14 +44,20 @@ def _paths(spark: SparkSession, job: str, work_dir: str | None) -> tuple[str, st
     return os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
 
+def _feed_path(tables_dir: str) -> str:
+    return table_path(tables_dir, "tweet_feed")
+
+
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_feed_stream(spark, table_path(tables_dir, "tweet_feed"))
+    return read_feed_stream(spark, _feed_path(tables_dir))
 
 
 # -- deduplication and late data ---------------------------------------------
-def start_feed_dedup(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def start_feed_dedup(feed: DataFrame, source: str, out: str, checkpoint: str, available_now: bool = True):
     """Append each tweet's first delivery to the table at ``out``, once per tweet."""
-    return start_first_deliveries(feed, checkpoint, lambda rows, batch_id: write_batch(rows, out, batch_id), available_now)
+    return start_first_deliveries(
+        feed, source, checkpoint, lambda rows, batch_id: write_batch(rows, out, batch_id), available_now
+    )
 
 
 def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
@@ -65,7 +71,7 @@ def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
 def feed_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each tweet's first delivery, appended to an output table as the feed streams in."""
     out, ck = _paths(spark, "feed_dedup_stream", work_dir)
-    await_all(start_feed_dedup(_feed(spark, tables_dir), out, ck))
+    await_all(start_feed_dedup(_feed(spark, tables_dir), _feed_path(tables_dir), out, ck))
     return read_first_deliveries(spark, out)
 
 
@@ -162,7 +168,10 @@ def feed_window_top_tokens(spark: SparkSession, tables_dir: str, work_dir: str |
     out, ck = _paths(spark, "feed_window_top_tokens", work_dir)
     await_all(
         start_first_deliveries(
-            _feed(spark, tables_dir), ck, lambda rows, batch_id: write_batch(window_token_increments(rows), out, batch_id)
+            _feed(spark, tables_dir),
+            _feed_path(tables_dir),
+            ck,
+            lambda rows, batch_id: write_batch(window_token_increments(rows), out, batch_id),
         )
     )
     try:
@@ -202,6 +211,7 @@ def feed_window_polarity_counts(spark: SparkSession, tables_dir: str, work_dir:
     await_all(
         start_first_deliveries(
             _feed(spark, tables_dir),
+            _feed_path(tables_dir),
             ck,
             lambda rows, batch_id: write_batch(window_polarity_increments(rows, model), out, batch_id),
         )
@@ -229,14 +239,16 @@ def feed_explanation_stream(spark: SparkSession, tables_dir: str, work_dir: str
 SCORED_FEED_SCHEMA = "tweet_id bigint, created_at timestamp, user string, probability double, prediction double"
 
 
-def start_feed_scoring(feed: DataFrame, model: PipelineModel, out: str, checkpoint: str, available_now: bool = True):
+def start_feed_scoring(
+    feed: DataFrame, source: str, model: PipelineModel, out: str, checkpoint: str, available_now: bool = True
+):
     """Score each tweet's first delivery and append it to the table at ``out``, once per tweet."""
 
     def score_batch(first: DataFrame, batch_id: int) -> None:
         scored = score_feed(model, first).select("tweet_id", "created_at", "user", "probability", "prediction")
         write_batch(scored, out, batch_id)
 
-    return start_first_deliveries(feed, checkpoint, score_batch, available_now)
+    return start_first_deliveries(feed, source, checkpoint, score_batch, available_now)
 
 
 def feed_scoring_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -252,7 +264,7 @@ def feed_scoring_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
     except Exception:
         model = fit_raw_text_lr(prepare_corpus(spark, tables_dir))
         model.write().overwrite().save(model_path)
-    await_all(start_feed_scoring(_feed(spark, tables_dir), model, out, ck))
+    await_all(start_feed_scoring(_feed(spark, tables_dir), _feed_path(tables_dir), model, out, ck))
     try:
         return spark.read.parquet(out).select("tweet_id", "created_at", "user", "probability", "prediction")
     except Exception:

@@ -16,46 +16,73 @@ from pyspark.sql.window import Window
 from textlens.sources.tables import FEED_SCHEMA
 
 
-def first_delivery_updates(feed: DataFrame) -> DataFrame:
-    """Per tweet_id: the delivery with the smallest feed_seq so far, and the
-    micro-batch times at which the tweet was first and last seen.
-
-    Run it as a streaming aggregate in update mode; pass each batch of updates
-    to :func:`newly_seen`. ``current_timestamp()`` is the micro-batch's time,
-    which Spark records in its offset log, so a replayed batch sees the same
-    value. ``min_by`` and ``min``/``max`` are JVM aggregates with map-side
+def first_seen_updates(feed: DataFrame) -> DataFrame:
+    """Per tweet_id: its smallest feed_seq so far and the micro-batch times at
+    which it was first and last seen.
+
+    Run it as a streaming aggregate in update mode. The state per tweet is a
+    few numbers, not the tweet's row. ``current_timestamp()`` is the
+    micro-batch's time, which Spark records in its offset log, so a replayed
+    batch sees the same value. ``min``/``max`` are JVM aggregates with map-side
     partial aggregation: no Python runs per key.
     """
-    row = F.struct(*[F.col(c) for c in FEED_SCHEMA.names])
     return (
         feed.withColumn("_batch_time", F.current_timestamp())
         .groupBy("tweet_id")
         .agg(
-            F.min_by(row, F.col("feed_seq")).alias("first"),
+            F.min("feed_seq").alias("first_seq"),
             F.min("_batch_time").alias("_first_seen"),
             F.max("_batch_time").alias("_last_seen"),
         )
     )
 
 
-def newly_seen(updates: DataFrame) -> DataFrame:
-    """From one batch of :func:`first_delivery_updates`, the first deliveries of
-    tweets seen for the first time in that batch, all feed columns unchanged.
+def newly_seen_keys(updates: DataFrame) -> DataFrame:
+    """From one batch of :func:`first_seen_updates`, ``(tweet_id, feed_seq)`` of
+    the first delivery of each tweet seen for the first time in that batch.
 
     Within the batch the smallest feed_seq wins; a redelivery of a tweet seen in
-    an earlier batch updates its key but is dropped here. Across all batches
-    every tweet_id therefore appears exactly once.
+    an earlier batch updates its key but is dropped here, so across all batches
+    every tweet_id appears exactly once.
     """
-    return updates.where(F.col("_first_seen") == F.col("_last_seen")).select("first.*")
+    return updates.where(F.col("_first_seen") == F.col("_last_seen")).select(
+        "tweet_id", F.col("first_seq").alias("feed_seq")
+    )
+
+
+def rows_for_keys(spark: SparkSession, keys: DataFrame, source: str) -> DataFrame:
+    """The feed rows with these ``(tweet_id, feed_seq)`` keys, read from the feed
+    files within the keys' feed_seq range only (Parquet statistics skip the
+    files of other batches)."""
+    lo, hi = keys.agg(F.min("feed_seq"), F.max("feed_seq")).first()
+    if lo is None:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    rows = spark.read.schema(FEED_SCHEMA).parquet(source).where(F.col("feed_seq").between(lo, hi))
+    return rows.join(keys, ["tweet_id", "feed_seq"], "left_semi").select(*FEED_SCHEMA.names)
+
+
+def start_first_deliveries(feed: DataFrame, source: str, checkpoint: str, handle_batch, available_now: bool = True):
+    """Run ``handle_batch(first_deliveries, batch_id)`` for each micro-batch of
+    the feed stream read from ``source``.
+
+    The stream's state holds a few numbers per tweet; the full rows of the
+    tweets first seen in a batch are fetched from that batch's files.
+    """
+    spark = feed.sparkSession
 
+    def on_batch(updates: DataFrame, batch_id: int) -> None:
+        # Persist so the stateful batch plan is evaluated once.
+        keys = newly_seen_keys(updates).persist()
+        try:
+            handle_batch(rows_for_keys(spark, keys, source), batch_id)
+        finally:
+            keys.unpersist()
 
-def start_first_deliveries(feed: DataFrame, checkpoint: str, handle_batch, available_now: bool = True):
-    """Run ``handle_batch(first_deliveries, batch_id)`` for each micro-batch."""
     writer = (
-        first_delivery_updates(feed)
+        first_seen_updates(feed)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda updates, batch_id: handle_batch(newly_seen(updates), batch_id))
+        .foreachBatch(on_batch)
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
