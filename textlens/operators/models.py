@@ -1,10 +1,9 @@
 """Training and scoring of the sentiment classifiers with MLlib.
 
-Both classifiers read the TF-IDF vectors of the training rows. The training
-features are persisted (memory, spilling to disk) for the duration of a fit,
-because logistic regression makes one pass per L-BFGS iteration and the random
-forest one pass per tree level; a lost executor recomputes its partitions from
-the scan.
+Both classifiers read the TF-IDF vectors of the training rows. MLlib caches
+what it iterates over (logistic regression its blocks of instances, one pass
+per L-BFGS iteration; the forest its bagged points, one pass per tree level),
+spilling to disk; a lost executor recomputes its partitions from the scan.
 """
 
 from __future__ import annotations
@@ -97,8 +96,16 @@ class FittedModel:
 
 
 def fit_timed(estimator, train_vectors: DataFrame) -> FittedModel:
-    """Fit ``estimator`` on persisted training vectors and time the fit."""
-    with persisted(spread(train_vectors.select(estimator.getFeaturesCol(), estimator.getLabelCol()))) as data:
+    """Fit ``estimator`` on the training vectors and time the fit.
+
+    Logistic regression caches its own blocks of standardised instances and
+    the forest its own bagged points in memory, but each first reads the input
+    several times (statistics, splits, conversion). The input is therefore
+    kept on disk only, so those passes neither recompute tokenising nor hold a
+    second in-memory copy of the training data.
+    """
+    data = spread(train_vectors.select(estimator.getFeaturesCol(), estimator.getLabelCol()))
+    with persisted(data, StorageLevel.DISK_ONLY):
         t0 = time.perf_counter()
         model = estimator.fit(data)
         return FittedModel(model, time.perf_counter() - t0)
