@@ -21,12 +21,21 @@ def write_report_csv(report: DataFrame, path: str) -> None:
 def read_report_csv(spark: SparkSession, path: str, schema: str, warn_missing: bool = True) -> DataFrame:
     """Read a headed CSV report with a declared schema.
 
-    Text such as ``null`` or ``nan`` stays text, because nothing is inferred. A
+    Text such as ``null``, ``nan`` or the empty string stays text, because
+    nothing is inferred and empty text is told apart from NULL. A
     report that does not exist reads as an empty table (with a warning) rather
     than failing the job that wanted to display it.
     """
     try:
-        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+        return (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("mode", "FAILFAST")
+            # The writer quotes empty text ("") and leaves NULL unquoted; a NUL
+            # null marker keeps the two apart on the way back.
+            .option("nullValue", "\u0000")
+            .csv(path)
+        )
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
