@@ -113,3 +113,19 @@ def test_late_rows_match_with_small_blocks(spark):
     many = late_rows_in_batch(feed, None, rows_per_block=7)
     assert sorted(one.collect()) == sorted(many.collect())
     assert_same_rows(many, streams.FEED_LATE_ROWS_SQL, folder)
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    from textlens.streaming.operators import utc_day
+
+    df = spark.createDataFrame([("2026-07-06 23:30:00",)], "s string").selectExpr("to_timestamp(s) AS ts")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        # 2026-07-07 05:30 UTC is still July 6 in Los Angeles.
+        shifted = spark.createDataFrame([(1,)], "x int").selectExpr("timestamp_micros(1783402200000000) AS ts")
+        assert str(shifted.select(utc_day("ts")).first()[0]) == "2026-07-07"
+        assert str(shifted.selectExpr("to_date(ts)").first()[0]) == "2026-07-06"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert str(df.select(utc_day("ts")).first()[0]) == "2026-07-06"

@@ -28,6 +28,7 @@ from textlens.streaming.operators import (
     hourly_window,
     route_late_rows,
     start_first_deliveries,
+    utc_day,
 )
 from textlens.streaming.sinks import (
     await_all,
@@ -141,7 +142,7 @@ def feed_window_user_activity(
 def feed_approx_distinct_users(spark: SparkSession, tables_dir: str, work_dir: str | None = None, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per UTC day of arrival."""
     out, ck = _paths(spark, "feed_approx_distinct_users", work_dir)
-    counts = _feed(spark, tables_dir).groupBy(F.to_date("arrived_at").alias("day")).agg(
+    counts = _feed(spark, tables_dir).groupBy(utc_day("arrived_at").alias("day")).agg(
         F.approx_count_distinct("user", rsd).cast("long").alias("distinct_users")
     )
     await_all(run_update_log(counts, out, ck))

@@ -169,4 +169,13 @@ def route_late_rows(
 
 
 def hourly_window(col: str) -> F.Column:
+    """Start of the UTC hour holding ``col`` (tumbling windows are epoch-aligned)."""
     return F.window(col, "1 hour")["start"]
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(col: str) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / F.lit(MICROS_PER_DAY)).cast("int"))
