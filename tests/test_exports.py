@@ -85,3 +85,16 @@ def test_increments_merge_and_remerge(spark, export_folder):
     again = sorted(tuple(r) for r in read_corpus_table(spark, table).collect())
     assert first == again
     assert {r[1]: r[5] for r in first}["1"] == "newer"
+
+
+def test_compaction_keeps_the_view(spark, export_folder):
+    from textlens.sources.exports import compact_corpus_table, read_corpus_table, write_increment
+
+    base = tempfile.mkdtemp(prefix="run-compact-")
+    table, compacted = os.path.join(base, "corpus"), os.path.join(base, "corpus_v2")
+    for i, name in enumerate(sorted(os.listdir(export_folder))):
+        write_increment(read_export_folder(spark, [os.path.join(export_folder, name)]), table, i)
+    before = sorted(tuple(r) for r in read_corpus_table(spark, table).collect())
+    after = sorted(tuple(r) for r in compact_corpus_table(spark, table, compacted).collect())
+    assert before == after
+    assert sorted(tuple(r) for r in read_corpus_table(spark, table).collect()) == before

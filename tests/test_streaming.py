@@ -129,3 +129,12 @@ def test_utc_day_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert str(df.select(utc_day("ts")).first()[0]) == "2026-07-06"
+
+
+def test_prediction_table_compaction(spark):
+    folder = tables_dir("odd")
+    work = tempfile.mkdtemp(prefix="run-pred-")
+    table = streams.prediction_table_upsert(spark, folder, work_dir=work)
+    before = sorted(tuple(r) for r in table.collect())
+    compacted = streams.compact_prediction_table(spark, os.path.join(work, "output"), os.path.join(work, "compacted"))
+    assert sorted(tuple(r) for r in compacted.collect()) == before

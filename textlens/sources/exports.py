@@ -185,3 +185,14 @@ def next_increment(spark: SparkSession, table: str) -> int:
     except Exception:
         return 0
     return 0 if last is None else int(last) + 1
+
+
+def compact_corpus_table(spark: SparkSession, table: str, new_table: str) -> DataFrame:
+    """Write the current view of a keyed corpus table as a new table with one
+    increment, so later reads scan one record per id; the old table is left as
+    it is. Further increments can be merged into ``new_table``."""
+    current = read_corpus_table(spark, table)
+    if current is None:
+        raise FileNotFoundError(f"no corpus table at {table}")
+    write_increment(current, new_table, 0)
+    return read_corpus_table(spark, new_table)

@@ -309,6 +309,14 @@ def read_prediction_table(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def compact_prediction_table(spark: SparkSession, table: str, new_table: str) -> DataFrame:
+    """Write the current prediction table as a new table holding one change
+    set, so later reads scan one row per tweet; the old table is left as it is.
+    Later feed batches can be merged into ``new_table`` with batch ids above 0."""
+    read_prediction_table(spark, table).write.mode("overwrite").parquet(os.path.join(new_table, "changes", "batch_id=-1"))
+    return read_prediction_table(spark, new_table)
+
+
 def prediction_table_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge each feed batch into a predictions table keyed by tweet_id."""
     table, ck = _paths(spark, "prediction_table_upsert", work_dir)
