@@ -150,3 +150,13 @@ def test_split_is_stable_under_partitioning(spark, small_dir):
     assert sorted(a.select("doc_id", "split").collect()) == sorted(b.select("doc_id", "split").collect())
     per_id = a.groupBy("doc_id").agg(F.count_distinct("split").alias("sides"))
     assert per_id.where(F.col("sides") > 1).count() == 0
+
+
+def test_test_only_tokens_never_enter_the_vocabulary(spark, small_dir):
+    from textlens.plans.corpus import prepare_corpus
+
+    corpus = prepare_corpus(spark, small_dir)
+    train = corpus.side("train").select(F.explode("tokens_clean").alias("t")).distinct()
+    test = corpus.side("test").select(F.explode("tokens_clean").alias("t")).distinct()
+    test_only = {r["t"] for r in test.join(train, "t", "left_anti").collect()}
+    assert test_only and not (test_only & set(corpus.features.terms))

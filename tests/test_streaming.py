@@ -138,3 +138,29 @@ def test_prediction_table_compaction(spark):
     before = sorted(tuple(r) for r in table.collect())
     compacted = streams.compact_prediction_table(spark, os.path.join(work, "output"), os.path.join(work, "compacted"))
     assert sorted(tuple(r) for r in compacted.collect()) == before
+
+
+def test_remerging_a_batch_changes_nothing(spark):
+    from textlens.plans.corpus import prepare_corpus
+
+    folder = tables_dir("odd")
+    model = prepare_corpus(spark, folder).stand_in_model()
+    table = os.path.join(tempfile.mkdtemp(prefix="run-merge-"), "predictions")
+    feed = read_feed(spark, folder)
+    first, second = feed.where("feed_seq % 2 = 0"), feed.where("feed_seq % 2 = 1")
+    streams.merge_prediction_batch(first, 0, table, model)
+    streams.merge_prediction_batch(second, 1, table, model)
+    once = sorted(tuple(r) for r in streams.read_prediction_table(spark, table).collect())
+    streams.merge_prediction_batch(second, 1, table, model)
+    assert sorted(tuple(r) for r in streams.read_prediction_table(spark, table).collect()) == once
+    assert_same_rows(streams.read_prediction_table(spark, table), streams.PREDICTION_TABLE_UPSERT_SQL, folder)
+
+
+def test_restarted_scoring_stream_reuses_model_and_rows(spark):
+    folder = tables_dir("odd")
+    work = tempfile.mkdtemp(prefix="run-score-")
+    first = sorted(tuple(r) for r in streams.feed_scoring_stream(spark, folder, work_dir=work).collect())
+    assert os.path.isdir(os.path.join(work, "model"))
+    again = sorted(tuple(r) for r in streams.feed_scoring_stream(spark, folder, work_dir=work).collect())
+    assert again == first
+    assert len({r[0] for r in first}) == len(first)
