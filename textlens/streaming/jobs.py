@@ -76,8 +76,11 @@ def feed_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | None
     return read_first_deliveries(spark, out)
 
 
-def start_feed_late_rows(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, allowance: str = "1 hour",
-                         available_now: bool = True):
+def start_feed_late_rows(
+    spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, allowance: str = "1 hour", available_now: bool = True
+):
+    """Route each batch's deliveries that are behind the running event-time
+    watermark to ``out``; the running maximum is kept beside the checkpoint."""
     state = os.path.join(os.path.dirname(checkpoint), "late_state")
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: route_late_rows(spark, batch, batch_id, out, state, allowance)
@@ -125,8 +128,9 @@ def feed_window_user_activity(
     """Deliveries per author in ten-minute windows of arrival time.
 
     With ``late_allowance`` (for example ``"1 hour"``) a watermark on arrival
-    time lets Spark drop the state of closed windows; arrival time only grows,
-    so nothing is lost.
+    time lets Spark drop the state of closed windows; when deliveries are
+    appended in arrival order nothing is lost. Without it every window stays
+    open, which is exact whatever the order.
     """
     out, ck = _paths(spark, "feed_window_user_activity", work_dir)
     feed = _feed(spark, tables_dir)
