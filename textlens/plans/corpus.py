@@ -100,7 +100,8 @@ def job_dir(spark: SparkSession, job: str, output_dir: str | None = None, fresh:
     return os.path.join(base, uuid.uuid4().hex) if fresh else base
 
 
-def _duckdb_string_list(values) -> str:
+def duckdb_string_list(values) -> str:
+    """A DuckDB list literal of strings."""
     return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
 
 
@@ -110,7 +111,7 @@ def _duckdb_string_list(values) -> str:
 DUCKDB_CLEAN_TOKENS = (
     "list_filter(list_filter(regexp_split_to_array(lower(replace(coalesce(text, ''), 'İ', 'i' || chr(775))), "
     f"'{TOKEN_PATTERN}'), lambda t: t <> ''), "
-    f"lambda t: NOT list_contains({_duckdb_string_list(ENGLISH_STOP_WORDS)}, t))"
+    f"lambda t: NOT list_contains({duckdb_string_list(ENGLISH_STOP_WORDS)}, t))"
 )
 
 # Reference SQL (DuckDB dialect) of the shared corpus steps, used by tests that

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.text import clean_tokens, tokens
+from textlens.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, clean_tokens, tokens
 from textlens.operators.features import term_entries, token_statistics, vocabulary_coverage, with_term_names
-from textlens.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN
-from textlens.plans.corpus import DUCKDB_CLEAN_TOKENS, _duckdb_string_list, labelled_rows, prepare_corpus, with_corpus_ctes
+from textlens.plans.corpus import (
+    DUCKDB_CLEAN_TOKENS,
+    duckdb_string_list,
+    labelled_rows,
+    prepare_corpus,
+    with_corpus_ctes,
+)
 from textlens.sources.tables import read_feed, read_raw_tweets
 
 
@@ -102,7 +107,7 @@ TOKENS_SQL = (
     f"'{TOKEN_PATTERN}'), lambda t: t <> '') AS tokens FROM tweets"
 )
 CLEAN_TOKENS_SQL = (
-    f"SELECT doc_id, list_filter(tokens, lambda t: NOT list_contains({_duckdb_string_list(ENGLISH_STOP_WORDS)}, t)) "
+    f"SELECT doc_id, list_filter(tokens, lambda t: NOT list_contains({duckdb_string_list(ENGLISH_STOP_WORDS)}, t)) "
     f"AS tokens_clean FROM ({TOKENS_SQL})"
 )
 VOCABULARY_SQL = with_corpus_ctes("SELECT term_index, token, term_count, doc_freq FROM vocab")
