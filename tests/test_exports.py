@@ -98,3 +98,13 @@ def test_compaction_keeps_the_view(spark, export_folder):
     after = sorted(tuple(r) for r in compact_corpus_table(spark, table, compacted).collect())
     assert before == after
     assert sorted(tuple(r) for r in read_corpus_table(spark, table).collect()) == before
+
+
+def test_ingest_reads_short_first_records(spark):
+    # Made-up export whose first record is cut short after three fields.
+    folder = tempfile.mkdtemp(prefix="run-short-")
+    _write(folder, "short.csv", b'"0","8","d"\n"4","9","d","f","u","fine"\n', 1)
+    rows = {r["id"]: r for r in read_export_folder(spark, folder).collect()}
+    assert rows["8"]["text"] is None and rows["9"]["text"] == "fine"
+    with pytest.raises(ExportWidthError):
+        read_export_folder(spark, folder, check_width=True)

@@ -64,12 +64,16 @@ def scan_labeled_csv(
     escape: str = "\\",
     multi_line: bool = True,
     columns: tuple[str, ...] = RAW_COLUMNS,
+    check_width: bool = True,
 ) -> DataFrame:
     """Read headerless CSV files and name their fields by position.
 
-    The width is taken from the first record, as a header-less read does, and a
-    file set of another width is rejected rather than silently padded or cut.
-    All fields stay text.
+    With ``check_width`` the width is taken from the first record, as a
+    header-less read does, and a file set of another width is rejected rather
+    than silently padded or cut. Without it every record is read into the six
+    columns (missing fields NULL, extra fields dropped), so malformed records
+    reach cleaning and its quarantine instead of failing the read. All fields
+    stay text.
     """
     reader = (
         spark.read.option("header", False)
@@ -78,6 +82,8 @@ def scan_labeled_csv(
         .option("escape", escape)
         .option("mode", "PERMISSIVE")
     )
+    if not check_width:
+        return reader.schema(", ".join(f"`{c}` string" for c in columns)).csv(paths)
     probe = reader.csv(paths)
     if len(probe.columns) != len(columns):
         raise ExportWidthError(f"expected {len(columns)} fields per record, the first record has {len(probe.columns)}")
@@ -92,12 +98,17 @@ def export_files(spark: SparkSession, source: str | list[str]) -> DataFrame:
     )
 
 
-def read_export_folder(spark: SparkSession, source: str | list[str], partitions: int | None = None) -> DataFrame:
+def read_export_folder(
+    spark: SparkSession, source: str | list[str], partitions: int | None = None, check_width: bool = False
+) -> DataFrame:
     """Read export files (a folder or a list of file paths), each with the
     encoding and quote escaping it needs; adds ``file_name`` and
     ``exported_at`` (the file's modification time) from the file metadata.
 
-    Only the per-file flags reach the driver (one small row per file).
+    Records are read into the six columns whatever their width (see
+    :func:`scan_labeled_csv`); pass ``check_width`` to reject file sets whose
+    first record is of another width. Only the per-file flags reach the driver
+    (one small row per file).
     """
     files = export_files(spark, source)
     # One projection over the file bytes; only the small flags leave the executors.
@@ -113,7 +124,7 @@ def read_export_folder(spark: SparkSession, source: str | list[str], partitions:
     parts = []
     for (encoding, escape), paths in sorted(groups.items()):
         parts.append(
-            scan_labeled_csv(spark, paths, encoding=encoding, escape=escape).select(
+            scan_labeled_csv(spark, paths, encoding=encoding, escape=escape, check_width=check_width).select(
                 *RAW_COLUMNS,
                 F.col("_metadata.file_name").alias("file_name"),
                 F.col("_metadata.file_modification_time").alias("exported_at"),
