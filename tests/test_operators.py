@@ -72,6 +72,8 @@ def test_metrics_match_mllib(spark, cells, want):
         assert math.isclose(MulticlassClassificationEvaluator(metricName=name).evaluate(pred), m[col], abs_tol=1e-12)
     cm = {(r["label"], r["prediction"]): r["n"] for r in evaluate.confusion_matrix(pred).collect()}
     assert cm == {(0, 0): tn, (0, 1): fp, (1, 0): fn, (1, 1): tp}
+    wide = {r["label"]: (r["predicted_0"], r["predicted_1"]) for r in evaluate.confusion_matrix_wide(pred).collect()}
+    assert wide == {0: (tn, fp), 1: (fn, tp)}
 
 
 def test_explanations(spark):

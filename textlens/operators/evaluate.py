@@ -51,6 +51,20 @@ def confusion_matrix(predictions: DataFrame, label: str = "label", prediction: s
     )
 
 
+def confusion_matrix_wide(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """The 2x2 grid as a table: one row per true class (0, 1), columns
+    ``predicted_0`` and ``predicted_1`` (the layout of a confusion heat map)."""
+    c = confusion_counts(predictions, label, prediction)
+    return c.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit(0).alias("label"), F.col("tn").alias("predicted_0"), F.col("fp").alias("predicted_1")),
+                F.struct(F.lit(1).alias("label"), F.col("fn").alias("predicted_0"), F.col("tp").alias("predicted_1")),
+            )
+        )
+    )
+
+
 def _safe_div(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
 
