@@ -82,9 +82,8 @@ def random_forest(
         maxDepth=max_depth,
         seed=seed,
         impurity="gini",
-        # More node statistics per pass and cached node ids mean fewer passes
-        # over the training rows for deep trees; the model's settings are unchanged.
-        maxMemoryInMB=1024,
+        # Cached node ids spare deep trees from re-walking every tree for each
+        # row at each level; the model's settings are unchanged.
         cacheNodeIds=True,
     )
 
