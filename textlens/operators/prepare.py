@@ -132,8 +132,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     wide. Inputs that already have enough partitions are left alone, so large
     tables are never reshuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan's layout.
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def bounded_sample(df: DataFrame, n: int = 5) -> DataFrame:

@@ -77,13 +77,18 @@ def shared_dir(spark: SparkSession) -> str:
     given. It must be set: a machine-local temporary folder would not survive
     the loss of an executor on a cluster.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a Spark Connect session: only the configuration is visible
+    d = d or (context.getCheckpointDir() if context is not None else None)
     if d:
         return d
-    if spark.sparkContext.master.startswith("local"):
+    if context is not None and context.master.startswith("local"):
         # A single-machine session: its own temporary folder is shared by all tasks.
         d = tempfile.mkdtemp(prefix="textlens-")
-        spark.sparkContext.setCheckpointDir(d)
+        context.setCheckpointDir(d)
         return d
     raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output folder explicitly")
 
