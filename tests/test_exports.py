@@ -108,3 +108,35 @@ def test_ingest_reads_short_first_records(spark):
     assert rows["8"]["text"] is None and rows["9"]["text"] == "fine"
     with pytest.raises(ExportWidthError):
         read_export_folder(spark, folder, check_width=True)
+
+
+# Made-up awkward export: embedded comma, multi-line field, neutral code, empty
+# and blank text, doubled quotes, a Latin-1 byte, a short and a long record, and
+# a trailing backslash that swallows the next record under backslash escaping.
+AWKWARD = (
+    b'"0","1","d","f","u","plain, comma"\n'
+    b'"4","2","d","f","u","two\nlines"\n'
+    b'"2","3","d","f","u","neutral"\n'
+    b'"4","4","d","f","u",""\n'
+    b'"0","5","d","f","u","   "\n'
+    b'"4","6","d","f","u","say ""hi"" now"\n'
+    b'"0","7","d","f","u","caf\xe9"\n'
+    b'"0","8","d"\n'
+    b'"4","9","d","f","u","x","extra"\n'
+    b'"4","10","d","f","u","ends \\"\n'
+    b'"0","11","d","f","u","next"\n'
+    b'"0","12","d","f","u","last"\n'
+)
+
+
+def test_awkward_csv_default_and_rfc_options(spark):
+    from textlens.operators.prepare import clean_corpus
+
+    folder = tempfile.mkdtemp(prefix="run-awkward-")
+    path = _write(folder, "awkward.csv", AWKWARD, 1)
+    default = scan_labeled_csv(spark, path)
+    assert default.count() == 11 and clean_corpus(default).count() == 8
+    rfc = scan_labeled_csv(spark, path, encoding="ISO-8859-1", escape='"')
+    rows = {r["id"]: r["text"] for r in rfc.collect()}
+    assert rfc.count() == 12 and clean_corpus(rfc).count() == 9
+    assert rows["6"] == 'say "hi" now' and rows["7"] == "café" and rows["10"] == "ends \\" and rows["11"] == "next"
