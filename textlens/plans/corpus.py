@@ -52,7 +52,11 @@ class PreparedCorpus:
 
 
 def labelled_rows(spark: SparkSession, tables_dir: str, seed: int = 42, train_percent: int = 70) -> DataFrame:
-    """Clean rows of the corpus with ``split`` and ``tokens_clean``."""
+    """Clean rows of the corpus with ``split`` and ``tokens_clean``.
+
+    Small inputs are spread over the session's cores before tokenising (see
+    :func:`~textlens.operators.prepare.spread`); large ones keep the scan's layout.
+    """
     clean = spread(clean_corpus(read_raw_tweets(spark, tables_dir)))
     return with_clean_tokens(with_split(clean, "doc_id", seed, train_percent))
 
@@ -65,6 +69,8 @@ def prepare_corpus(
     seed: int = 42,
     train_percent: int = 70,
 ) -> PreparedCorpus:
+    """Clean, split and tokenise the corpus, and fit the vocabulary and IDF on
+    the training rows (the one eager step of the front half)."""
     rows = labelled_rows(spark, tables_dir, seed, train_percent)
     features = fit_text_features(rows.where(F.col("split") == "train"), "tokens_clean", vocab_size, min_df)
     return PreparedCorpus(spark, rows, features)
