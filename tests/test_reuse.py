@@ -1,0 +1,29 @@
+"""Fitted features and models are reused only for the same files and settings."""
+
+import os
+import shutil
+import tempfile
+
+from textlens.plans import models
+from textlens.plans.corpus import prepare_corpus
+
+
+def test_features_and_models_reuse_rules(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-reuse-")
+    target = os.path.join(folder, "tweets.parquet")
+    shutil.copyfile(os.path.join(small_dir, "tweets.parquet"), target)
+
+    first = prepare_corpus(spark, folder)
+    assert prepare_corpus(spark, folder).features is first.features
+    assert prepare_corpus(spark, folder, reuse=False).features is not first.features
+    assert prepare_corpus(spark, folder, min_df=4).features is not first.features
+
+    lr = models.fit_lr(first)
+    assert models.fit_lr(prepare_corpus(spark, folder)) is lr
+    models.model_disagreement(spark, folder).collect()
+    assert models.fit_lr(first).model.getPredictionCol() == "prediction"
+
+    os.utime(target, (1_000_000, 1_000_000))  # the table file changed: fit again
+    changed = prepare_corpus(spark, folder)
+    assert changed.features is not first.features and changed.key != first.key
+    assert models.fit_lr(changed) is not lr

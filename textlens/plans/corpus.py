@@ -27,16 +27,21 @@ from textlens.operators.features import (
     with_clean_tokens,
 )
 from textlens.operators.prepare import clean_corpus, spread, with_split
-from textlens.sources.tables import read_raw_tweets
+from textlens.sources.tables import read_raw_tweets, table_path
 
 
 @dataclass
 class PreparedCorpus:
-    """Clean labelled rows with their split and clean tokens, and fitted features."""
+    """Clean labelled rows with their split and clean tokens, and fitted features.
+
+    ``key`` identifies the training data and feature settings when the table
+    files could be fingerprinted (see :func:`table_signature`), else None.
+    """
 
     spark: SparkSession
     rows: DataFrame  # doc_id, target, user, text, label, split, tokens_clean
     features: TextFeatures
+    key: tuple | None = None
 
     def side(self, split: str) -> DataFrame:
         return self.rows.where(F.col("split") == split)
@@ -61,6 +66,30 @@ def labelled_rows(spark: SparkSession, tables_dir: str, seed: int = 42, train_pe
     return with_clean_tokens(with_split(clean, "doc_id", seed, train_percent))
 
 
+def table_signature(path: str) -> tuple | None:
+    """(file, size, modification time) of every file of a table on a local or
+    mounted file system; None when the table cannot be inspected that way."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or not os.path.exists(local):
+        return None
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return ((local, st.st_size, st.st_mtime_ns),)
+    entries = []
+    for root, _, files in os.walk(local):
+        for name in files:
+            full = os.path.join(root, name)
+            st = os.stat(full)
+            entries.append((full, st.st_size, st.st_mtime_ns))
+    return tuple(sorted(entries))
+
+
+# Fitted vocabularies by (table signature, settings). TextFeatures is plain,
+# bounded Python data, so it stays valid across sessions; it is refitted
+# whenever a table file changes.
+_FITTED_FEATURES: dict[tuple, TextFeatures] = {}
+
+
 def prepare_corpus(
     spark: SparkSession,
     tables_dir: str,
@@ -68,12 +97,23 @@ def prepare_corpus(
     min_df: int = DEFAULT_MIN_DF,
     seed: int = 42,
     train_percent: int = 70,
+    reuse: bool = True,
 ) -> PreparedCorpus:
     """Clean, split and tokenise the corpus, and fit the vocabulary and IDF on
-    the training rows (the one eager step of the front half)."""
+    the training rows (the one eager step of the front half).
+
+    With ``reuse`` a vocabulary already fitted in this process on the same
+    table files and settings is used again instead of refitting.
+    """
     rows = labelled_rows(spark, tables_dir, seed, train_percent)
-    features = fit_text_features(rows.where(F.col("split") == "train"), "tokens_clean", vocab_size, min_df)
-    return PreparedCorpus(spark, rows, features)
+    signature = table_signature(table_path(tables_dir, "tweets"))
+    key = None if signature is None else (signature, vocab_size, min_df, seed, train_percent)
+    features = _FITTED_FEATURES.get(key) if (reuse and key is not None) else None
+    if features is None:
+        features = fit_text_features(rows.where(F.col("split") == "train"), "tokens_clean", vocab_size, min_df)
+        if key is not None:
+            _FITTED_FEATURES[key] = features
+    return PreparedCorpus(spark, rows, features, key)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -42,15 +42,15 @@ def sentiment_model_run(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     out = job_dir(spark, "sentiment_model_run", output_dir)
     t0 = time.perf_counter()
-    corpus = prepare_corpus(spark, tables_dir)
+    corpus = prepare_corpus(spark, tables_dir, reuse=False)  # timed: always fit afresh
     feature_seconds = time.perf_counter() - t0
     test = corpus.vectors("test")
 
-    lr = fit_lr(corpus)
+    lr = fit_lr(corpus, reuse=False)
     lr_pred = lr.model.transform(test)
     lr_run = evaluate.scored_run(LR_NAME, lr_pred, feature_seconds + lr.seconds)
 
-    rf = fit_rf(corpus)
+    rf = fit_rf(corpus, reuse=False)
     rf_pred = rf_scores(rf.model, test)
     rf_run = evaluate.scored_run(RF_NAME, rf_pred, feature_seconds + rf.seconds)
 

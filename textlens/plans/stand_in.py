@@ -68,7 +68,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stand_in_runs(spark: SparkSession, tables_dir: str) -> list[evaluate.ModelRun]:
     t0 = time.perf_counter()
-    corpus = prepare_corpus(spark, tables_dir)
+    corpus = prepare_corpus(spark, tables_dir, reuse=False)  # timed: always fit afresh
     fixed = corpus.stand_in_model()
     fit_seconds = time.perf_counter() - t0
     runs = []
