@@ -162,3 +162,14 @@ def test_test_only_tokens_never_enter_the_vocabulary(spark, small_dir):
     test = corpus.side("test").select(F.explode("tokens_clean").alias("t")).distinct()
     test_only = {r["t"] for r in test.join(train, "t", "left_anti").collect()}
     assert test_only and not (test_only & set(corpus.features.terms))
+
+
+def test_token_columns_and_scoring_timer(spark):
+    from textlens.operators.features import with_clean_tokens, with_tokens
+
+    df = spark.createDataFrame([("Not GOOD at all",), (None,)], "text string")
+    rows = with_clean_tokens(with_tokens(df)).collect()
+    assert rows[0]["tokens"] == ["not", "good", "at", "all"] and rows[0]["tokens_clean"] == ["good"]
+    assert rows[1]["tokens"] == [] and rows[1]["tokens_clean"] == []
+    pred = spark.createDataFrame([(1.0, 1.0), (0.0, 1.0)], "label double, prediction double")
+    assert evaluate.time_scoring(pred) > 0
