@@ -164,3 +164,11 @@ def test_restarted_scoring_stream_reuses_model_and_rows(spark):
     again = sorted(tuple(r) for r in streams.feed_scoring_stream(spark, folder, work_dir=work).collect())
     assert again == first
     assert len({r[0] for r in first}) == len(first)
+
+
+def test_user_activity_with_an_arrival_watermark(spark):
+    """A watermark on arrival time drops no delivery from a feed read in one batch."""
+    folder = tables_dir("odd")
+    work = tempfile.mkdtemp(prefix="run-activity-")
+    got = streams.feed_window_user_activity(spark, folder, work_dir=work, late_allowance="1 hour")
+    assert_same_rows(got, streams.FEED_WINDOW_USER_ACTIVITY_SQL, folder)
