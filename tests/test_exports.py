@@ -140,3 +140,16 @@ def test_awkward_csv_default_and_rfc_options(spark):
     rows = {r["id"]: r["text"] for r in rfc.collect()}
     assert rfc.count() == 12 and clean_corpus(rfc).count() == 9
     assert rows["6"] == 'say "hi" now' and rows["7"] == "café" and rows["10"] == "ends \\" and rows["11"] == "next"
+
+
+def test_ingest_writes_a_per_file_summary(spark, export_folder):
+    from textlens.sources.exports import ingest_exports
+
+    out = tempfile.mkdtemp(prefix="run-ingest-")
+    labelled = ingest_exports(spark, export_folder, out)
+    files = {r["file_name"]: r for r in spark.read.parquet(os.path.join(out, "files")).collect()}
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    assert set(files) == {"a_doubled.csv", "b_backslash.csv", "c_latin1.csv"}
+    assert sum(r["clean"] for r in files.values()) == labelled.count()
+    assert sum(r["records"] - r["clean"] for r in files.values()) == quarantined
+    assert files["c_latin1.csv"]["bad_target"] == 1  # the header line

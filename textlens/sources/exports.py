@@ -141,11 +141,23 @@ def read_export_folder(
 
 def ingest_exports(spark: SparkSession, folder: str, table_dir: str) -> DataFrame:
     """Read an export folder, clean and label it, and write the labelled corpus
-    table (rejected rows go to a quarantine table beside it)."""
-    raw = read_export_folder(spark, folder).select(*RAW_COLUMNS).persist()
+    table. Rejected rows go to a quarantine table beside it, and a ``files``
+    table gives per export file its records, clean rows and rejections by
+    reason, so a damaged file stands out."""
+    raw = read_export_folder(spark, folder).select(*RAW_COLUMNS, "file_name").persist()
     try:
-        clean_corpus(raw).write.mode("overwrite").parquet(os.path.join(table_dir, "labelled"))
-        quarantine_rows(raw).write.mode("overwrite").parquet(os.path.join(table_dir, "quarantine"))
+        clean_corpus(raw.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(os.path.join(table_dir, "labelled"))
+        rejected = quarantine_rows(raw.select(*RAW_COLUMNS, "file_name"))
+        rejected.drop("file_name").write.mode("overwrite").parquet(os.path.join(table_dir, "quarantine"))
+        per_file = raw.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
+        reasons = rejected.groupBy("file_name").pivot("reason", ["null_text", "empty_text", "bad_target"]).count()
+        (
+            per_file.join(reasons, "file_name", "left")
+            .na.fill(0, ["null_text", "empty_text", "bad_target"])
+            .withColumn("clean", F.col("records") - F.col("null_text") - F.col("empty_text") - F.col("bad_target"))
+            .write.mode("overwrite")
+            .parquet(os.path.join(table_dir, "files"))
+        )
     finally:
         raw.unpersist()
     return spark.read.parquet(os.path.join(table_dir, "labelled"))
