@@ -31,3 +31,26 @@ def test_random_split_option_covers_all_rows(spark, small_dir):
     train_k, test_k = train_test_split(clean)
     assert train_k.join(test_k, "doc_id").count() == 0
     assert train_k.where(F.col("split") != "train").count() == 0
+
+
+def test_vocabulary_fit_is_one_keyed_shuffle(spark, small_dir):
+    from textlens.operators import features
+    from textlens.plans.corpus import labelled_rows
+
+    train = labelled_rows(spark, small_dir).where(F.col("split") == "train")
+    cls = type(train)
+    original = cls.collect
+    seen = []
+
+    def spy(self):
+        seen.append(_plan(self))
+        return original(self)
+
+    cls.collect = spy
+    try:
+        features.fit_text_features(train)
+    finally:
+        cls.collect = original
+    plan = seen[-1].lower()
+    assert plan.count("hashpartitioning(token") == 1
+    assert "union" not in plan and "takeorderedandproject" in plan
