@@ -8,57 +8,76 @@ from pyspark.sql import functions as F
 from textlens.llm.components import connected_components
 from textlens.llm.storage import stored
 
-# A shingle starts at every word and, where scripts write no spaces, at every character.
-SHINGLE_STARTS = r"(?s)(?:(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])|(?=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]))(?=(.{1,%d}))"
+LONG_WORD = 24
 
 
-def plain_line(line: Column) -> Column:
-    """A line without outer blanks and in lower case, as lines are compared."""
-    return F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
+def plain_lines(text: Column) -> Column:
+    """A text's lines as they are compared: in lower case, without outer blanks."""
+    return F.transform(F.split(F.lower(text), "\n"), F.trim)
 
 
-def character_set(line: Column, size: int = 5) -> Column:
-    """The distinct runs of ``size`` characters of a line; a shorter line is one."""
-    return F.array_distinct(F.when(F.length(line) > size, F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{%d}))" % size), F.lit(1))).otherwise(F.array(line)))
+def character_shingles(line: Column) -> Column:
+    """Hashes of a line's character shingles.
 
+    One starts at every word and runs on to the third character of the next
+    word, so together they cover the line. A line with a word of more than
+    ``LONG_WORD`` characters, such as one in a script that writes no spaces, has
+    its runs of five characters instead.
+    """
+
+    def shingles(words: Column) -> Column:
+        by_word = F.transform(words, lambda word, at: F.xxhash64(word, F.substring(F.get(words, at + 1), 1, 3)))
+        runs = F.regexp_extract_all(line, F.lit("(?s)(?=(.{5}))"), F.lit(1))
+        return F.when(F.exists(words, lambda word: F.length(word) > LONG_WORD), F.transform(runs, lambda run: F.xxhash64(run))).otherwise(by_word)
+
+    return F.transform(F.array(F.split(line, " ")), shingles)[0]
 
-def near_lines(lines: DataFrame, similarity: float = 0.8, bands: int = 10, rows: int = 4, shingle: int = 9) -> DataFrame:
-    """Links ``a, b`` between lines whose 5-character sets have a Jaccard similarity
-    of at least ``similarity``.
 
-    ``lines`` has ``id``, ``line`` (all different) and ``copies``. MinHash
-    signatures of character shingles, cut into ``bands`` of ``rows`` values, find
-    candidates. Lines that share a band are first compared with the band's most
-    frequent line. Only those that differ from it are then compared with every
-    line of the band, so a large group around one line costs one comparison each.
+def line_bands(lines: DataFrame, bands: int = 5, rows: int = 4) -> DataFrame:
+    """``id, band``: MinHash signatures of the ``line`` of each ``id``, cut into bands.
+
+    Five bands of four find a pair with a similarity of 0.8 with a probability
+    of 0.93, one of 0.9 with 0.995. Equal lines are pre-aggregated.
     """
-    shingles = F.regexp_extract_all("line", F.lit(SHINGLE_STARTS % shingle), F.lit(1))
-    shingles = F.when(F.size(shingles) > 0, shingles).otherwise(F.array("line"))
-    hashed = lines.select("id", F.explode(shingles).alias("shingle")).select("id", F.xxhash64("shingle").alias("hash"))
+    hashed = lines.select("id", F.explode(character_shingles(F.col("line"))).alias("hash"))
     # Flipping the bits of a random mask reorders the hashes, so each mask's least hash is a draw of its own.
-    masks = [F.xxhash64(F.lit(k)) for k in range(bands * rows)]
-    signature = hashed.groupBy("id").agg(*[F.min(F.col("hash").bitwiseXOR(mask)).alias(f"m{k}") for k, mask in enumerate(masks)])
+    least = [F.min(F.col("hash").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"m{k}") for k in range(bands * rows)]
     keys = [F.xxhash64(F.lit(band), *[f"m{band * rows + k}" for k in range(rows)]) for band in range(bands)]
-    banded = signature.select("id", F.explode(F.array(*keys)).alias("band")).join(lines.select("id", "copies"), "id")
-    banded = stored(banded)
-
-    heads = banded.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("copies", -F.col("id"))).alias("head")).where("size > 1")
-    heads = heads.select("band", (-F.col("head.col2")).alias("head"))
-    members = stored(banded.join(heads, "band").where("id <> head").select("band", "id", "head"))
-    tried = _verified(members.select("id", F.col("head").alias("other")).distinct(), lines, similarity)
-    tried = stored(tried)
+    return hashed.groupBy("id").agg(*least).select("id", F.explode(F.array(*keys)).alias("band"))
+
+
+def near_lines(documents: DataFrame, lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between different lines whose sets of character shingles have
+    a Jaccard similarity of at least ``similarity``.
+
+    Lines that share a band are first compared with the band's most frequent
+    line. Only those that differ from it are then compared with every line of
+    the band, so a large group around one line costs one comparison each. Only
+    lines that are compared are fetched from their documents.
+    """
+    banded = stored(line_bands(lines).join(distinct.select("id", "copies"), "id"))
+    heads = banded.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("copies", "id")).alias("head")).where("size > 1")
+    members = stored(banded.join(heads.select("band", F.col("head.id").alias("head")), "band").where("id <> head").select("band", "id", "head"))
+    compared = members.select("id").union(members.select("head")).distinct()
+
+    places = distinct.join(compared, "id").select("first.doc_id", F.struct("id", "first.at").alias("place")).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    fetched = documents.select("doc_id", plain_lines(F.col("text")).alias("lines")).join(places, "doc_id")
+    fetched = fetched.select(F.inline(F.transform("places", lambda place: F.struct(place["id"].alias("id"), F.get("lines", place["at"]).alias("line")))))
+    fetched = stored(fetched.select("id", F.array_distinct(character_shingles(F.col("line"))).alias("shingles")))
+
+    tried = stored(_verified(members.select("id", F.col("head").alias("other")).distinct(), fetched, similarity))
     apart = members.join(tried.where("NOT similar").select("id", F.col("other").alias("head")), ["id", "head"]).select("band", F.col("id").alias("other"))
     rest = members.select("band", "id").join(apart, "band").where("id <> other").select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct()
-    links = tried.union(_verified(rest, lines, similarity)).where("similar")
+    links = tried.union(_verified(rest, fetched, similarity)).where("similar")
     return links.select(F.col("id").alias("a"), F.col("other").alias("b"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``id, other`` with whether they are ``similar``."""
-    side = lambda name: lines.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
-    a, b = character_set(F.col("id_line")), character_set(F.col("other_line"))
-    shared, either = F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))
-    return pairs.join(side("id"), "id").join(side("other"), "other").select("id", "other", (shared >= similarity * either).alias("similar"))
+    """The pairs ``id, other`` with whether their lines are ``similar``."""
+    side = lambda name: lines.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+    shared = F.size(F.array_intersect("id_shingles", "other_shingles"))
+    similar = (1 + similarity) * shared >= similarity * (F.size("id_shingles") + F.size("other_shingles"))
+    return pairs.join(side("id"), "id").join(side("other"), "other").select("id", "other", similar.alias("similar"))
 
 
 def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -70,14 +89,13 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Dat
     that lose every line with a word are left with their blank ones; null texts
     stay null.
     """
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("line", plain_line(F.col("line"))).where("line <> ''")
-    distinct = lines.groupBy(F.xxhash64("line").alias("id"), "line").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first"))
-    distinct = stored(distinct)
-    groups = connected_components(near_lines(distinct, similarity))
+    lines = documents.select("doc_id", F.posexplode(plain_lines(F.col("text"))).alias("at", "line")).where("line <> ''").withColumn("id", F.xxhash64("line"))
+    distinct = stored(lines.groupBy("id").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first")))
+    groups = connected_components(near_lines(documents, lines, distinct, similarity))
     firsts = distinct.join(groups, F.col("id") == F.col("node"), "left").groupBy(F.coalesce("component", "id")).agg(F.min("first").alias("first"))
     kept = firsts.select("first.*").groupBy("doc_id").agg(F.collect_set("at").alias("_kept_lines"))
 
-    blank = lambda line: plain_line(line) == ""
+    blank = lambda line: F.trim(line) == ""
     left = F.filter(F.split("text", "\n"), lambda line, at: blank(line) | F.array_contains(F.coalesce("_kept_lines", F.array().cast("array<int>")), at))
     text = F.when(F.col("text").isNotNull(), F.array_join(left, "\n"))
     joined = documents.join(kept, "doc_id", "left")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from textlens.llm.storage import stored
 from textlens.llm.suffixes import common_prefixes, suffix_array
 
-ANCHOR = 64
-SHARD_BYTES = 1 << 23
+ANCHOR = 128
+SHARD_BYTES = 1 << 19
 SECTIONS = "doc_id long, start long, length long, anchor long, anchors long, content long"
 REPEATS = "anchor long, content long, `from` long, `to` long"
 
@@ -54,26 +54,20 @@ def sections(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return starts, ends, anchors[starts].view(np.int64), np.array(times, dtype=np.int64)
 
 
-def repeated_starts(passages: list[bytes], copies: list[int], length: int) -> list[np.ndarray]:
-    """Where in each passage a string of ``length`` bytes starts that also starts elsewhere.
-
-    A passage with more than one copy enters the suffix array twice, which is
-    enough to find all of it repeated.
-    """
-    texts = [text for text, count in zip(passages, copies) for _ in range(min(count, 2))]
-    sizes = np.array([len(text) + 1 for text in texts])
+def repeated_starts(passages: list[bytes], length: int) -> list[np.ndarray]:
+    """Where in each passage a string of ``length`` bytes starts that also starts
+    elsewhere in the passages."""
+    sizes = np.array([len(text) + 1 for text in passages])
     ends = np.cumsum(sizes)
-    joined = np.frombuffer(b"\0".join(texts) + b"\0\0", dtype=np.uint8).astype(np.int64) + 2
+    joined = np.frombuffer(b"\0".join(passages) + b"\0\0", dtype=np.uint8).astype(np.int64) + 2
     joined[ends - 1] = 1
     joined[-1] = 0
     room = np.append(np.repeat(ends - 1, sizes) - np.arange(ends[-1]), 0)
     order = suffix_array(joined)
-    shared = common_prefixes(joined, order, room)
-    long = shared >= length
+    long = common_prefixes(joined, order, room) >= length
     after = np.flatnonzero(long[order])
     long[order[after - 1]] = True  # the one before in the order has the other copy
-    firsts = np.cumsum([0, *(min(count, 2) for count in copies)])[:-1]
-    return [np.flatnonzero(long[ends[k] - sizes[k] : ends[k]]) for k in firsts]
+    return [np.flatnonzero(long[end - size : end]) for end, size in zip(ends, sizes)]
 
 
 def repeated_passages(documents: DataFrame, length: int = 400) -> DataFrame:
@@ -81,9 +75,10 @@ def repeated_passages(documents: DataFrame, length: int = 400) -> DataFrame:
 
     Needs ``doc_id`` (unique) and ``text``, read as UTF-8. The corpus is cut into
     sections whose strings share an anchor, so equal strings always fall into the
-    same shard; equal sections are pre-aggregated to one, and sections whose
-    anchor occurs nowhere else are left out. Each shard is then sorted by
-    induction.
+    same shard. Equal sections are pre-aggregated to one, all of whose strings
+    repeat. Each shard is then sorted by induction to find what single sections
+    repeat of themselves and of others; those whose anchor occurs nowhere else
+    are left out.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,40 +93,33 @@ def repeated_passages(documents: DataFrame, length: int = 400) -> DataFrame:
             yield pa.record_batch([pa.array(np.concatenate(column)) for column in rows], names=["doc_id", "start", "length", "anchor", "anchors", "content"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
-        size = 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                if size > SHARD_BYTES and row["anchor"] != held[-1]["anchor"]:
-                    yield from _repeats(held, length)
-                    held, size = [], 0
-                held.append(row)
-                size += len(row["passage"])
-        if held:
-            yield from _repeats(held, length)
+        if rows := [row for batch in batches for row in batch.to_pylist()]:
+            yield _repeats(rows, length)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.encode("text", "UTF-8").alias("bytes"))
     found = stored(texts.mapInArrow(cut, SECTIONS))
     distinct = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.sum("anchors").alias("anchors"), F.min(F.struct("doc_id", "start", "length")).alias("at"))
     distinct = stored(distinct)
-    shared = distinct.groupBy("anchor").agg(F.sum("anchors").alias("anchors")).where("anchors > 1").select("anchor")
-    wanted = distinct.join(shared, "anchor").select("at.*", "anchor", "content", "copies")
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "anchor", "content", "copies")).alias("sections"))
-    passage = lambda at: F.struct(at["anchor"].alias("anchor"), at["content"].alias("content"), at["copies"].alias("copies"), F.substring("bytes", at["start"].cast("int") + 1, at["length"].cast("int")).alias("passage"))
+    shared = distinct.groupBy("anchor").agg(F.sum("anchors").alias("anchors"), F.min("copies").alias("fewest")).where("anchors > 1 AND fewest = 1").select("anchor")
+    wanted = stored(distinct.join(shared, "anchor").select("at.*", "anchor", "content"))
+    shards = (wanted.agg(F.sum("length")).first()[0] or 0) // SHARD_BYTES + 1
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "anchor", "content")).alias("sections"))
+    passage = lambda at: F.struct(at["anchor"].alias("anchor"), at["content"].alias("content"), F.substring("bytes", at["start"].cast("int") + 1, at["length"].cast("int")).alias("passage"))
     passages = texts.join(wanted, "doc_id").select(F.inline(F.transform("sections", passage)))
-    repeats = stored(passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, REPEATS))
-    return found.drop("anchors").join(repeats, ["anchor", "content"]).select("doc_id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
+    repeats = stored(passages.repartition(shards, "anchor").mapInArrow(sort, REPEATS))
+    whole = distinct.where("copies > 1").select("anchor", "content", F.lit(0).cast("long").alias("from"), (F.col("at.length") - length).alias("to"))
+    return found.drop("anchors").join(repeats.union(whole), ["anchor", "content"]).select("doc_id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
 
 
-def _repeats(rows: list[dict], length: int) -> Iterator[pa.RecordBatch]:
+def _repeats(rows: list[dict], length: int) -> pa.RecordBatch:
     """One shard's repeated starts as runs."""
     out: list[tuple] = []
-    for row, starts in zip(rows, repeated_starts([row["passage"] for row in rows], [row["copies"] for row in rows], length)):
+    for row, starts in zip(rows, repeated_starts([row["passage"] for row in rows], length)):
         if len(starts):
             breaks = np.flatnonzero(np.diff(starts) > 1)
             out += [(row["anchor"], row["content"], a, b) for a, b in zip(starts[np.append(0, breaks + 1)].tolist(), starts[np.append(breaks, -1)].tolist())]
     columns = zip(*out) if out else [()] * 4
-    yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], names=["anchor", "content", "from", "to"])
+    return pa.record_batch([pa.array(column, pa.int64()) for column in columns], names=["anchor", "content", "from", "to"])
 
 
 def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
