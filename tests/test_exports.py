@@ -5,12 +5,19 @@ import tempfile
 
 import pytest
 
+from textlens.plans.exports import merge_exports
 from textlens.sources.exports import (
     ExportWidthError,
+    compact_corpus_table,
+    export_files,
     file_inventory,
-    read_export_folder,
+    ingest_exports,
+    next_increment,
+    parse_exports,
+    read_corpus_table,
     scan_labeled_csv,
     upsert_corpus,
+    write_increment,
 )
 
 
@@ -32,27 +39,68 @@ def export_folder():
     return folder
 
 
-def test_each_file_read_with_its_options(spark, export_folder):
-    rows = {r["id"]: r for r in read_export_folder(spark, export_folder).collect()}
-    assert rows["2"]["text"] == "two\nlines"  # the CSV reader ends lines inside fields with LF
+def read(spark, *paths):
+    return parse_exports(export_files(spark, list(paths))).drop("width")
+
+
+def as_file(spark, data: bytes, name="made.csv"):
+    return spark.createDataFrame([(name, None, data)], "file_name string, exported_at timestamp, content binary")
+
+
+def test_each_file_read_by_its_own_style(spark, export_folder):
+    rows = {r["id"]: r for r in read(spark, export_folder).collect()}
+    assert rows["2"]["text"] == "two\nlines"
     assert rows["3"]["text"] == 'a "quoted" word'
     assert rows["5"]["text"] == "café"
-    assert rows["id"]["target"] == "target"  # a header line arrives as a record with an unknown code
-    got = {r["id"]: r["text"] for r in read_export_folder(spark, export_folder).collect() if r["file_name"] == "a_doubled.csv"}
+    assert "id" not in rows  # a header line is no record
+    got = {r["id"]: r["text"] for r in read(spark, export_folder).collect() if r["file_name"] == "a_doubled.csv"}
     assert got["1"] == 'say "hi" now'
 
 
+@pytest.mark.parametrize("inner, text", [(b'a ""b"" \\', 'a "b" \\'), (b'a \\"b\\" \\', 'a "b" \\'), (b'a "b" c \\', 'a "b" c \\')])
+def test_text_ending_in_a_backslash_ends_there(spark, inner, text):
+    # Made-up records in each quoting style.
+    data = b'"0","1","d","f","u","' + inner + b'"\n"4","2","d","f","u","next"\n'
+    assert [(r["id"], r["text"]) for r in parse_exports(as_file(spark, data)).orderBy("id").collect()] == [("1", text), ("2", "next")]
+
+
+def test_width_is_that_of_most_records(spark):
+    short_first = b'"0","8","d"\n"4","9","d","f","u","fine"\n"4","10","d","f","u","fine"\n'
+    rows = {r["id"]: r for r in scan_labeled_csv(as_file(spark, short_first)).collect()}
+    assert rows["8"]["text"] is None and rows["8"]["date"] == "d" and rows["9"]["text"] == "fine"
+    both = as_file(spark, short_first).union(as_file(spark, b'"0","8","d"\n"0","9","d"\n', "three.csv"))
+    with pytest.raises(ExportWidthError, match="three.csv has 3"):
+        scan_labeled_csv(both)
+
+
+@pytest.mark.parametrize("scale, records", [("sf0.01", {1000}), ("sf0.1", {10150})])
+def test_no_record_is_lost(spark, scale, records):
+    files = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], scale, "tweet_exports.parquet"))
+    headers = sum(r["header_first"] for r in file_inventory(files).collect())
+    assert {parse_exports(files).count() + headers} == records
+
+
 def test_newest_file_wins(spark, export_folder):
-    merged = {r["id"]: r for r in upsert_corpus(None, read_export_folder(spark, export_folder)).collect()}
+    merged = {r["id"]: r for r in upsert_corpus(None, read(spark, export_folder)).collect()}
     assert merged["1"]["text"] == "newer" and merged["1"]["target"] == "4"
-    assert len(merged) == len({r["id"] for r in read_export_folder(spark, export_folder).collect()})
+    assert len(merged) == len({r["id"] for r in read(spark, export_folder).collect()})
+
 
+def test_records_without_a_numeric_id_are_set_aside(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-ids-"), "corpus")
+    files = as_file(spark, b'"0","11","d","f","u","a"\n"0","","d","f","u","b"\n"0","id","d","f","u","c"\n')
+    assert [r["id"] for r in merge_exports(files, table).collect()] == ["11"]
+    assert spark.read.parquet(f"{table}_rejected").count() == 2
 
-def test_width_is_checked(spark):
-    folder = tempfile.mkdtemp(prefix="run-width-")
-    path = _write(folder, "three.csv", b'"0","8","d"\n', 1)
-    with pytest.raises(ExportWidthError):
-        scan_labeled_csv(spark, path)
+
+def test_damaged_table_is_an_error_not_an_empty_one(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-damaged-"), "corpus")
+    assert next_increment(spark, table) == 0 and read_corpus_table(spark, table) is None
+    os.makedirs(os.path.join(table, "increment=0"))
+    _write(os.path.join(table, "increment=0"), "part-0.parquet", b"not a table", 1)
+    with pytest.raises(Exception):
+        next_increment(spark, table)
+    assert os.listdir(table) == ["increment=0"]
 
 
 def test_inventory_on_bytes(spark):
@@ -72,47 +120,33 @@ def test_inventory_on_bytes(spark):
 
 
 def test_increments_merge_and_remerge(spark, export_folder):
-    from textlens.sources.exports import read_corpus_table, write_increment
-
     table = os.path.join(tempfile.mkdtemp(prefix="run-corpus-"), "corpus")
     older = os.path.join(export_folder, "a_doubled.csv")
     newer = os.path.join(export_folder, "c_latin1.csv")
-    write_increment(read_export_folder(spark, [older]), table, 0)
+    write_increment(read(spark, older), table, 0)
     assert {r["id"]: r["text"] for r in read_corpus_table(spark, table).collect()}["1"] == 'say "hi" now'
-    write_increment(read_export_folder(spark, [newer]), table, 1)
+    write_increment(read(spark, newer), table, 1)
     first = sorted(tuple(r) for r in read_corpus_table(spark, table).collect())
-    write_increment(read_export_folder(spark, [newer]), table, 1)
+    write_increment(read(spark, newer), table, 1)
     again = sorted(tuple(r) for r in read_corpus_table(spark, table).collect())
     assert first == again
     assert {r[1]: r[5] for r in first}["1"] == "newer"
 
 
 def test_compaction_keeps_the_view(spark, export_folder):
-    from textlens.sources.exports import compact_corpus_table, read_corpus_table, write_increment
-
     base = tempfile.mkdtemp(prefix="run-compact-")
     table, compacted = os.path.join(base, "corpus"), os.path.join(base, "corpus_v2")
     for i, name in enumerate(sorted(os.listdir(export_folder))):
-        write_increment(read_export_folder(spark, [os.path.join(export_folder, name)]), table, i)
+        write_increment(read(spark, os.path.join(export_folder, name)), table, i)
     before = sorted(tuple(r) for r in read_corpus_table(spark, table).collect())
     after = sorted(tuple(r) for r in compact_corpus_table(spark, table, compacted).collect())
     assert before == after
     assert sorted(tuple(r) for r in read_corpus_table(spark, table).collect()) == before
 
 
-def test_ingest_reads_short_first_records(spark):
-    # Made-up export whose first record is cut short after three fields.
-    folder = tempfile.mkdtemp(prefix="run-short-")
-    _write(folder, "short.csv", b'"0","8","d"\n"4","9","d","f","u","fine"\n', 1)
-    rows = {r["id"]: r for r in read_export_folder(spark, folder).collect()}
-    assert rows["8"]["text"] is None and rows["9"]["text"] == "fine"
-    with pytest.raises(ExportWidthError):
-        read_export_folder(spark, folder, check_width=True)
-
-
 # Made-up awkward export: embedded comma, multi-line field, neutral code, empty
 # and blank text, doubled quotes, a Latin-1 byte, a short and a long record, and
-# a trailing backslash that swallows the next record under backslash escaping.
+# a trailing backslash.
 AWKWARD = (
     b'"0","1","d","f","u","plain, comma"\n'
     b'"4","2","d","f","u","two\nlines"\n'
@@ -129,27 +163,23 @@ AWKWARD = (
 )
 
 
-def test_awkward_csv_default_and_rfc_options(spark):
+def test_awkward_records(spark):
     from textlens.operators.prepare import clean_corpus
 
-    folder = tempfile.mkdtemp(prefix="run-awkward-")
-    path = _write(folder, "awkward.csv", AWKWARD, 1)
-    default = scan_labeled_csv(spark, path)
-    assert default.count() == 11 and clean_corpus(default).count() == 8
-    rfc = scan_labeled_csv(spark, path, encoding="ISO-8859-1", escape='"')
-    rows = {r["id"]: r["text"] for r in rfc.collect()}
-    assert rfc.count() == 12 and clean_corpus(rfc).count() == 9
-    assert rows["6"] == 'say "hi" now' and rows["7"] == "café" and rows["10"] == "ends \\" and rows["11"] == "next"
+    records = parse_exports(as_file(spark, AWKWARD))
+    rows = {r["id"]: r for r in records.collect()}
+    assert len(rows) == records.count() == 12 and clean_corpus(records).count() == 9
+    assert rows["6"]["text"] == 'say "hi" now' and rows["7"]["text"] == "café"
+    assert rows["10"]["text"] == "ends \\" and rows["11"]["text"] == "next"
+    assert rows["9"]["text"] == "x" and rows["9"]["width"] == 7 and rows["8"]["width"] == 3
 
 
 def test_ingest_writes_a_per_file_summary(spark, export_folder):
-    from textlens.sources.exports import ingest_exports
-
     out = tempfile.mkdtemp(prefix="run-ingest-")
-    labelled = ingest_exports(spark, export_folder, out)
+    labelled = ingest_exports(export_files(spark, export_folder), out)
     files = {r["file_name"]: r for r in spark.read.parquet(os.path.join(out, "files")).collect()}
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
     assert set(files) == {"a_doubled.csv", "b_backslash.csv", "c_latin1.csv"}
     assert sum(r["clean"] for r in files.values()) == labelled.count()
     assert sum(r["records"] - r["clean"] for r in files.values()) == quarantined
-    assert files["c_latin1.csv"]["bad_target"] == 1  # the header line
+    assert files["c_latin1.csv"]["records"] == 2  # without the header line

@@ -51,6 +51,7 @@ def test_vocabulary_fit_is_one_keyed_shuffle(spark, small_dir):
         features.fit_text_features(train)
     finally:
         cls.collect = original
-    plan = seen[-1].lower()
+    # The persisted counts print their plan as run and as first planned.
+    plan = seen[-1].lower().split("initial plan")[0]
     assert plan.count("hashpartitioning(token") == 1
     assert "union" not in plan and "takeorderedandproject" in plan

@@ -12,7 +12,7 @@ MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "O
 
 EXPORT_DATE_REGEX = (
     "^(" + "|".join(DAY_NAMES) + ") (" + "|".join(MONTH_NAMES) + ") "
-    "([0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] PDT ([0-9]{4})$"
+    "([0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] PDT ([0-9]{4})\\z"
 )
 
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, SQLTransformer
 from pyspark.ml.linalg import Vectors
@@ -162,16 +163,24 @@ def fit_text_features(
         .groupBy("token")
         .agg(F.sum("occ").cast("long").alias("term_count"), F.sum("doc").cast("long").alias("doc_freq"))
     )
-    # One top-k over one aggregate: the row-count entry sorts first, then the
-    # ``vocab_size`` most frequent qualifying terms.
-    rows = (
-        stats.where(F.col("token").isNull() | (F.col("doc_freq") >= min_df))
-        .orderBy(F.col("token").isNotNull(), F.desc("term_count"), F.asc("token"))
-        .limit(vocab_size + 1)
-        .collect()
-    )
-    n_train = sum(r["doc_freq"] for r in rows if r["token"] is None)
-    terms = sorted((r for r in rows if r["token"] is not None), key=lambda r: (-r["term_count"], r["token"]))
+    stats.persist(StorageLevel.DISK_ONLY)
+    try:
+        n_train = stats.where("token IS NULL").agg(F.sum("doc_freq")).first()[0] or 0
+        frequent = stats.where(F.col("token").isNotNull() & (F.col("doc_freq") >= min_df))
+        # A histogram over powers of the count tells which terms cannot rank high enough.
+        power = F.floor(F.log2("term_count") * 8)
+        wanted, lowest = vocab_size, 0
+        for row in sorted(frequent.groupBy(power.alias("power")).count().collect(), reverse=True):
+            lowest = row["power"]
+            wanted -= row["count"]
+            if wanted <= 0:
+                break
+        ranked = frequent.where(power >= lowest).orderBy(F.desc("term_count"), F.asc("token")).limit(vocab_size)
+        # The tasks' own top terms meet in one task; the driver gets the final ones alone.
+        rows = ranked.repartition(1).collect()
+    finally:
+        stats.unpersist()
+    terms = sorted(rows, key=lambda r: (-r["term_count"], r["token"]))
     if not terms:
         raise EmptyVocabularyError(
             f"no token occurs in at least {min_df} of the {n_train} training rows; lower min_df or add data"

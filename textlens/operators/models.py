@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from textlens.operators.explain import LinearWeights
 from textlens.operators.features import TextFeatures
-from textlens.operators.prepare import spread
 
 # Classifier settings of the sentiment job: unregularised logistic regression
 # with an intercept and standardised features, at most 50 iterations; a random
@@ -103,7 +102,7 @@ def fit_timed(estimator, train_vectors: DataFrame) -> FittedModel:
     kept on disk only, so those passes neither recompute tokenising nor hold a
     second in-memory copy of the training data.
     """
-    data = spread(train_vectors.select(estimator.getFeaturesCol(), estimator.getLabelCol()))
+    data = train_vectors.select(estimator.getFeaturesCol(), estimator.getLabelCol())
     with persisted(data, StorageLevel.DISK_ONLY):
         t0 = time.perf_counter()
         model = estimator.fit(data)

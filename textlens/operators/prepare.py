@@ -123,24 +123,6 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` partitions (default: the
-    session's parallelism) before CPU-heavy per-row work.
-
-    A small table stored as one or two Parquet row groups scans as one or two
-    tasks, which would leave tokenising and every model-fitting pass two tasks
-    wide. Inputs that already have enough partitions are left alone, so large
-    tables are never reshuffled.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan's layout.
-        return df
-    return df.repartition(target) if current < target else df
-
-
 def bounded_sample(df: DataFrame, n: int = 5) -> DataFrame:
     """At most ``n`` rows of ``df``, in no defined order."""
     return df.limit(n)

@@ -9,7 +9,6 @@ down into the Parquet scan.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -26,22 +25,17 @@ from textlens.operators.features import (
     stand_in_weights,
     with_clean_tokens,
 )
-from textlens.operators.prepare import clean_corpus, spread, with_split
-from textlens.sources.tables import read_raw_tweets, table_path
+from textlens.operators.prepare import clean_corpus, with_split
+from textlens.sources.tables import read_raw_tweets
 
 
 @dataclass
 class PreparedCorpus:
-    """Clean labelled rows with their split and clean tokens, and fitted features.
-
-    ``key`` identifies the training data and feature settings when the table
-    files could be fingerprinted (see :func:`table_signature`), else None.
-    """
+    """Clean labelled rows with their split and clean tokens, and fitted features."""
 
     spark: SparkSession
     rows: DataFrame  # doc_id, target, user, text, label, split, tokens_clean
     features: TextFeatures
-    key: tuple | None = None
 
     def side(self, split: str) -> DataFrame:
         return self.rows.where(F.col("split") == split)
@@ -57,37 +51,8 @@ class PreparedCorpus:
 
 
 def labelled_rows(spark: SparkSession, tables_dir: str, seed: int = 42, train_percent: int = 70) -> DataFrame:
-    """Clean rows of the corpus with ``split`` and ``tokens_clean``.
-
-    Small inputs are spread over the session's cores before tokenising (see
-    :func:`~textlens.operators.prepare.spread`); large ones keep the scan's layout.
-    """
-    clean = spread(clean_corpus(read_raw_tweets(spark, tables_dir)))
-    return with_clean_tokens(with_split(clean, "doc_id", seed, train_percent))
-
-
-def table_signature(path: str) -> tuple | None:
-    """(file, size, modification time) of every file of a table on a local or
-    mounted file system; None when the table cannot be inspected that way."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or not os.path.exists(local):
-        return None
-    if os.path.isfile(local):
-        st = os.stat(local)
-        return ((local, st.st_size, st.st_mtime_ns),)
-    entries = []
-    for root, _, files in os.walk(local):
-        for name in files:
-            full = os.path.join(root, name)
-            st = os.stat(full)
-            entries.append((full, st.st_size, st.st_mtime_ns))
-    return tuple(sorted(entries))
-
-
-# Fitted vocabularies by (table signature, settings). TextFeatures is plain,
-# bounded Python data, so it stays valid across sessions; it is refitted
-# whenever a table file changes.
-_FITTED_FEATURES: dict[tuple, TextFeatures] = {}
+    """Clean rows of the corpus with ``split`` and ``tokens_clean``."""
+    return with_clean_tokens(with_split(clean_corpus(read_raw_tweets(spark, tables_dir)), "doc_id", seed, train_percent))
 
 
 def prepare_corpus(
@@ -97,58 +62,49 @@ def prepare_corpus(
     min_df: int = DEFAULT_MIN_DF,
     seed: int = 42,
     train_percent: int = 70,
-    reuse: bool = True,
+    partitions: int | None = None,
 ) -> PreparedCorpus:
     """Clean, split and tokenise the corpus, and fit the vocabulary and IDF on
     the training rows (the one eager step of the front half).
 
-    With ``reuse`` a vocabulary already fitted in this process on the same
-    table files and settings is used again instead of refitting.
+    To use the fit again, pass the result on. ``partitions`` deals the rows out
+    before tokenising, which helps where a small table is one or two files.
     """
-    rows = labelled_rows(spark, tables_dir, seed, train_percent)
-    signature = table_signature(table_path(tables_dir, "tweets"))
-    key = None if signature is None else (signature, vocab_size, min_df, seed, train_percent)
-    features = _FITTED_FEATURES.get(key) if (reuse and key is not None) else None
-    if features is None:
-        features = fit_text_features(rows.where(F.col("split") == "train"), "tokens_clean", vocab_size, min_df)
-        if key is not None:
-            _FITTED_FEATURES[key] = features
-    return PreparedCorpus(spark, rows, features, key)
+    return prepare_rows(clean_corpus(read_raw_tweets(spark, tables_dir)), vocab_size, min_df, seed, train_percent, partitions)
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+def prepare_rows(
+    clean: DataFrame,
+    vocab_size: int = DEFAULT_VOCAB_SIZE,
+    min_df: int = DEFAULT_MIN_DF,
+    seed: int = 42,
+    train_percent: int = 70,
+    partitions: int | None = None,
+) -> PreparedCorpus:
+    """:func:`prepare_corpus` from any clean labelled rows (``text``, ``label``).
 
-    Jobs write their tables and reports below it when no explicit folder is
-    given. It must be set: a machine-local temporary folder would not survive
-    the loss of an executor on a cluster.
+    Rows without a ``doc_id``, or with a null one, are split by their text, so
+    equal texts share a side.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        context = spark.sparkContext
-    except Exception:
-        context = None  # a Spark Connect session: only the configuration is visible
-    d = d or (context.getCheckpointDir() if context is not None else None)
-    if d:
-        return d
-    if context is not None and context.master.startswith("local"):
-        # A single-machine session: its own temporary folder is shared by all tasks.
-        d = tempfile.mkdtemp(prefix="textlens-")
-        context.setCheckpointDir(d)
-        return d
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output folder explicitly")
-
-
-def job_dir(spark: SparkSession, job: str, output_dir: str | None = None, fresh: bool = False) -> str:
-    """Output folder of a job: ``output_dir`` if given, else one below the shared folder.
-
-    With ``fresh`` a new, unique folder is used (for state that must not be
-    mixed with an earlier run); otherwise each run replaces the earlier output.
-    """
-    if output_dir:
-        return output_dir
-    base = os.path.join(shared_dir(spark), "textlens", job)
-    return os.path.join(base, uuid.uuid4().hex) if fresh else base
+    for name in ("doc_id", "target", "user"):
+        if name not in clean.columns:
+            clean = clean.withColumn(name, F.lit(None).cast("string"))
+    clean = clean.repartition(partitions) if partitions else clean
+    keyed = clean.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.md5("text")))
+    rows = with_clean_tokens(with_split(keyed, "_key", seed, train_percent).drop("_key"))
+    features = fit_text_features(rows.where(F.col("split") == "train"), "tokens_clean", vocab_size, min_df)
+    return PreparedCorpus(clean.sparkSession, rows, features)
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder: ``spark.checkpoint.dir``, or the warehouse where
+    none is set. Jobs without an output folder write below it."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+
+
+def job_dir(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
+    """Output folder of a job: ``output_dir`` if given, else a new one below the shared folder."""
+    return output_dir or os.path.join(shared_dir(spark), "textlens", job, uuid.uuid4().hex)
 
 
 def duckdb_string_list(values) -> str:

@@ -5,16 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textlens.plans.corpus import job_dir
+from textlens.functions.text import clean_tokens
+from textlens.operators.prepare import is_clean
+from textlens.plans.corpus import job_dir, prepare_corpus
 from textlens.sources.exports import (
     EXPORT_HEADER,
-    export_files,
     file_inventory,
     ingest_exports,
     next_increment,
+    parse_exports,
     read_corpus_table,
-    read_export_folder,
+    scan_labeled_csv,
+    with_numeric_id,
     write_increment,
 )
 from textlens.sources.tables import read_exports
@@ -25,31 +29,68 @@ def export_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_inventory(read_exports(spark, tables_dir))
 
 
-def ingest_export_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Read every export file in ``folder``, clean and label it, and write the labelled corpus table."""
-    return ingest_exports(spark, folder, job_dir(spark, "ingest_tweet_exports", output_dir))
+def scan_tweet_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of the export files in six text columns, with its file and export time."""
+    return scan_labeled_csv(read_exports(spark, tables_dir))
 
 
-def merge_export_folder(
-    spark: SparkSession, folder: str, table: str | None = None, files_per_merge: int = 10
-) -> DataFrame:
-    """Merge export files into a corpus table keyed by tweet id, oldest files first.
+def ingest_tweet_exports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean and label every export record and write the labelled corpus table."""
+    return ingest_exports(read_exports(spark, tables_dir), job_dir(spark, "ingest_tweet_exports", output_dir))
 
-    Files are merged in increments of ``files_per_merge`` in export order. Each
-    merge writes only its own records; the table read back holds, for every id,
-    the record of the newest file that has it.
+
+def merge_exports(files: DataFrame, table: str) -> DataFrame:
+    """Merge export files into the corpus table at ``table``, keyed by tweet id.
+
+    All files go in as one increment; the table read back holds, for every id,
+    the record of the newest file that has it. Records without a numeric id go
+    to ``<table>_rejected``.
     """
-    table = table or os.path.join(job_dir(spark, "incremental_corpus_upsert", fresh=True), "corpus")
-    files = [r["path"] for r in export_files(spark, folder).select("path", "modified").orderBy("modified", "path").collect()]
-    if not files:
-        raise FileNotFoundError(f"no export files in {folder}")
+    spark = files.sparkSession
+    keyed, rejected = with_numeric_id(parse_exports(files).drop("width"))
     increment = next_increment(spark, table)
-    for start in range(0, len(files), files_per_merge):
-        write_increment(read_export_folder(spark, files[start : start + files_per_merge]), table, increment)
-        increment += 1
+    write_increment(rejected, f"{table}_rejected", increment, keyed=False)
+    write_increment(keyed, table, increment)
     return read_corpus_table(spark, table)
 
 
+def incremental_corpus_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The corpus table after merging every export file, the newest file's record winning."""
+    return merge_exports(read_exports(spark, tables_dir), table or os.path.join(job_dir(spark, "incremental_corpus_upsert"), "corpus"))
+
+
+def corpus_vs_export_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label balance and vocabulary of every export file beside the corpus's, to tell
+    when new exports no longer look like what the models were trained on."""
+    corpus = prepare_corpus(spark, tables_dir)
+    vocabulary = corpus.features.vocabulary_frame(spark).select("token", F.lit(1).alias("known"))
+    share_positive = corpus.rows.agg(F.avg("label")).first()[0]
+    held_out = corpus.side("test").select(F.explode("tokens_clean").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    known_share = held_out.join(vocabulary, "token", "left").agg(F.coalesce(F.sum(F.col("n") * F.coalesce("known", F.lit(0))), F.lit(0)) / F.sum("n")).first()[0]
+
+    files = read_exports(spark, tables_dir)
+    clean = parse_exports(files).where(is_clean()).select("file_name", (F.col("target") == "4").cast("double").alias("label"), clean_tokens("text").alias("tokens"))
+    labels = clean.groupBy("file_name").agg(F.count("*").alias("rows"), F.avg("label").alias("share_positive"))
+    counts = clean.select("file_name", F.explode("tokens").alias("token")).groupBy("file_name", "token").agg(F.count("*").alias("n"))
+    seen = corpus.rows.select(F.explode("tokens_clean").alias("token")).distinct().withColumn("seen", F.lit(1))
+    tokens = counts.join(vocabulary, "token", "left").join(seen, "token", "left").groupBy("file_name").agg(
+        F.sum("n").alias("tokens"),
+        (F.sum(F.col("n") * F.coalesce("known", F.lit(0))) / F.sum("n")).alias("known_share"),
+        F.sum(F.when(F.col("seen").isNull(), 1).otherwise(0)).alias("new_terms"),
+    )
+    none = F.lit(0).cast("long")
+    return files.select("file_name").join(labels, "file_name", "left").join(tokens, "file_name", "left").select(
+        "file_name",
+        F.coalesce("rows", none).alias("rows"),
+        "share_positive",
+        F.lit(share_positive).cast("double").alias("corpus_share_positive"),
+        F.coalesce("tokens", none).alias("tokens"),
+        "known_share",
+        F.lit(known_share).cast("double").alias("corpus_known_share"),
+        F.coalesce("new_terms", none).alias("new_terms"),
+    )
+
+
 # Reference SQL (DuckDB dialect) of export_file_inventory over a ``tweet_exports``
 # view, computed on the hex form of the bytes (two hex digits per byte).
 _HEADER_HEX = EXPORT_HEADER.encode().hex().upper()

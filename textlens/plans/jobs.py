@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from textlens.operators import evaluate
 from textlens.operators.models import rf_importances, rf_scores, term_weight_frame
+from textlens.operators.prepare import clean_corpus
 from textlens.operators.terms import top_importance_terms, top_negative_terms, top_positive_terms, two_sided_terms
-from textlens.plans.corpus import job_dir, prepare_corpus
+from textlens.plans.corpus import PreparedCorpus, job_dir, prepare_corpus, prepare_rows
 from textlens.plans.models import LR_NAME, RF_NAME, fit_lr, fit_rf, lr_coefficients, lr_explanations
+from textlens.sources.exports import parse_exports
 from textlens.sources.reports import write_json_lines, write_report_csv
+from textlens.sources.tables import RAW_COLUMNS, read_exports
 
 EXPLANATION_COLUMNS = ("text", "label", "prediction", "top_pos_tokens", "top_neg_tokens", "explanations")
 
@@ -42,15 +45,33 @@ def sentiment_model_run(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     out = job_dir(spark, "sentiment_model_run", output_dir)
     t0 = time.perf_counter()
-    corpus = prepare_corpus(spark, tables_dir, reuse=False)  # timed: always fit afresh
-    feature_seconds = time.perf_counter() - t0
+    corpus = prepare_corpus(spark, tables_dir)
+    return _train_and_report(corpus, time.perf_counter() - t0, out)
+
+
+def export_sentiment_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """:func:`sentiment_model_run` from raw export files, whose rows lose their id.
+
+    Adds ``train_rows`` and ``test_rows``. Equal texts share a side of the split.
+    """
+    out = job_dir(spark, "export_sentiment_run", output_dir)
+    t0 = time.perf_counter()
+    corpus = prepare_rows(clean_corpus(parse_exports(read_exports(spark, tables_dir)).select(*RAW_COLUMNS)).drop("doc_id"))
+    comparison = _train_and_report(corpus, time.perf_counter() - t0, out)
+    sides = {row["split"]: row["count"] for row in corpus.rows.groupBy("split").count().collect()}
+    counts = [F.lit(sides.get(side, 0)).cast("long").alias(f"{side}_rows") for side in ("train", "test")]
+    return comparison.select("model", *counts, *[name for name in comparison.columns if name != "model"])
+
+
+def _train_and_report(corpus: PreparedCorpus, feature_seconds: float, out: str) -> DataFrame:
+    spark = corpus.spark
     test = corpus.vectors("test")
 
-    lr = fit_lr(corpus, reuse=False)
+    lr = fit_lr(corpus)
     lr_pred = lr.model.transform(test)
     lr_run = evaluate.scored_run(LR_NAME, lr_pred, feature_seconds + lr.seconds)
 
-    rf = fit_rf(corpus, reuse=False)
+    rf = fit_rf(corpus)
     rf_pred = rf_scores(rf.model, test)
     rf_run = evaluate.scored_run(RF_NAME, rf_pred, feature_seconds + rf.seconds)
 

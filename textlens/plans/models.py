@@ -34,7 +34,6 @@ from textlens.operators.models import (
 from textlens.operators.terms import top_importance_terms as top_importance
 from textlens.operators.terms import top_negative_terms as top_negative
 from textlens.operators.terms import top_positive_terms as top_positive
-from textlens.operators.prepare import spread
 from textlens.plans.corpus import PreparedCorpus, job_dir, prepare_corpus
 from textlens.sources.tables import read_feed
 
@@ -42,34 +41,14 @@ LR_NAME = "Logistic Regression"
 RF_NAME = "Random Forest"
 
 
-# Fitted models by (Spark application, training data and feature settings,
-# model settings). Model objects live in the session's JVM, so they are reused
-# only within the application that fitted them.
-_FITTED_MODELS: dict[tuple, object] = {}
+def fit_lr(corpus: PreparedCorpus, reg_param: float = 0.0, elastic_net: float = 0.0):
+    """The logistic regression fitted on the corpus training rows."""
+    return fit_timed(logistic_regression(reg_param=reg_param, elastic_net=elastic_net), corpus.vectors("train"))
 
 
-def _fit_cached(corpus: PreparedCorpus, estimator, settings: tuple, reuse: bool):
-    key = None
-    if corpus.key is not None:
-        key = (corpus.spark.sparkContext.applicationId, corpus.key, settings)
-    if reuse and key in _FITTED_MODELS:
-        return _FITTED_MODELS[key]
-    fitted = fit_timed(estimator, corpus.vectors("train"))
-    if key is not None:
-        _FITTED_MODELS[key] = fitted
-    return fitted
-
-
-def fit_lr(corpus: PreparedCorpus, reg_param: float = 0.0, elastic_net: float = 0.0, reuse: bool = True):
-    """The logistic regression on the corpus training rows (reused when already
-    fitted in this application on the same data and settings)."""
-    estimator = logistic_regression(reg_param=reg_param, elastic_net=elastic_net)
-    return _fit_cached(corpus, estimator, ("lr", float(reg_param), float(elastic_net)), reuse)
-
-
-def fit_rf(corpus: PreparedCorpus, reuse: bool = True):
-    """The random forest on the corpus training rows (reused as :func:`fit_lr`)."""
-    return _fit_cached(corpus, random_forest(), ("rf",), reuse)
+def fit_rf(corpus: PreparedCorpus):
+    """The random forest fitted on the corpus training rows."""
+    return fit_timed(random_forest(), corpus.vectors("train"))
 
 
 def lr_coefficients(spark: SparkSession, corpus: PreparedCorpus, model: LogisticRegressionModel) -> DataFrame:
@@ -166,8 +145,7 @@ def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both models score the same vectors in one projection, so no join is needed.
     """
     corpus = prepare_corpus(spark, tables_dir)
-    # Copies, so renaming their output columns leaves the shared fitted models alone.
-    lr, rf = fit_lr(corpus).model.copy(), fit_rf(corpus).model.copy()
+    lr, rf = fit_lr(corpus).model, fit_rf(corpus).model
     vec = corpus.vectors("test")
     lr.setPredictionCol("lr_prediction").setProbabilityCol("lr_probability").setRawPredictionCol("lr_raw")
     rf.setPredictionCol("rf_prediction").setProbabilityCol("rf_probability").setRawPredictionCol("rf_raw")
@@ -222,7 +200,7 @@ def lr_regularization_sweep(spark: SparkSession, tables_dir: str, parallelism: i
         nonzero = int(sum(1 for c in model.coefficients.toArray() if c != 0.0))
         return (reg, mix, m["accuracy"], m["f1"], nonzero)
 
-    with persisted(spread(train)) as data:
+    with persisted(train) as data:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             rows = list(pool.map(evaluate_point, grid))
     schema = "reg_param double, elastic_net double, accuracy double, f1 double, nonzero_terms int"

@@ -3,10 +3,8 @@
 Exports are headerless six-field CSV files (``target, id, date, flag, user,
 text``) whose quoted text may span lines. Files differ in encoding (UTF-8 or
 Latin-1), quote escaping (doubled or backslash) and line ends, and a few start
-with a header line. Each file is inspected on its raw bytes first, then files
-are read in groups that share reader options, so every file is parsed with the
-options that fit it. A multi-line CSV file cannot be split, so each file is
-one read task; the rows are repartitioned before heavier work.
+with a header line. Records are parsed from the files' bytes inside Spark, each by
+the style it is written in.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators.prepare import clean_corpus, quarantine_rows
-from textlens.sources.tables import RAW_COLUMNS
+from textlens.sources.tables import RAW_COLUMNS, unless_missing
 
 # The header line some exports start with.
 EXPORT_HEADER = "target,id,date,flag,user,text"
@@ -57,94 +55,77 @@ def file_inventory(files: DataFrame, name_col: str = "file_name", content_col: s
     )
 
 
-def scan_labeled_csv(
-    spark: SparkSession,
-    paths: str | list[str],
-    encoding: str = "UTF-8",
-    escape: str = "\\",
-    multi_line: bool = True,
-    columns: tuple[str, ...] = RAW_COLUMNS,
-    check_width: bool = True,
-) -> DataFrame:
-    """Read headerless CSV files and name their fields by position.
-
-    With ``check_width`` the width is taken from the first record, as a
-    header-less read does, and a file set of another width is rejected rather
-    than silently padded or cut. Without it every record is read into the six
-    columns (missing fields NULL, extra fields dropped), so malformed records
-    reach cleaning and its quarantine instead of failing the read. All fields
-    stay text.
-    """
-    reader = (
-        spark.read.option("header", False)
-        .option("multiLine", multi_line)
-        .option("encoding", encoding)
-        .option("escape", escape)
-        .option("mode", "PERMISSIVE")
-    )
-    if not check_width:
-        return reader.schema(", ".join(f"`{c}` string" for c in columns)).csv(paths)
-    probe = reader.csv(paths)
-    if len(probe.columns) != len(columns):
-        raise ExportWidthError(f"expected {len(columns)} fields per record, the first record has {len(probe.columns)}")
-    return probe.toDF(*columns)
-
-
 def export_files(spark: SparkSession, source: str | list[str]) -> DataFrame:
-    """Export files (a folder or a list of paths) as ``file_name, path, modified, content``."""
+    """Export files in a folder (or a list of paths) as ``file_name, exported_at, content``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(source)
-    return files.select(
-        F.element_at(F.split("path", "/"), -1).alias("file_name"), "path", F.col("modificationTime").alias("modified"), "content"
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("modificationTime").alias("exported_at"), "content")
+
+
+# How a record begins: a polarity code and an id, both quoted or both plain. A text
+# may span lines and hold quotes in any style, so only this tells records apart.
+RECORD_START = (
+    r'"[^",\n]{0,12}","[^",\n]{0,24}"(?=,|\n|$)'
+    r"|(?:[ ]?[0-9.]{0,4}[ ]?|NEG|positive|target),(?:[0-9]{8,20}|id|[0-9.]+e[0-9]+),"
+)
+LEADING_FIELDS = r'^(?:"?[^",\n]*"?,){0,5}'
+EXTRA_FIELD = r'(?s)^(".*"),"?[^",\n]*"?$'
+
+
+def _unquoted(field: Column) -> Column:
+    """A field without its quotes. Quotes inside are doubled, escaped by a backslash
+    or written as they are; the first style that accounts for all of them counts."""
+    inner = F.regexp_replace(field, r'(?s)^"(.*)"$', "$1")
+    doubled, escaped = (F.replace(inner, F.lit(mark), F.lit("")) for mark in ('""', '\\"'))
+    return (
+        F.when(~F.startswith(field, F.lit('"')), field)
+        .when(~F.contains(doubled, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(~F.contains(escaped, F.lit('"')), F.replace(inner, F.lit('\\"'), F.lit('"')))
+        .otherwise(inner)
     )
 
 
-def read_export_folder(
-    spark: SparkSession, source: str | list[str], partitions: int | None = None, check_width: bool = False
-) -> DataFrame:
-    """Read export files (a folder or a list of file paths), each with the
-    encoding and quote escaping it needs; adds ``file_name`` and
-    ``exported_at`` (the file's modification time) from the file metadata.
+def parse_exports(files: DataFrame) -> DataFrame:
+    """Every record of the export files: the six text columns, ``file_name``,
+    ``exported_at`` and ``width``, the number of fields the record had.
 
-    Records are read into the six columns whatever their width (see
-    :func:`scan_labeled_csv`); pass ``check_width`` to reject file sets whose
-    first record is of another width. Only the per-file flags reach the driver
-    (one small row per file).
+    Parsed from the bytes where they lie. Files that are not UTF-8 are read as
+    Latin-1, CR LF counts as a line feed, and a header line is no record. Fields a
+    record lacks are null; a field after the text is dropped.
     """
-    files = export_files(spark, source)
-    # One projection over the file bytes; only the small flags leave the executors.
-    flags = files.select(
-        "path",
-        F.coalesce(F.is_valid_utf8(_as_text(F.col("content"))), F.lit(True)).alias("valid_utf8"),
-        F.contains(_as_text(F.col("content")), F.lit('\\"')).alias("backslash_quotes"),
-    )
-    groups: dict[tuple[str, str], list[str]] = {}
-    for r in flags.collect():
-        key = ("UTF-8" if r["valid_utf8"] else "ISO-8859-1", "\\" if r["backslash_quotes"] else '"')
-        groups.setdefault(key, []).append(r["path"])
-    parts = []
-    for (encoding, escape), paths in sorted(groups.items()):
-        parts.append(
-            scan_labeled_csv(spark, paths, encoding=encoding, escape=escape, check_width=check_width).select(
-                *RAW_COLUMNS,
-                F.col("_metadata.file_name").alias("file_name"),
-                F.col("_metadata.file_modification_time").alias("exported_at"),
-            )
-        )
-    if not parts:
-        schema = ", ".join(f"{c} string" for c in (*RAW_COLUMNS, "file_name")) + ", exported_at timestamp"
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.repartition(partitions) if partitions else out
+    raw = F.col("content").cast("string")
+    text = F.when(F.is_valid_utf8(raw), raw).otherwise(F.decode("content", "ISO-8859-1"))
+    text = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"^\x{FEFF}|\n+\z", "")
+    records = files.select("file_name", "exported_at", F.explode(F.split(text, rf"\n(?={RECORD_START})")).alias("record"))
+    records = records.where((F.col("record") != "") & (F.col("record") != EXPORT_HEADER))
+    leading = F.regexp_extract("record", LEADING_FIELDS, 0)
+    records = records.select("*", F.split(leading, ",").alias("first"), F.substring(F.col("record"), F.length(leading) + 1, F.length("record")).alias("last"))
+    full = F.size("first") == len(RAW_COLUMNS)
+    extra = full & F.col("last").rlike(EXTRA_FIELD)
+    last = F.when(extra, F.regexp_extract("last", EXTRA_FIELD, 1)).otherwise(F.col("last"))
+    fields = F.concat(F.slice("first", F.lit(1), F.size("first") - 1), F.array(last))
+    records = records.select("file_name", "exported_at", fields.alias("fields"), (F.size("first") + extra.cast("int")).alias("width"))
+    return records.select(*[_unquoted(F.get("fields", F.lit(i))).alias(name) for i, name in enumerate(RAW_COLUMNS)], "file_name", "exported_at", "width")
+
+
+def scan_labeled_csv(files: DataFrame) -> DataFrame:
+    """The records of headerless six-field export files; other files are an error.
+
+    A file's width is that of most of its records, since some are cut short.
+    """
+    records = parse_exports(files)
+    widths = records.groupBy("file_name").agg(F.mode("width").alias("width")).where(F.col("width") != len(RAW_COLUMNS))
+    if wrong := widths.orderBy("file_name").take(10):
+        found = ", ".join(f"{row.file_name} has {row.width}" for row in wrong)
+        raise ExportWidthError(f"expected {len(RAW_COLUMNS)} fields per record: {found}")
+    return records.drop("width")
 
 
-def ingest_exports(spark: SparkSession, folder: str, table_dir: str) -> DataFrame:
-    """Read an export folder, clean and label it, and write the labelled corpus
+def ingest_exports(files: DataFrame, table_dir: str) -> DataFrame:
+    """Read export files, clean and label them, and write the labelled corpus
     table. Rejected rows go to a quarantine table beside it, and a ``files``
     table gives per export file its records, clean rows and rejections by
     reason, so a damaged file stands out."""
-    raw = read_export_folder(spark, folder).select(*RAW_COLUMNS, "file_name").persist()
+    raw = parse_exports(files).select(*RAW_COLUMNS, "file_name").persist()
     try:
         clean_corpus(raw.select(*RAW_COLUMNS)).write.mode("overwrite").parquet(os.path.join(table_dir, "labelled"))
         rejected = quarantine_rows(raw.select(*RAW_COLUMNS, "file_name"))
@@ -160,15 +141,14 @@ def ingest_exports(spark: SparkSession, folder: str, table_dir: str) -> DataFram
         )
     finally:
         raw.unpersist()
-    return spark.read.parquet(os.path.join(table_dir, "labelled"))
+    return files.sparkSession.read.parquet(os.path.join(table_dir, "labelled"))
 
 
 def newest_per_id(records: DataFrame, order_cols: tuple[str, ...] = ("exported_at", "file_name")) -> DataFrame:
     """Keep, for every id, the record from the newest export.
 
-    ``max_by`` over a struct of the ordering columns is a plain aggregate with
-    map-side partial aggregation, so an id repeated across many files costs one
-    partial row per map task. Ties inside one file are broken by the record's
+    ``max_by`` sorts each task's records by id and hands on one per id, so an id
+    repeated across many files costs one partial row per map task. Ties inside one file are broken by the record's
     content so the choice is deterministic.
     """
     rec = F.struct(*[F.col(c) for c in records.columns])
@@ -182,31 +162,34 @@ def upsert_corpus(current: DataFrame | None, increment: DataFrame) -> DataFrame:
     return newest_per_id(merged)
 
 
-def write_increment(records: DataFrame, table: str, increment: int) -> None:
+def write_increment(records: DataFrame, table: str, increment: int, keyed: bool = True) -> None:
     """Add one increment of export records to a keyed corpus table.
 
-    Only the increment is written (reduced to its newest record per id), to
+    Only the increment is written (if ``keyed``, reduced to its newest record per id), to
     ``table/increment=N``; writing the same increment again replaces it, so a
     retried merge changes nothing. Merging costs the size of the increment, not
     of the table.
     """
-    newest_per_id(records).write.mode("overwrite").parquet(os.path.join(table, f"increment={increment}"))
+    rows = newest_per_id(records) if keyed else records
+    rows.write.mode("overwrite").parquet(os.path.join(table, f"increment={increment}"))
+
+
+def with_numeric_id(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that a keyed table can hold, and those without a numeric id."""
+    numeric = F.coalesce(F.col("id").rlike(r"^[0-9]+\z"), F.lit(False))
+    return records.where(numeric), records.where(~numeric)
 
 
 def read_corpus_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The keyed corpus: for every id, the record of the newest export over all increments."""
-    try:
-        increments = spark.read.parquet(table)
-    except Exception:
-        return None
-    return newest_per_id(increments.drop("increment"))
+    """The keyed corpus: for every id, the record of the newest export over all
+    increments. None if there is no table yet."""
+    increments = unless_missing(lambda: spark.read.parquet(table))
+    return None if increments is None else newest_per_id(increments.drop("increment"))
 
 
 def next_increment(spark: SparkSession, table: str) -> int:
-    try:
-        last = spark.read.parquet(table).agg(F.max("increment")).first()[0]
-    except Exception:
-        return 0
+    increments = unless_missing(lambda: spark.read.parquet(table))
+    last = None if increments is None else increments.agg(F.max("increment")).first()[0]
     return 0 if last is None else int(last) + 1
 
 

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,3 +57,25 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export files, one row per file with its bytes."""
     return spark.read.parquet(table_path(tables_dir, "tweet_exports")).select(*EXPORTS_SCHEMA.names)
+
+
+def unless_missing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns; None if its path does not exist. Every other error,
+    such as denied access or a damaged file, is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table with the columns of ``schema``; no rows if it does not exist yet."""
+    empty = spark.createDataFrame([], schema)
+    found = unless_missing(lambda: spark.read.parquet(path))
+    return empty if found is None else found.select(*empty.columns)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return unless_missing(lambda: spark.read.format("binaryFile").load(path)) is not None

@@ -21,7 +21,7 @@ from textlens.functions.text import clean_tokens
 from textlens.operators.explain import LinearWeights, explain, predict_from_score
 from textlens.plans.corpus import CORPUS_CTES_SQL, DUCKDB_CLEAN_TOKENS, job_dir, prepare_corpus
 from textlens.plans.models import fit_raw_text_lr, score_feed
-from textlens.sources.tables import FEED_SCHEMA, table_path
+from textlens.sources.tables import FEED_SCHEMA, path_exists, read_or_empty, table_path
 from textlens.streaming.operators import (
     LATE_ROWS_SCHEMA,
     distinct_per_window,
@@ -41,7 +41,7 @@ from textlens.streaming.sinks import (
 
 
 def _paths(spark: SparkSession, job: str, work_dir: str | None) -> tuple[str, str]:
-    base = job_dir(spark, job, work_dir, fresh=work_dir is None)
+    base = job_dir(spark, job, work_dir)
     return os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
 
@@ -63,10 +63,7 @@ def start_feed_dedup(feed: DataFrame, source: str, out: str, checkpoint: str, av
 
 def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
     """The deduplicated feed: one row per tweet_id, its first delivery."""
-    try:
-        return spark.read.parquet(out).select(*FEED_SCHEMA.names)
-    except Exception:
-        return spark.createDataFrame([], FEED_SCHEMA)
+    return read_or_empty(spark, out, FEED_SCHEMA)
 
 
 def feed_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -92,10 +89,7 @@ def feed_late_rows(spark: SparkSession, tables_dir: str, work_dir: str | None =
     """Deliveries more than an hour behind the feed's event-time progress, routed to a side table."""
     out, ck = _paths(spark, "feed_late_rows", work_dir)
     await_all(start_feed_late_rows(spark, _feed(spark, tables_dir), out, ck))
-    try:
-        return spark.read.schema(LATE_ROWS_SCHEMA + ", batch_id int").parquet(out).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], LATE_ROWS_SCHEMA)
+    return read_or_empty(spark, out, LATE_ROWS_SCHEMA)
 
 
 # -- windowed counts ----------------------------------------------------------
@@ -179,10 +173,7 @@ def feed_window_top_tokens(spark: SparkSession, tables_dir: str, work_dir: str |
             lambda rows, batch_id: write_batch(window_token_increments(rows), out, batch_id),
         )
     )
-    try:
-        increments = spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, rank int, token string, occurrences bigint")
+    increments = read_or_empty(spark, out, "window_start timestamp, token string, occurrences bigint")
     totals = increments.groupBy("window_start", "token").agg(F.sum("occurrences").cast("long").alias("occurrences"))
     # A window partition holds one row per distinct token of that hour, not per tweet.
     ranked = totals.withColumn(
@@ -221,10 +212,7 @@ def feed_window_polarity_counts(spark: SparkSession, tables_dir: str, work_dir:
             lambda rows, batch_id: write_batch(window_polarity_increments(rows, model), out, batch_id),
         )
     )
-    try:
-        increments = spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, positives bigint, negatives bigint")
+    increments = read_or_empty(spark, out, "window_start timestamp, positives bigint, negatives bigint")
     return increments.groupBy("window_start").agg(
         F.sum("positives").cast("long").alias("positives"), F.sum("negatives").cast("long").alias("negatives")
     )
@@ -264,16 +252,13 @@ def feed_scoring_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
     """
     out, ck = _paths(spark, "feed_scoring_stream", work_dir)
     model_path = os.path.join(os.path.dirname(ck), "model")
-    try:
+    if path_exists(spark, model_path):
         model = PipelineModel.load(model_path)
-    except Exception:
+    else:
         model = fit_raw_text_lr(prepare_corpus(spark, tables_dir))
         model.write().overwrite().save(model_path)
     await_all(start_feed_scoring(_feed(spark, tables_dir), _feed_path(tables_dir), model, out, ck))
-    try:
-        return spark.read.parquet(out).select("tweet_id", "created_at", "user", "probability", "prediction")
-    except Exception:
-        return spark.createDataFrame([], SCORED_FEED_SCHEMA)
+    return read_or_empty(spark, out, SCORED_FEED_SCHEMA)
 
 
 # -- keyed prediction table -----------------------------------------------------
@@ -301,10 +286,7 @@ def merge_prediction_batch(batch: DataFrame, batch_id: int, table: str, model: L
 
 def read_prediction_table(spark: SparkSession, table: str) -> DataFrame:
     """The keyed prediction table: one row per tweet_id over all merged change sets."""
-    try:
-        changes = spark.read.parquet(os.path.join(table, "changes"))
-    except Exception:
-        return spark.createDataFrame([], PREDICTION_TABLE_SCHEMA)
+    changes = read_or_empty(spark, os.path.join(table, "changes"), PREDICTION_TABLE_SCHEMA)
     return changes.groupBy("tweet_id").agg(
         F.sum("deliveries").cast("long").alias("deliveries"),
         F.min("first_arrived_at").alias("first_arrived_at"),

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.sources.tables import FEED_SCHEMA
+from textlens.sources.tables import FEED_SCHEMA, unless_missing
 
 
 def _watchable(path: str) -> str:
@@ -58,14 +58,11 @@ def run_update_log(df: DataFrame, out_path: str, checkpoint: str, available_now:
 
 def read_update_log(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
     """The current table of an update log: for each key, its row from the newest batch."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    log = spark.read.parquet(path) if schema is None else unless_missing(lambda: spark.read.parquet(path))
+    if log is None:
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    # max_by is partially aggregated on the map side: no sort, one row per key per task.
+    # max_by is partially aggregated: after a sort by key, each task hands on one row per key.
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
