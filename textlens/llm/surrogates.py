@@ -17,7 +17,7 @@ PATTERNS = {
     "secret": r"(?<=(?i:password|passwd|pwd)\x20?[=:]\x20?)[^\s\"']++|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     "hex": r"(?<![A-Za-z0-9])[0-9a-f]{32,}+(?![A-Za-z0-9])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){2,6}(?!\w)",
+    "phone": r"(?<![\w+])\+\d{1,3}(?:(?:[ .-]?\d{1,2}(?!\d)){4,5}|(?:[ .-]?\(?\d{1,5}\)?){2,3})(?!\w)",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])",
     "name": rf"(?=\p{{Lu}})(?<=(?<!\w)(?:{MALE}|{FEMALE})(?:\p{{Lu}}\p{{L}}{{1,30}}\x20)?)\p{{Lu}}\p{{L}}++",
 }
