@@ -90,6 +90,22 @@ def test_repeated_passages(documents, nothing):
     assert repeats.repeats_digest(nothing).count() == 0
 
 
+def test_lines_that_differ_from_their_head_meet_every_similar_line(spark):
+    """Made-up shingle sets: edits of one head, and sets that share a part of it."""
+    draw = random.Random(8)
+    head = set(range(1, 41))
+    edits = [set(draw.sample(sorted(head), 40 - k)) | {draw.randrange(100, 160) for _ in range(k)} for k in range(12) for _ in range(12)]
+    parts = [set(range(1, 12)) | {draw.randrange(200, 230) for _ in range(25)} for _ in range(40)]
+    again = [x - {draw.choice(sorted(x))} | {draw.randrange(400, 420)} for x in edits + parts for _ in range(2)]
+    sets = edits + parts + again + [{1}, {2}, {1, 2}, {300}, {300, 301, 302, 303}, {300, 301, 302, 303, 304}]
+    alike = lambda x, y: 10 * len(x & y) >= 8 * len(x | y)
+    rows = [(k, -1, alike(x, head), len(x), sorted(x - head) + sorted(head - x)) for k, x in enumerate(sets)]
+    tried = spark.createDataFrame(rows, "a long, b long, similar boolean, size int, difference array<long>")
+    met = {(r.b, r.a) for r in line_dedup.sharing_differences(tried, 0.8).collect()}
+    wanted = {(i, j) for j, y in enumerate(sets) for i, x in enumerate(sets[:j]) if alike(x, y) and not (alike(x, head) and alike(y, head))}
+    assert len(wanted) > 200 and wanted <= met
+
+
 def test_near_duplicate_lines(spark, nothing):
     line = prose(7, 40)
     texts = [f"{line}\n\nown one", f"  {line.upper()}\nown two", line.replace("river", "rivers", 1) + "!", None, "", "own one"]

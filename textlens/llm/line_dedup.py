@@ -51,13 +51,14 @@ def near_lines(documents: DataFrame, lines: DataFrame, distinct: DataFrame, simi
     a Jaccard similarity of at least ``similarity``.
 
     Lines that share a band are first compared with the band's most frequent
-    line. Only those that differ from it are then compared with every line of
-    the band, so a large group around one line costs one comparison each. Only
-    lines that are compared are fetched from their documents.
+    line, so a large group around one line costs one comparison each. Those that
+    differ from it are then compared with the lines that share some of the
+    difference (see :func:`sharing_differences`). Only lines that are compared
+    are fetched from their documents.
     """
     banded = stored(line_bands(lines).join(distinct.select("id", "copies"), "id"))
     heads = banded.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("copies", "id")).alias("head")).where("size > 1")
-    members = stored(banded.join(heads.select("band", F.col("head.id").alias("head")), "band").where("id <> head").select("band", "id", "head"))
+    members = stored(banded.join(heads.select("band", F.col("head.id").alias("head")), "band").where("id <> head").select("id", "head").distinct())
     compared = members.select("id").union(members.select("head")).distinct()
 
     places = distinct.join(compared, "id").select("first.doc_id", F.struct("id", "first.at").alias("place")).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
@@ -65,19 +66,60 @@ def near_lines(documents: DataFrame, lines: DataFrame, distinct: DataFrame, simi
     fetched = fetched.select(F.inline(F.transform("places", lambda place: F.struct(place["id"].alias("id"), F.get("lines", place["at"]).alias("line")))))
     fetched = stored(fetched.select("id", F.array_distinct(character_shingles(F.col("line"))).alias("shingles")))
 
-    tried = stored(_verified(members.select("id", F.col("head").alias("other")).distinct(), fetched, similarity))
-    apart = members.join(tried.where("NOT similar").select("id", F.col("other").alias("head")), ["id", "head"]).select("band", F.col("id").alias("other"))
-    rest = members.select("band", "id").join(apart, "band").where("id <> other").select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct()
-    links = tried.union(_verified(rest, fetched, similarity)).where("similar")
-    return links.select(F.col("id").alias("a"), F.col("other").alias("b"))
+    added, removed = (F.array_sort(F.array_except(*sides)) for sides in (("a_shingles", "b_shingles"), ("b_shingles", "a_shingles")))
+    tried = _with_shingles(members.toDF("a", "b"), fetched)
+    tried = stored(tried.select("a", "b", _similar(similarity).alias("similar"), F.size("a_shingles").alias("size"), F.concat(added, removed).alias("difference")))
+    rest = _with_shingles(sharing_differences(tried, similarity), fetched).where(_similar(similarity))
+    return tried.where("similar").select("a", "b").union(rest.select("a", "b"))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``id, other`` with whether their lines are ``similar``."""
+def _with_shingles(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     side = lambda name: lines.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    shared = F.size(F.array_intersect("id_shingles", "other_shingles"))
-    similar = (1 + similarity) * shared >= similarity * (F.size("id_shingles") + F.size("other_shingles"))
-    return pairs.join(side("id"), "id").join(side("other"), "other").select("id", "other", similar.alias("similar"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _similar(similarity: float) -> Column:
+    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return (1 + similarity) * shared + 1e-9 >= similarity * (F.size("a_shingles") + F.size("b_shingles"))
+
+
+def sharing_differences(tried: DataFrame, similarity: float) -> DataFrame:
+    """Candidates ``a, b`` among lines compared with the same head ``b`` of ``tried``,
+    for every ``a`` that is not similar to the head. No similar pair is missed.
+
+    Lines x and y differ in as many shingles as their differences from the head
+    do. If x is not similar to the head but to y, the two differences overlap:
+    in over (1 - c) / 2 of y's, where c is the share (1 - s) / (1 + s) of their
+    total size in which similar lines may differ; and either lacks at most
+    (1 - s) / s of its line's size. So, in one order for all, the first few
+    shingles of both differences share one, by which the lines meet. Shingles
+    that the head lacks come first, as few lines have them.
+
+    A pair counts where enough of both differences is left to reach that overlap,
+    which drops most repeats of it. A sketch keeps the parity of the differences in 256 bits. Two sketches never
+    differ in more bits than the lines in shingles, which rules out most pairs
+    within the join.
+    """
+    c, slack = (1 - similarity) / (1 + similarity), 1e-9
+    differing = F.size("difference")
+    lacking = F.floor((1 - similarity) / similarity * F.col("size") + slack) + 1
+    overlap = differing - F.floor(F.greatest((1 - c) / 2 * differing - slack, F.lit(0.0)))
+    flipped = lambda bits, hash: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(hash, 2), F.lit(64)).cast("int")))
+    sketch = [F.aggregate(F.filter("difference", lambda hash: hash.bitwiseAND(3) == lane), F.lit(0).cast("long"), flipped) for lane in range(4)]
+
+    def postings(rows: DataFrame, name: str, first: Column) -> DataFrame:
+        lanes = [bits.alias(f"{name}{lane}") for lane, bits in enumerate(sketch)]
+        rows = rows.select(F.col("b").alias("head"), F.col("a").alias(name), F.col("size").alias(f"{name}_size"), differing.alias(f"{name}_differing"), *lanes, F.slice("difference", 1, first.cast("int")).alias("first"))
+        rows = rows.select("*", F.posexplode("first").alias("at", "shared")).drop("first")
+        return rows.withColumn(f"{name}_left", F.col(f"{name}_differing") - F.col("at")).drop("at")
+
+    apart = postings(tried.where("NOT similar"), "a", lacking)
+    near = postings(tried, "b", F.least(lacking, overlap))
+    bits = sum((F.bit_count(F.col(f"a{lane}").bitwiseXOR(F.col(f"b{lane}"))) for lane in range(1, 4)), F.bit_count(F.col("a0").bitwiseXOR(F.col("b0"))))
+    allowed = c * (F.col("a_size") + F.col("b_size")) + slack
+    enough = 2 * F.least("a_left", "b_left") >= F.col("a_differing") + F.col("b_differing") - allowed
+    met = apart.join(near, ["head", "shared"]).where((F.col("a") != F.col("b")) & enough & (bits <= allowed))
+    return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
