@@ -136,14 +136,15 @@ def test_full_bins_close_first():
     assert [bins.place(n) for n in (5, 6, 7, 4, 5)] == [(0, 0), (1, 0), (2, 0), (1, 6), (0, 5)]
 
 
-def test_linked_vectors(spark):
+@pytest.mark.parametrize("block_rows", [1000, 3])
+def test_linked_vectors(spark, block_rows):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(30, 16))
     vectors = np.concatenate([base, base + draw.normal(size=base.shape) * 0.05, base[:5], base[:5] * 1e200])
     rows = [(k, v.tolist(), int(k % 30 % 2)) for k, v in enumerate(vectors)]
     odd = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, []]
-    rows += [(1000 + k, v, 0) for k, v in enumerate(odd)] + [(2000, base[0].tolist(), None), (2001, [1.0, 2.0], 0), (2002, [1.0, 2.0], 0)]
-    found = pivots.linked_vectors(spark.createDataFrame(rows, "vec_id long, v array<double>, g int"), "vec_id", "v", "g").collect()
+    rows += [(1000 + k, v, 0) for k, v in enumerate(odd)] + [(2000, base[0].tolist(), None), (2001, [1.0, 2.0], 0), (2002, [1.0, 2.0], 0), (2003, [1.0, 2.1], 0)]
+    found = pivots.linked_vectors(spark.createDataFrame(rows, "vec_id long, v array<double>, g int"), "vec_id", "v", "g", block_rows=block_rows).collect()
     units = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     group = np.array([row[2] for row in rows[: len(vectors)]])
@@ -152,7 +153,13 @@ def test_linked_vectors(spark):
     assert len(found) == len(rows) and sum(got[k].n_links for k in range(len(vectors))) >= 0.9 * links.sum()
     assert all(got[k].n_links <= links[k] for k in range(len(vectors)))
     assert all((got[k].n_links, got[k].component_id) == (0, k) for k in (1000, 1001, 1002, 1003, 1004, 2000))
-    assert got[2002].component_id == 2001
+    assert all((got[k].n_links, got[k].component_id) == (2, 2001) for k in (2001, 2002, 2003))
+
+
+def test_vectors_without_pivots_are_all_compared():
+    units = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 0.0]])
+    linked = pivots.list_links(units, np.array([[-2, -1]] * 3), -1, 0.98)
+    assert np.argwhere(linked).tolist() == [[0, 2], [2, 0]]
 
 
 def test_budgets_go_to_siblings_first(spark):

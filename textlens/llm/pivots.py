@@ -29,35 +29,55 @@ def nearest_pivots(units: np.ndarray, pivots: np.ndarray, prefix: int) -> np.nda
     return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :prefix]
 
 
-def block_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links that one block of an inverted list reports: per vector the number
-    of vectors linked (copies counted) and the smallest id it hangs together with.
+def shard_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links that each inverted list in a shard reports: per vector the number of
+    vectors linked (copies counted) and the smallest id it hangs together with.
+
+    A shard holds many short lists, or one pair of blocks of a long list.
+    """
+    lists = rows.groupby(["label", "size", "first", "second"], sort=False, dropna=False).ngroup().to_numpy()
+    order = np.argsort(lists, kind="stable")
+    across = rows["left"].iloc[0] != rows["right"].iloc[0]
+    ids, copies, blocks, seconds, units, pivots = (rows[name].to_numpy()[order] for name in ("id", "copies", "block", "second", "unit", "pivots"))
+    edges = np.flatnonzero(np.diff(lists[order], prepend=-1, append=-1))
+    found = [np.empty((3, 0), dtype=np.int64)]
+    for start, end in zip(edges[:-1], edges[1:]):
+        at = slice(start, end)
+        linked = list_links(np.stack(units[at]), np.stack(pivots[at]), seconds[start], threshold)
+        if across:  # each block reports the links within it by itself
+            linked &= blocks[at][:, None] != blocks[at][None, :]
+        if len(some := np.flatnonzero(linked.any(axis=1))):
+            linked = linked[some][:, some]
+            found.append(np.stack([ids[at][some], linked @ copies[at][some], lowest_linked(ids[at][some], linked)]))
+    return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["id", "links", "lowest"])
+
+
+def list_links(units: np.ndarray, pivots: np.ndarray, second: int, threshold: float) -> np.ndarray:
+    """Which vectors of one inverted list are linked, as a square of booleans.
 
     Two vectors meet in the list of each pair of pivots they share. Only the
     list of their two lowest shared pivots reports them: there the number of
-    shared pivots up to the pair's second one is exactly two.
+    shared pivots up to the pair's ``second`` one is exactly two. Vectors without
+    pivots (``second`` below zero) are all in one list, which reports all.
     """
-    units = np.stack(rows["unit"].to_numpy())
-    lists = np.stack(rows["pivots"].to_numpy())
-    second = int(rows["second"].iloc[0])
-    described = np.zeros((len(rows), second + 1), dtype=np.float32)
-    at, column = np.nonzero((lists >= 0) & (lists <= second))
-    described[at, lists[at, column]] = 1
-    linked = (units @ units.T >= threshold) & (described @ described.T == 2)
+    linked = units @ units.T >= threshold
     np.fill_diagonal(linked, False)
-    if rows["left"].iloc[0] != rows["right"].iloc[0]:
-        block = rows["block"].to_numpy()
-        linked &= block[:, None] != block[None, :]
-    any_link = linked.any(axis=1)
-    linked, rows = linked[any_link][:, any_link], rows[any_link]
-    ids = rows["id"].to_numpy()
-    lowest = ids.copy()
-    while len(ids):
+    if second < 0 or not linked.any():
+        return linked
+    described = np.zeros((len(units), second + 1), dtype=np.float32)
+    at, column = np.nonzero((pivots >= 0) & (pivots <= second))
+    described[at, pivots[at, column]] = 1
+    return linked & (described @ described.T == 2)
+
+
+def lowest_linked(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest id that each vector reaches over links."""
+    lowest = ids
+    while True:
         lower = np.minimum(lowest, np.where(linked, lowest[None, :], lowest.max()).min(axis=1))
         if (lower == lowest).all():
-            break
+            return lowest
         lowest = lower
-    return pd.DataFrame({"id": ids, "links": linked @ rows["copies"].to_numpy(), "lowest": lowest})
 
 
 def linked_vectors(
@@ -72,8 +92,9 @@ def linked_vectors(
     Equal vectors are pre-aggregated. A vector is described by its ``prefix``
     nearest pivots and enters the inverted list of every pair of them, so that
     vectors with at least two shared pivots meet; cosines are then verified in
-    double precision. Long lists are cut into blocks that meet in pairs of
-    blocks, and a block hands on counts and one link per vector, not pairs.
+    double precision. Short lists are handled many at a time. Long lists are cut
+    into blocks that meet in pairs of blocks. A list hands on counts and one link
+    per vector, not pairs.
     """
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), F.col(group_column).alias("label"))
     finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -102,9 +123,11 @@ def linked_vectors(
     key = ["label", "size", "first", "second"]
     lengths = postings.groupBy(key).agg(F.count("*").alias("length")).where("length > 1")
     blocks = F.ceil(F.col("length") / block_rows).cast("int")
-    dealt = postings.join(lengths, key).withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    shards = postings.count() // block_rows + 1
+    shard = F.when(blocks > 1, F.xxhash64(*key)).otherwise(F.pmod(F.xxhash64(*key), F.lit(shards)))
+    dealt = postings.join(lengths, key).withColumns({"shard": shard, "block": F.pmod(F.xxhash64("id"), blocks).cast("int"), "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
     dealt = dealt.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("length", "other")
-    found = dealt.groupBy(*key, "left", "right").applyInPandas(lambda rows: block_links(rows, threshold), "id long, links long, lowest long")
+    found = dealt.groupBy("shard", "left", "right").applyInPandas(lambda rows: shard_links(rows, threshold), "id long, links long, lowest long")
     found = stored(found)
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
