@@ -115,6 +115,21 @@ def test_near_duplicate_lines(spark, nothing):
     assert left.columns == rows.columns and line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_lines_with_one_character_replaced_are_near_duplicates(spark):
+    """Made-up lines, each with a copy that has a typing error, and two links of 24 and 25 characters."""
+    draw = random.Random(4)
+    lines = [prose(5000 + k, draw.randrange(8, 18)) for k in range(300)]
+    places = [draw.randrange(len(line)) for line in lines]
+    edited = [line[:at] + "#" + line[at + 1 :] for line, at in zip(lines, places)]
+    runs = lambda line: {line[i : i + 5] for i in range(len(line) - 4)}
+    near = {k for k, (x, y) in enumerate(zip(lines, edited)) if 10 * len(runs(x) & runs(y)) >= 8 * len(runs(x) | runs(y))}
+    links = ["see http://a.example/abcdefg for more about it", "see http://a.example/abcdefgh for more about it"]
+    rows = spark.createDataFrame(list(enumerate(lines + edited + links)), "doc_id long, text string")
+    left = {r.doc_id for r in line_dedup.without_repeated_lines(rows).where("text <> ''").collect()}
+    assert len(near) > 250 and len(near & {k - 300 for k in left}) <= 0.02 * len(near)
+    assert set(range(300)) <= left and 600 in left and 601 not in left
+
+
 def test_packing(documents, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     pieces = packing.packed_pieces(documents, os.path.join(folder, "byte_bpe_50k.tiktoken"), 256).collect()

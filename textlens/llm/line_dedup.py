@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from textlens.llm.components import connected_components
 from textlens.llm.storage import stored
 
-LONG_WORD = 24
-
 
 def plain_lines(text: Column) -> Column:
     """A text's lines as they are compared: in lower case, without outer blanks."""
@@ -17,33 +15,27 @@ def plain_lines(text: Column) -> Column:
 
 
 def character_shingles(line: Column) -> Column:
-    """Hashes of a line's character shingles.
+    """Hashes of every run of five characters in a line.
 
-    One starts at every word and runs on to the third character of the next
-    word, so together they cover the line. A line with a word of more than
-    ``LONG_WORD`` characters, such as one in a script that writes no spaces, has
-    its runs of five characters instead.
+    A shorter line has none, so only equal lines are its duplicates.
     """
-
-    def shingles(words: Column) -> Column:
-        by_word = F.transform(words, lambda word, at: F.xxhash64(word, F.substring(F.get(words, at + 1), 1, 3)))
-        runs = F.regexp_extract_all(line, F.lit("(?s)(?=(.{5}))"), F.lit(1))
-        return F.when(F.exists(words, lambda word: F.length(word) > LONG_WORD), F.transform(runs, lambda run: F.xxhash64(run))).otherwise(by_word)
-
-    return F.transform(F.array(F.split(line, " ")), shingles)[0]
+    return F.transform(F.regexp_extract_all(line, F.lit("(?s)(?=(.{5}))"), F.lit(1)), lambda run: F.xxhash64(run))
 
 
 def line_bands(lines: DataFrame, bands: int = 5, rows: int = 4) -> DataFrame:
-    """``id, band``: MinHash signatures of the ``line`` of each ``id``, cut into bands.
+    """``id, copies, bands``: MinHash signatures of the ``line`` of each ``id``, cut into bands.
 
     Five bands of four find a pair with a similarity of 0.8 with a probability
-    of 0.93, one of 0.9 with 0.995. Equal lines are pre-aggregated.
+    of 0.93. Equal lines are first aggregated to one with its number of
+    ``copies``, which leaves each line whole in one task, so signatures are not
+    shuffled.
     """
-    hashed = lines.select("id", F.explode(character_shingles(F.col("line"))).alias("hash"))
+    once = lines.groupBy("id").agg(F.count("*").alias("copies"), F.min("line").alias("line"))
+    hashed = once.select("id", "copies", F.explode(character_shingles(F.col("line"))).alias("hash"))
     # Flipping the bits of a random mask reorders the hashes, so each mask's least hash is a draw of its own.
     least = [F.min(F.col("hash").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"m{k}") for k in range(bands * rows)]
     keys = [F.xxhash64(F.lit(band), *[f"m{band * rows + k}" for k in range(rows)]) for band in range(bands)]
-    return hashed.groupBy("id").agg(*least).select("id", F.explode(F.array(*keys)).alias("band"))
+    return hashed.groupBy("id").agg(F.min("copies").alias("copies"), *least).select("id", "copies", F.array(*keys).alias("bands"))
 
 
 def near_lines(documents: DataFrame, lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
@@ -56,7 +48,7 @@ def near_lines(documents: DataFrame, lines: DataFrame, distinct: DataFrame, simi
     difference (see :func:`sharing_differences`). Only lines that are compared
     are fetched from their documents.
     """
-    banded = stored(line_bands(lines).join(distinct.select("id", "copies"), "id"))
+    banded = stored(line_bands(lines)).select("id", "copies", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("copies", "id")).alias("head")).where("size > 1")
     members = stored(banded.join(heads.select("band", F.col("head.id").alias("head")), "band").where("id <> head").select("id", "head").distinct())
     compared = members.select("id").union(members.select("head")).distinct()
@@ -64,23 +56,31 @@ def near_lines(documents: DataFrame, lines: DataFrame, distinct: DataFrame, simi
     places = distinct.join(compared, "id").select("first.doc_id", F.struct("id", "first.at").alias("place")).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     fetched = documents.select("doc_id", plain_lines(F.col("text")).alias("lines")).join(places, "doc_id")
     fetched = fetched.select(F.inline(F.transform("places", lambda place: F.struct(place["id"].alias("id"), F.get("lines", place["at"]).alias("line")))))
-    fetched = stored(fetched.select("id", F.array_distinct(character_shingles(F.col("line"))).alias("shingles")))
+    fetched = stored(fetched)
 
-    added, removed = (F.array_sort(F.array_except(*sides)) for sides in (("a_shingles", "b_shingles"), ("b_shingles", "a_shingles")))
-    tried = _with_shingles(members.toDF("a", "b"), fetched)
-    tried = stored(tried.select("a", "b", _similar(similarity).alias("similar"), F.size("a_shingles").alias("size"), F.concat(added, removed).alias("difference")))
-    rest = _with_shingles(sharing_differences(tried, similarity), fetched).where(_similar(similarity))
+    tried = stored(_compared(members.toDF("a", "b"), fetched, similarity))
+    rest = _compared(sharing_differences(tried, similarity), fetched, similarity).where("similar")
     return tried.where("similar").select("a", "b").union(rest.select("a", "b"))
 
 
-def _with_shingles(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    side = lambda name: lines.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    return pairs.join(side("a"), "a").join(side("b"), "b")
+def _compared(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """``a, b, similar, size, difference``: the pairs by their sets of shingles.
+
+    ``size`` is that of a's set; ``difference`` has what only one of the sets
+    holds, a's part first. Pairs move with their lines, which take an eighth of
+    the room of the sets.
+    """
+    side = lambda name: lines.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
+    sets = F.struct(*[F.array_distinct(character_shingles(F.col(f"{name}_line"))).alias(name) for name in ("a", "b")])
 
+    def compare(both: Column) -> Column:
+        added, removed = (F.array_sort(F.array_except(both[x], both[y])) for x, y in ("ab", "ba"))
+        return F.struct(F.size(both["a"]).alias("size"), F.size(both["b"]).alias("other"), F.size(added).alias("added"), F.concat(added, removed).alias("difference"))
 
-def _similar(similarity: float) -> Column:
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return (1 + similarity) * shared + 1e-9 >= similarity * (F.size("a_shingles") + F.size("b_shingles"))
+    shared = F.col("found.size") - F.col("found.added")
+    similar = (1 + similarity) * shared + 1e-9 >= similarity * (F.col("found.size") + F.col("found.other"))
+    found = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.transform(F.array(sets), compare)[0].alias("found"))
+    return found.select("a", "b", similar.alias("similar"), "found.size", "found.difference")
 
 
 def sharing_differences(tried: DataFrame, similarity: float) -> DataFrame:
@@ -132,7 +132,7 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Dat
     stay null.
     """
     lines = documents.select("doc_id", F.posexplode(plain_lines(F.col("text"))).alias("at", "line")).where("line <> ''").withColumn("id", F.xxhash64("line"))
-    distinct = stored(lines.groupBy("id").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first")))
+    distinct = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first")))
     groups = connected_components(near_lines(documents, lines, distinct, similarity))
     firsts = distinct.join(groups, F.col("id") == F.col("node"), "left").groupBy(F.coalesce("component", "id")).agg(F.min("first").alias("first"))
     kept = firsts.select("first.*").groupBy("doc_id").agg(F.collect_set("at").alias("_kept_lines"))
