@@ -130,6 +130,16 @@ def test_lines_with_one_character_replaced_are_near_duplicates(spark):
     assert set(range(300)) <= left and 600 in left and 601 not in left
 
 
+def test_barely_similar_lines_share_a_band(spark):
+    """Made-up lines, each with a longer version that has a quarter more runs of five characters."""
+    draw = random.Random(6)
+    word = lambda length: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(length))
+    lines = [word(84) for _ in range(400)]
+    rows = [(k, line) for k, line in enumerate(lines)] + [(400 + k, line + word(20)) for k, line in enumerate(lines)]
+    bands = {r.id: r.bands for r in line_dedup.line_bands(spark.createDataFrame(rows, "id long, line string")).collect()}
+    assert sum(bool(set(bands[k]) & set(bands[400 + k])) for k in range(400)) >= 392
+
+
 def test_packing(documents, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     pieces = packing.packed_pieces(documents, os.path.join(folder, "byte_bpe_50k.tiktoken"), 256).collect()

@@ -22,11 +22,11 @@ def character_shingles(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(line, F.lit("(?s)(?=(.{5}))"), F.lit(1)), lambda run: F.xxhash64(run))
 
 
-def line_bands(lines: DataFrame, bands: int = 5, rows: int = 4) -> DataFrame:
+def line_bands(lines: DataFrame, bands: int = 10, rows: int = 4) -> DataFrame:
     """``id, copies, bands``: MinHash signatures of the ``line`` of each ``id``, cut into bands.
 
-    Five bands of four find a pair with a similarity of 0.8 with a probability
-    of 0.93. Equal lines are first aggregated to one with its number of
+    Ten bands of four find a pair with a similarity of 0.8 with a probability
+    of 0.995. Equal lines are first aggregated to one with its number of
     ``copies``, which leaves each line whole in one task, so signatures are not
     shuffled.
     """
