@@ -237,6 +237,16 @@ def test_quality_rules(spark, nothing):
     assert outliers.quality_verdicts(nothing).count() == 0
 
 
+@pytest.mark.parametrize("varied", [True, False])
+def test_a_large_share_of_poor_documents_is_rejected(spark, varied):
+    """Made-up documents, two fifths of them full of symbols."""
+    draw = random.Random(2)
+    good = [(k, prose(k, 60 + k % 90), "en", "s") for k in range(300)]
+    poor = [(1000 + k, " ".join(word + "#" * (draw.randrange(1, 6) if varied else 3) for word in prose(k if varied else 0, 60).split()), "en", "s") for k in range(200)]
+    kept = {r.doc_id for r in outliers.quality_verdicts(spark.createDataFrame(good + poor, "doc_id long, text string, lang string, source string")).where("kept").collect()}
+    assert max(kept) < 1000 and len(kept) >= 290
+
+
 def test_site_quality_on_held_out_documents(spark, nothing):
     texts = [(k, prose(k, 80) if k % 4 else prose(k, 80).upper().replace(" ", "!! "), f"s{k % 3}") for k in range(200)]
     rows = spark.createDataFrame(texts + [(900, None, None), (901, "", "s1")], "doc_id long, text string, source string")

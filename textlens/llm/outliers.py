@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,10 +60,30 @@ def text_statistics(text: Column) -> list[Column]:
     return [column.cast("long").alias(name) for name, column in columns.items()]
 
 
-def moments(values: Sequence[str]) -> list[Column]:
-    """Aggregates for the mean vector and the covariance matrix of the columns."""
+def chi_squared(limit: float, degrees: int) -> float:
+    """The share of a chi-squared distribution below the limit."""
+    half, x = degrees / 2, limit / 2
+    term = total = x**half * math.exp(-x) / math.gamma(half + 1)
+    while term > 1e-15 * total:
+        half += 1
+        term *= x / half
+        total += term
+    return total
+
+
+def consistency_factor(share: float, columns: int) -> float:
+    """How much smaller the covariance of the nearest ``share`` of normal rows is than that of all."""
+    low, high = 0.0, 100.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_squared(middle, columns) < share else (low, middle)
+    return share / chi_squared(high, columns + 2)
+
+
+def moments(values: Sequence[str], factor: float) -> list[Column]:
+    """Aggregates for the mean vector and the covariance matrix, times ``factor``, of the columns."""
     means = [F.avg(name).alias(f"m{i}") for i, name in enumerate(values)]
-    return means + [F.covar_pop(values[i], values[j]).alias(f"c{i}{j}") for i in range(len(values)) for j in range(i + 1)]
+    return means + [(factor * F.covar_pop(values[i], values[j])).alias(f"c{i}{j}") for i in range(len(values)) for j in range(i + 1)]
 
 
 def with_squared_distance(rows: DataFrame, values: Sequence[str], floor: float) -> DataFrame:
@@ -83,12 +104,13 @@ def with_squared_distance(rows: DataFrame, values: Sequence[str], floor: float)
     return rows.withColumn("distance", sum((F.col(f"z{i}") ** 2 for i in range(1, len(values))), F.col("z0") ** 2))
 
 
-def robust_estimates(rows: DataFrame, group: Sequence[str], values: Sequence[str], share: float = 0.75, floor: float = 0.04, steps: int = 5) -> DataFrame:
+def robust_estimates(rows: DataFrame, group: Sequence[str], values: Sequence[str], share: float = 0.5, floor: float = 0.04, steps: int = 5) -> DataFrame:
     """Minimum-covariance-determinant estimates of each group, salted for joins.
 
     Starts at the medians, and in each step re-estimates mean and covariance
     from the ``share`` of the group nearest by the last estimates, which never
-    raises the determinant. ``rows`` have a ``salt``; so do the estimates, once
+    raises the determinant. With half of the group, up to nearly half of it may
+    be outliers; the covariance is scaled to that of all rows. ``rows`` have a ``salt``; so do the estimates, once
     for every salt, so that a join spreads a group with very many rows.
     """
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
@@ -100,7 +122,7 @@ def robust_estimates(rows: DataFrame, group: Sequence[str], values: Sequence[str
         measured = with_squared_distance(rows.join(estimates.select("*", salts), key), values, floor).select(*key, *values, "distance")
         cuts = stored(measured.groupBy(group).agg(F.percentile_approx("distance", share).alias("cut")))
         near = measured.join(cuts.select("*", salts), key).where("distance <= cut")
-        estimates = stored(near.groupBy(group).agg(*moments(values)))
+        estimates = stored(near.groupBy(group).agg(*moments(values, consistency_factor(share, len(values)))))
     return estimates.select("*", salts)
 
 
