@@ -247,6 +247,14 @@ def test_a_large_share_of_poor_documents_is_rejected(spark, varied):
     assert max(kept) < 1000 and len(kept) >= 290
 
 
+def test_small_sources_are_judged_within_their_language(spark):
+    """Made-up documents; those of one language have no spaces within a sentence."""
+    spaced = [(k, prose(k, 80), "en", f"s{k % 10}") for k in range(600)]
+    joined = [(1000 + k, " ".join(prose(k * 20 + i, 12).replace(" ", "") for i in range(15)), "th", "large" if k < 110 else f"s{k % 3}") for k in range(150)]
+    rows = outliers.quality_verdicts(spark.createDataFrame(spaced + joined, "doc_id long, text string, lang string, source string")).where("kept").collect()
+    assert sum(r.doc_id >= 1000 for r in rows) >= 145 and len(rows) >= 730
+
+
 def test_site_quality_on_held_out_documents(spark, nothing):
     texts = [(k, prose(k, 80) if k % 4 else prose(k, 80).upper().replace(" ", "!! "), f"s{k % 3}") for k in range(200)]
     rows = spark.createDataFrame(texts + [(900, None, None), (901, "", "s1")], "doc_id long, text string, source string")

@@ -134,8 +134,9 @@ def quality_verdicts(documents: DataFrame, max_distance: float = 60.0, min_group
     rejected whose transformed statistics (word length and the rates of symbols,
     repeated lines and repeated words) lie further than ``max_distance`` (a
     squared Mahalanobis distance) from the robust centre of their language and
-    source. Pairs of language and source with fewer than ``min_group`` documents
-    are judged together. A null language or source is one of its own.
+    source. A language's sources with fewer than ``min_group`` documents are
+    judged together, with its next larger source if they are still too few, and
+    languages with fewer documents than that are judged together. A null language or source is one of its own.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rate = lambda name: F.log1p(100 * F.col(name) / F.greatest("n_words", F.lit(1)))
@@ -150,8 +151,11 @@ def quality_verdicts(documents: DataFrame, max_distance: float = 60.0, min_group
     judged = rows.where(~F.col("base_failed"))
     sizes = judged.groupBy("lang", "source").count()
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    pooled = F.when(F.col("count") >= min_group, F.to_json(F.array("lang", "source"))).otherwise("[]").alias("site")
-    judged = stored(judged.join(sizes.select("lang", "source", pooled, salts), ["lang", "source", "salt"]).select("doc_id", "site", "salt", *values))
+    small = F.col("count") < min_group
+    languages = sizes.groupBy("lang").agg(F.sum("count").alias("total"), F.sum(F.when(small, F.col("count"))).alias("few"), F.min(F.when(~small, F.struct("count", "source"))).alias("next"))
+    together = small | ((F.col("few") < min_group) & (F.col("source") == F.col("next.source")))
+    pooled = F.when(F.col("total") < min_group, "[]").when(together, F.to_json(F.array("lang"))).otherwise(F.to_json(F.array("lang", "source"))).alias("site")
+    judged = stored(judged.join(sizes.join(languages, "lang").select("lang", "source", pooled, salts), ["lang", "source", "salt"]).select("doc_id", "site", "salt", *values))
     measured = with_squared_distance(judged.join(robust_estimates(judged, ["site"], values), ["site", "salt"]), values, 0.04)
     verdicts = rows.join(measured.select("doc_id", "distance"), "doc_id", "left")
     kept = F.coalesce(F.col("distance") <= max_distance, F.lit(False))
