@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -215,6 +216,21 @@ def test_licenses(spark, nothing):
     assert licenses.license_scan(nothing, licenses.known_licenses(spark)).count() == 0
 
 
+def test_whole_licence_files(spark):
+    """Files as projects hold them, with made-up owners and lines broken at other places."""
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(part, width) for part in text.strip().split("\n\n"))
+    owner = "Copyright (c) 2020 A. Person"
+    short = {name: licenses.LICENSE_TEXTS[name] for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")}
+    texts = [(name, wrap(text, width)) for name, text in short.items() for width in range(60, 100, 3)]
+    texts += [(name, f"{licenses.LICENSE_NAMES[name][0]}\n\n{owner}\n\n{text}") for name, text in texts]
+    texts.append(("MIT", f"The MIT License (MIT)\n\n{owner}\n{short['MIT']}"))
+    texts += [(name, text) for name, text in licenses.long_texts()]
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.document_license for r in licenses.license_scan(rows, licenses.known_licenses(spark)).collect()}
+    assert [found[k] for k in range(len(texts))] == [name for name, _ in texts]
+    assert {"Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "CC0-1.0"} <= set(found.values())
+
+
 def test_surrogates(spark, nothing):
     # Made-up people, addresses and numbers.
     texts = ["Mr John Smith, jo@a.org, +1 (545) 555-8582", "Mrs Anna Smith +1 545 555-8582 4111 1111 1111 1111 10.20.30.40", "JO@A.ORG", None, "none at all 3.5"]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ LICENSE_NAMES = {
     "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 }
 
-# Complete texts.
+# Short texts and notices, without headings.
 LICENSE_TEXTS = {
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -61,11 +63,68 @@ License. You may obtain a copy of the License at http://www.apache.org/licenses/
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License.
+""",
+    "BSD-2-Clause": """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+""",
+    "BSD-3-Clause": """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """,
 }
 
+# Where the text begins after its heading, for those in the folder license_texts.
+LONG_TEXTS = {
+    "Apache-2.0": "TERMS AND CONDITIONS FOR USE",
+    "GPL-2.0": "Everyone is permitted",
+    "GPL-3.0": "Everyone is permitted",
+    "LGPL-3.0": "Everyone is permitted",
+    "MPL-2.0": "1. Definitions",
+    "CC0-1.0": "CREATIVE COMMONS CORPORATION",
+}
+LAST_WORDS = "END OF TERMS AND CONDITIONS"
+
 RESERVED = "All rights reserved."
 
+# A copyright line, not a line of running text that happens to start with the word.
+RUNNING_TEXT = (
+    "holders?|owners?|ownership|notices?|laws?|licen[cs]es?|permission|statement|treaty|interest|disclaimer|doctrines"
+    "|like|line|patent|and|or|on|if|are|also|those|the (?:software|library|program)"
+)
+COPYRIGHT_LINE = rf"(?m)^\W*(?:copyright\b(?!\W*(?:{RUNNING_TEXT})\b)|\(c\)\W*(?:copyright|\d{{4}})|©).*$"
+
 # Spellings that mean the same, applied in this order to lower-case words
 # separated by single spaces.
 EQUIVALENT_SPELLINGS = (
@@ -79,25 +138,49 @@ EQUIVALENT_SPELLINGS = (
     (r"^(this|the) (work|software|project|program|file|document|text|content|code) is ", ""),
     (r"^(dual )?(licensed|released|distributed|published|available|provided) (under|by) (the )?(terms of (the )?)?", "under "),
     (r"^under the ", "under "),
+    (r"\bneither the name of .{1,100}? nor the names of (its|the) contributors\b", "neither the name of the copyright holder nor the names of its contributors"),
 )
 
 # Every known text holds one of these, in any spelling.
-MARKERS = ("licen", "permission", "rights")
+MARKERS = ("licen", "permission", "rights", "redistribution")
 
 
 def canonical(text: Column) -> Column:
     """A text without differences that do not matter: case, punctuation, white
     space, copyright lines and equivalent spellings."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©).*$", " ")
+    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for pattern, spelling in EQUIVALENT_SPELLINGS:
         plain = F.regexp_replace(plain, pattern, spelling)
     return plain
 
 
+def with_headings(license_id: str, text: str) -> Iterator[str]:
+    """A short text as files hold it: with and without a heading, "All rights
+    reserved" and numbers before its conditions."""
+    names = LICENSE_NAMES.get(license_id, ())
+    headings = ["", *names, *(f"The {name}" for name in names), *(f"{the}{name} ({license_id})" for the in ("", "The ") for name in names)]
+    for body in {text, re.sub(r"(?m)^\d\. ", "", text)}:
+        for heading in headings:
+            yield f"{heading}\n{body}"
+            yield f"{heading}\n{RESERVED}\n{body}"
+
+
+def long_texts() -> Iterator[tuple[str, str]]:
+    """The long texts, with and without their heading and what follows their terms."""
+    for license_id, first_words in LONG_TEXTS.items():
+        text = files(__package__).joinpath("license_texts", f"{license_id}.txt").read_text("utf-8")
+        for part in (text, text[text.index(first_words) :]):
+            yield license_id, part
+            if LAST_WORDS in part:
+                yield license_id, part[: part.index(LAST_WORDS)]
+                yield license_id, part[: part.index(LAST_WORDS) + len(LAST_WORDS)]
+
+
 def known_licenses(spark, names: Mapping[str, tuple[str, ...]] = LICENSE_NAMES, texts: Mapping[str, str] = LICENSE_TEXTS) -> DataFrame:
     """``license_id, digest`` of every known text and of the notices that name a licence."""
-    rows = [(license_id, text) for license_id, text in texts.items()]
+    rows = [(license_id, version) for license_id, text in texts.items() for version in with_headings(license_id, text)]
+    rows += long_texts()
     rows += [(license_id, f"Licensed under the {name}.") for license_id, known in names.items() for name in known]
     rows.append(("LicenseRef-All-Rights-Reserved", RESERVED))
     return spark.createDataFrame(rows, "license_id string, text string").select("license_id", F.md5(canonical(F.col("text"))).alias("digest")).distinct()
