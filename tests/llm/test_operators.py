@@ -244,6 +244,17 @@ def test_surrogates(spark, nothing):
     assert surrogates.with_surrogates(nothing, "key").count() == 0
 
 
+def test_surrogates_of_national_phones_addresses_and_keys(spark):
+    # Made-up numbers, addresses and keys, and plain numbers that look like them.
+    private = ["(415) 555-0132", "415-555-0132", "Tel. 030 12345678", "Phone: 0049 30 12345678", "2001:db8:85a3::8a2e:370:7334", "2001:db8:0:1:1:1:1:1", "fe80::1", "api_key = ghp_a1B2c3D4e5F6g7H8", '"token": "abcdefghijklmnopqrst"', "secret=Zk39-aa81_x"]
+    plain = ["on 2020-01-02 at 12:30:45", "pages 415-555", "std::vector a::b", "the key: patience", "1,234,567 of 12345678", "version 10.2.30", "ISBN 978-3", "(2019) 300 4000", "token: optional"]
+    rows = spark.createDataFrame(list(enumerate([f"see {text} here" for text in private + plain] + ["Tel. 030 12345678 4111 1111 1111 1111"])), "doc_id long, text string")
+    new = surrogates.with_surrogates(rows, "key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in new] == [1] * len(private) + [0] * len(plain) + [2]
+    secret = ["555-0132", "555-0132", "12345678", "12345678", "85a3", ":1:1:1:1:1", "fe80", "ghp_a1B2", "abcdefgh", "Zk39"]
+    assert not [r.text for r, old in zip(new, secret) if old in r.text] and "1111" not in new[-1].text
+
+
 def test_quality_rules(spark, nothing):
     good = [(k, prose(k, 60 + k), "en", "s") for k in range(300)]
     bad = [(1000, " ".join(w + "###" for w in prose(5, 60).split()), "en", "s"), (1001, "short", "en", None), (1002, "a b c d e f " * 20, None, "s"), (1003, None, None, None)]

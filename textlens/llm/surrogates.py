@@ -11,18 +11,32 @@ MALE_TITLES = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "г-н", "гос
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа", "госпожа")
 MALE, FEMALE = (rf"(?:{'|'.join(titles)})\.?\x20" for titles in (MALE_TITLES, FEMALE_TITLES))
 
+# What stands before a credential or a national phone number.
+KEY_LABEL = r"(?i:key|token|secret)[\"']?\x20?[=:]\x20?[\"']?"
+PHONE_LABEL = r"(?<!\p{L})(?i:tel|telephone|telefon|phone|fon|fax|mobile|mobil|cell|тел)\.?:?\x20?"
+CARD = r"(?:\d{4}[ -]?){3}\d"
+NATIONAL_PHONES = (
+    r"(?<![\w+.-])(?:1[ .-])?\([2-9]\d{2}\)[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
+    r"(?<![\w+.-])\(0\d{1,4}\)[ /-]?\d{3,8}(?:[ -]\d{2,4}(?!\d))?(?!\w)",
+    r"(?<![\w+.-])(?:1[.-])?[2-9]\d{2}(?:-[2-9]\d{2}-|\.[2-9]\d{2}\.)\d{4}(?![\w-]|\.\d)",
+    rf"(?=[(\d])(?<={PHONE_LABEL})(?!{CARD})(?:00\d{{1,3}}[ ./-]?)?\(?\d{{2,5}}\)?[ ./-]{{0,2}}\d{{2,10}}(?:(?![ -]?{CARD})[ -]\d{{2,4}}(?!\d)){{0,3}}(?!\w)",
+)
+GROUP = "[0-9A-Fa-f]{1,4}"
+
 # What is replaced, in the order in which it is looked for at each place.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<=(?i:password|passwd|pwd)\x20?[=:]\x20?)[^\s\"']++|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
+    "secret": r"(?<=(?i:password|passwd|pwd)\x20?[=:]\x20?)[^\s\"']++|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
+    rf"|(?<=[=:][\x20\"']{{0,2}})(?<={KEY_LABEL})(?=[^\s\"',;]*[A-Za-z])(?=[^\s\"',;]*\d|[^\s\"',;]{{16}})[^\s\"',;]{{8,}}+",
     "hex": r"(?<![A-Za-z0-9])[0-9a-f]{32,}+(?![A-Za-z0-9])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}(?:(?:[ .-]?\d{1,2}(?!\d)){4,5}|(?:[ .-]?\(?\d{1,5}\)?){2,3})(?!\w)",
+    "ipv6": rf"(?<![\w:.])(?:(?:{GROUP}:){{7}}{GROUP}|(?=[A-Fa-f:]*\d)[0-9A-Fa-f]{{2,4}}(?::{GROUP}){{0,6}}::(?:{GROUP}(?::{GROUP}){{0,5}})?)(?![\w:])",
+    "phone": r"(?<![\w+])\+\d{1,3}(?:(?:[ .-]?\d{1,2}(?!\d)){4,5}|(?:[ .-]?\(?\d{1,5}\)?){2,3})(?!\w)|" + "|".join(NATIONAL_PHONES),
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])",
     "name": rf"(?=\p{{Lu}})(?<=(?<!\w)(?:{MALE}|{FEMALE})(?:\p{{Lu}}\p{{L}}{{1,30}}\x20)?)\p{{Lu}}\p{{L}}++",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
-MARKERS = rf"[@0-9]|(?i:password|passwd|pwd)|{MALE}|{FEMALE}"
+MARKERS = rf"[@0-9]|(?i:password|passwd|pwd)|{KEY_LABEL}|{MALE}|{FEMALE}"
 
 # Letters that names are made of, by script.
 CONSONANTS = {"latin": "bdfgklmnprstvz", "cyrillic": "бвгдзклмнпрстф"}
@@ -47,9 +61,11 @@ def mentions(text: Column) -> Column:
                 F.when(value.contains("@") & value.rlike(rf"^(?:{PATTERNS['email']})$"), "email")
                 .when(F.rlike(title, F.lit(r"(?i)(?:password|passwd|pwd)\x20?[=:]\x20?$")) | value.startswith("AKIA"), "secret")
                 .when(value.rlike(rf"^(?:{PATTERNS['hex']})$"), "hex")
-                .when(value.startswith("+"), "phone")
+                .when(value.rlike(rf"^(?:{PATTERNS['ipv6']})$"), "ipv6")
+                .when(title.rlike(rf"{KEY_LABEL}$") & value.rlike("[A-Za-z]"), "secret")
+                .when(value.rlike(r"^(?:\+|\(|1[ .-]\(|00)"), "phone")
                 .when(value.rlike(rf"^(?:{PATTERNS['ip']})$"), "ip")
-                .when(value.rlike(r"^[0-9]"), "card")
+                .when(value.rlike(r"^[0-9]"), F.when(F.length(F.regexp_replace(value, r"\D", "")) < 13, "phone").otherwise("card"))
                 .when(given & title.rlike(rf"{MALE}$"), "male")
                 .when(given & title.rlike(rf"{FEMALE}$"), "female")
                 .otherwise("surname")
@@ -115,6 +131,7 @@ def draw(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
     return (
         F.when(kind == "email", F.concat(_like(F.substring_index(entity, "@", 1), digest, F.lit(0)), F.lit("@"), F.substring(domain, 1, 10), F.lit(".example")))
         .when(kind == "ip", octets)
+        .when(kind == "ipv6", F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(digest, 4 * k + 1, 4)) for k in range(6)]))
         .when(kind == "phone", _like(entity, digest, F.lit(1)))
         .when(kind == "card", _with_check_digit(_like(entity, digest, F.lit(1))))
         .when(kind == "hex", _like(entity, digest, F.lit(0), "abcdef"))
