@@ -1,8 +1,8 @@
 """The operators over a folder of corpus tables, with production settings.
 
 Each function takes ``(spark, tables_dir)``; the folder holds the Parquet tables
-``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and
-``embeddings`` (vec_id, embedding, label).
+``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
+``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import classifier, licenses, line_dedup, mixing, outliers, packing, pivots, repeats, simhash, surrogates
+from textlens.llm import classifier, leaks, licenses, line_dedup, mixing, outliers, packing, pivots, repeats, search, simhash, surrogates
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.repeats_digest(read_table(spark, tables_dir, "documents"), length=400)
+
+
+def documents_like_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.top_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def documents_with_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return leaks.leak_digest(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window=10)
