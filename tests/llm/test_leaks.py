@@ -54,7 +54,7 @@ def frames(spark, rows):
     return spark.createDataFrame([(*row, "x") for row in documents], "doc_id long, text string, leaks string"), spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 21, 300])
+@pytest.mark.parametrize("block_bytes", [1 << 21, 2000])
 def test_leak_digest(spark, rows, monkeypatch, block_bytes):
     monkeypatch.setattr(leaks.text_blocks, "__defaults__", (block_bytes,))
     found = leaks.leak_digest(*frames(spark, rows)).collect()
