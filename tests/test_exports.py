@@ -174,6 +174,30 @@ def test_awkward_records(spark):
     assert rows["9"]["text"] == "x" and rows["9"]["width"] == 7 and rows["8"]["width"] == 3
 
 
+@pytest.mark.parametrize(
+    "line, fields",
+    [
+        (b"0,12,d,f,u,short id", ["0", "12", "d", "f", "u", "short id"]),
+        (b"-1,99,d,f,u,another code", ["-1", "99", "d", "f", "u", "another code"]),
+        (b'good,"7","d",f,"Smith, J","a, b"', ["good", "7", "d", "f", "Smith, J", "a, b"]),
+        (b'"0","1","d","f","u","text","six","seven"', ["0", "1", "d", "f", "u", "text"]),
+        (b"0,1,d,f,u,text,six", ["0", "1", "d", "f", "u", "text"]),
+        (b'"0","1","d","f","u",""', ["0", "1", "d", "f", "u", ""]),
+        (b",,,,,", [""] * 6),
+        (b'"0","1","d","f","u","4,2,x\n0,3,d,f,u,in a text"', ["0", "1", "d", "f", "u", "4,2,x\n0,3,d,f,u,in a text"]),
+        (b'"0","1","d","f","u","' + b'a "b" c' * 20_000 + b'"', ["0", "1", "d", "f", "u", 'a "b" c' * 20_000]),
+        (b"0,1,d,f,u" + b",x" * 20_000, ["0", "1", "d", "f", "u", "x"]),
+        (b'"target","id","date","flag","user","text"', None),
+    ],
+)
+def test_records_end_where_their_quotes_close(spark, line, fields):
+    # Made-up records, each between two others.
+    data = b'"4","2","d","f","u","before"\r\n' + line + b'\n\n"4","3","d","f","u","after"\n'
+    found = [[row[name] for name in ("target", "id", "date", "flag", "user", "text")] for row in parse_exports(as_file(spark, data)).collect()]
+    around = [["4", "2", "d", "f", "u", "before"], ["4", "3", "d", "f", "u", "after"]]
+    assert found == [around[0], *([fields] if fields else []), around[1]]
+
+
 def test_ingest_writes_a_per_file_summary(spark, export_folder):
     out = tempfile.mkdtemp(prefix="run-ingest-")
     labelled = ingest_exports(export_files(spark, export_folder), out)

@@ -3,8 +3,8 @@
 Exports are headerless six-field CSV files (``target, id, date, flag, user,
 text``) whose quoted text may span lines. Files differ in encoding (UTF-8 or
 Latin-1), quote escaping (doubled or backslash) and line ends, and a few start
-with a header line. Records are parsed from the files' bytes inside Spark, each by
-the style it is written in.
+with a header line. Records are parsed from the files' bytes inside Spark, by their
+quotes alone.
 """
 
 from __future__ import annotations
@@ -61,14 +61,12 @@ def export_files(spark: SparkSession, source: str | list[str]) -> DataFrame:
     return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("modificationTime").alias("exported_at"), "content")
 
 
-# How a record begins: a polarity code and an id, both quoted or both plain. A text
-# may span lines and hold quotes in any style, so only this tells records apart.
-RECORD_START = (
-    r'"[^",\n]{0,12}","[^",\n]{0,24}"(?=,|\n|$)'
-    r"|(?:[ ]?[0-9.]{0,4}[ ]?|NEG|positive|target),(?:[0-9]{8,20}|id|[0-9.]+e[0-9]+),"
-)
-LEADING_FIELDS = r'^(?:"?[^",\n]*"?,){0,5}'
-EXTRA_FIELD = r'(?s)^(".*"),"?[^",\n]*"?$'
+# A field in quotes ends only at a quote directly before a comma or line end, so its
+# text may span lines and hold commas and quotes of any style. A plain one ends at
+# the first comma or line end. Neither is tried at another length afterwards.
+FIELD = r'(?>"(?s:.*?)"(?=[,\n]|\z)|[^,\n]*)'
+RECORD = rf"(?<![^\n])(?:{FIELD},)*+{FIELD}(?=\n|\z)"
+FIELD_OF_RECORD = rf"(?<![^,]){FIELD}(?=,|\z)"
 
 
 def _unquoted(field: Column) -> Column:
@@ -90,21 +88,15 @@ def parse_exports(files: DataFrame) -> DataFrame:
 
     Parsed from the bytes where they lie. Files that are not UTF-8 are read as
     Latin-1, CR LF counts as a line feed, and a header line is no record. Fields a
-    record lacks are null; a field after the text is dropped.
+    record lacks are null; fields after the text are dropped.
     """
     raw = F.col("content").cast("string")
     text = F.when(F.is_valid_utf8(raw), raw).otherwise(F.decode("content", "ISO-8859-1"))
-    text = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"^\x{FEFF}|\n+\z", "")
-    records = files.select("file_name", "exported_at", F.explode(F.split(text, rf"\n(?={RECORD_START})")).alias("record"))
-    records = records.where((F.col("record") != "") & (F.col("record") != EXPORT_HEADER))
-    leading = F.regexp_extract("record", LEADING_FIELDS, 0)
-    records = records.select("*", F.split(leading, ",").alias("first"), F.substring(F.col("record"), F.length(leading) + 1, F.length("record")).alias("last"))
-    full = F.size("first") == len(RAW_COLUMNS)
-    extra = full & F.col("last").rlike(EXTRA_FIELD)
-    last = F.when(extra, F.regexp_extract("last", EXTRA_FIELD, 1)).otherwise(F.col("last"))
-    fields = F.concat(F.slice("first", F.lit(1), F.size("first") - 1), F.array(last))
-    records = records.select("file_name", "exported_at", fields.alias("fields"), (F.size("first") + extra.cast("int")).alias("width"))
-    return records.select(*[_unquoted(F.get("fields", F.lit(i))).alias(name) for i, name in enumerate(RAW_COLUMNS)], "file_name", "exported_at", "width")
+    text = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"^\x{FEFF}", "")
+    records = files.select("file_name", "exported_at", F.explode(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0))).alias("record")).where("record <> ''")
+    fields = F.transform(F.regexp_extract_all("record", F.lit(FIELD_OF_RECORD), F.lit(0)), _unquoted)
+    records = records.select("file_name", "exported_at", fields.alias("fields")).where(F.col("fields") != F.array(*map(F.lit, RAW_COLUMNS)))
+    return records.select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(RAW_COLUMNS)], "file_name", "exported_at", F.size("fields").alias("width"))
 
 
 def scan_labeled_csv(files: DataFrame) -> DataFrame:
