@@ -26,20 +26,21 @@ def prediction_pairs(predictions: DataFrame, label: str = "label", prediction: s
     return predictions.select(F.col(label).cast("int").alias("label"), F.col(prediction).cast("int").alias("prediction"))
 
 
-def confusion_counts(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: ``tn, fp, fn, tp`` (0 when a cell is empty)."""
+def confusion_counts(predictions: DataFrame, label: str = "label", prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
+    """``tn, fp, fn, tp`` (0 when a cell is empty): one row, or one for each value of ``by``."""
     lab, pre = F.col(label).cast("int"), F.col(prediction).cast("int")
 
     def cell(lv: int, pv: int, name: str) -> Column:
         return F.coalesce(F.sum(F.when((lab == lv) & (pre == pv), 1).otherwise(0)), F.lit(0)).cast("long").alias(name)
 
-    return predictions.agg(cell(0, 0, "tn"), cell(0, 1, "fp"), cell(1, 0, "fn"), cell(1, 1, "tp"))
+    return predictions.groupBy(*by).agg(cell(0, 0, "tn"), cell(0, 1, "fp"), cell(1, 0, "fn"), cell(1, 1, "tp"))
 
 
-def confusion_matrix(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Always four rows, ``label, prediction, n``, in (0,0), (0,1), (1,0), (1,1) order."""
-    counts = confusion_counts(predictions, label, prediction)
+def confusion_matrix(predictions: DataFrame, label: str = "label", prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
+    """Always four rows (for each value of ``by``), ``label, prediction, n``, in (0,0), (0,1), (1,0), (1,1) order."""
+    counts = confusion_counts(predictions, label, prediction, by)
     return counts.select(
+        *by,
         F.inline(
             F.array(
                 *[
@@ -47,7 +48,7 @@ def confusion_matrix(predictions: DataFrame, label: str = "label", prediction: s
                     for lv, pv, name in ((0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp"))
                 ]
             )
-        )
+        ),
     )
 
 
@@ -70,7 +71,7 @@ def _safe_div(a: Column, b: Column) -> Column:
 
 
 def metrics_from_counts(counts: DataFrame) -> DataFrame:
-    """Accuracy and weighted precision, recall and F1 from ``tn, fp, fn, tp``."""
+    """Accuracy and weighted precision, recall and F1 from ``tn, fp, fn, tp``; other columns stay."""
     tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
     n = tn + fp + fn + tp
     p0, r0 = _safe_div(tn, tn + fn), _safe_div(tn, tn + fp)
@@ -79,6 +80,7 @@ def metrics_from_counts(counts: DataFrame) -> DataFrame:
     f1 = _safe_div(F.lit(2.0) * p1 * r1, p1 + r1)
     w0, w1 = _safe_div(tn + fp, n), _safe_div(tp + fn, n)
     return counts.select(
+        *[name for name in counts.columns if name not in ("tn", "fp", "fn", "tp")],
         _safe_div(tn + tp, n).alias("accuracy"),
         (w0 * p0 + w1 * p1).alias("precision"),
         (w0 * r0 + w1 * r1).alias("recall"),
@@ -86,9 +88,9 @@ def metrics_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def classification_metrics(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: ``accuracy, precision, recall, f1``."""
-    return metrics_from_counts(confusion_counts(predictions, label, prediction))
+def classification_metrics(predictions: DataFrame, label: str = "label", prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
+    """``accuracy, precision, recall, f1``: one row, or one for each value of ``by``."""
+    return metrics_from_counts(confusion_counts(predictions, label, prediction, by))
 
 
 def per_user_accuracy(predictions: DataFrame, user: str = "user") -> DataFrame:
@@ -132,10 +134,13 @@ def time_scoring(predictions: DataFrame, columns: tuple[str, ...] = ("label", "p
     return seconds
 
 
-def scored_run(name: str, predictions: DataFrame, training_seconds: float) -> ModelRun:
-    """A :class:`ModelRun` whose predictions are scored once, timed and cached."""
+def scored_run(name: str, predictions: DataFrame, training_seconds: float, vector_seconds: float = 0.0) -> ModelRun:
+    """A :class:`ModelRun` whose predictions are scored once, timed and cached.
+
+    ``vector_seconds`` is what computing the rows' vectors took beforehand.
+    """
     scored, seconds = score_and_time(predictions)
-    return ModelRun(name, scored, training_seconds, seconds)
+    return ModelRun(name, scored, training_seconds, vector_seconds + seconds)
 
 
 def model_comparison(spark: SparkSession, runs: list[ModelRun]) -> DataFrame:

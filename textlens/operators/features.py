@@ -138,6 +138,24 @@ class TextFeatures:
         return out if keep_tf else out.drop("tf")
 
 
+def training_counts(rows: DataFrame, tokens_col: str = "tokens_clean", by: tuple[str, ...] = ()) -> DataFrame:
+    """``token, term_count, doc_freq`` of some rows, or of each value of ``by``: what
+    features are fitted from. The null token's ``doc_freq`` is the number of rows."""
+    toks = F.col(tokens_col)
+    entry = "struct<token:string,occ:int,doc:int>"
+    entries = F.concat(
+        F.transform(toks, lambda t: F.struct(t.alias("token"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
+        F.transform(F.array_distinct(toks), lambda t: F.struct(t.alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))),
+        # One entry with a NULL token per row counts the training rows in the same pass.
+        F.array(F.struct(F.lit(None).cast("string").alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("doc")).cast(entry)),
+    )
+    return (
+        rows.select(*by, F.inline(entries))
+        .groupBy(*by, "token")
+        .agg(F.sum("occ").cast("long").alias("term_count"), F.sum("doc").cast("long").alias("doc_freq"))
+    )
+
+
 def fit_text_features(
     train: DataFrame,
     tokens_col: str = "tokens_clean",
@@ -150,19 +168,16 @@ def fit_text_features(
     (descending, then token ascending) and keeps the first ``vocab_size``.
     Raises :class:`EmptyVocabularyError` when nothing qualifies.
     """
-    toks = F.col(tokens_col)
-    entry = "struct<token:string,occ:int,doc:int>"
-    entries = F.concat(
-        F.transform(toks, lambda t: F.struct(t.alias("token"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
-        F.transform(F.array_distinct(toks), lambda t: F.struct(t.alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))),
-        # One entry with a NULL token per row counts the training rows in the same pass.
-        F.array(F.struct(F.lit(None).cast("string").alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("doc")).cast(entry)),
-    )
-    stats = (
-        train.select(F.inline(entries))
-        .groupBy("token")
-        .agg(F.sum("occ").cast("long").alias("term_count"), F.sum("doc").cast("long").alias("doc_freq"))
-    )
+    return features_from_counts(training_counts(train, tokens_col), tokens_col, vocab_size, min_df)
+
+
+def features_from_counts(
+    stats: DataFrame,
+    tokens_col: str = "tokens_clean",
+    vocab_size: int = DEFAULT_VOCAB_SIZE,
+    min_df: int = DEFAULT_MIN_DF,
+) -> TextFeatures:
+    """:func:`fit_text_features` from the rows' :func:`training_counts`."""
     stats.persist(StorageLevel.DISK_ONLY)
     try:
         n_train = stats.where("token IS NULL").agg(F.sum("doc_freq")).first()[0] or 0

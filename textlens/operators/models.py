@@ -93,20 +93,41 @@ class FittedModel:
     seconds: float
 
 
-def fit_timed(estimator, train_vectors: DataFrame) -> FittedModel:
-    """Fit ``estimator`` on the training vectors and time the fit.
-
-    Logistic regression caches its own blocks of standardised instances and
-    the forest its own bagged points in memory, but each first reads the input
-    several times (statistics, splits, conversion). The input is therefore
-    kept on disk only, so those passes neither recompute tokenising nor hold a
-    second in-memory copy of the training data.
+def computed(df: DataFrame) -> float:
+    """Compute every row and column of a persisted frame; the seconds it took."""
+    t0 = time.perf_counter()
+    df.write.format("noop").mode("overwrite").save()
+    return time.perf_counter() - t0
+
+
+def fit_timed(train_vectors: DataFrame, *estimators) -> list[FittedModel]:
+    """Fit each estimator on the training vectors, which are computed once for all.
+
+    A model's seconds cover its own fit and the vectors. Logistic regression
+    caches its own blocks of standardised instances and the forest its own
+    bagged points in memory, but each first reads the input several times
+    (statistics, splits, conversion). The input is therefore kept on disk only,
+    so those passes neither recompute tokenising nor hold a second in-memory
+    copy of the training data.
     """
-    data = train_vectors.select(estimator.getFeaturesCol(), estimator.getLabelCol())
-    with persisted(data, StorageLevel.DISK_ONLY):
-        t0 = time.perf_counter()
-        model = estimator.fit(data)
-        return FittedModel(model, time.perf_counter() - t0)
+    with persisted(train_vectors.select("tfidf", "label"), StorageLevel.DISK_ONLY) as data:
+        vector_seconds, fitted = computed(data), []
+        for estimator in estimators:
+            t0 = time.perf_counter()
+            model = estimator.fit(data)
+            fitted.append(FittedModel(model, vector_seconds + time.perf_counter() - t0))
+        return fitted
+
+
+def scored_by_each(models: dict[str, object], vectors: DataFrame, *keep: str) -> DataFrame:
+    """``model, prediction`` and the kept columns: a row for every row and named model.
+
+    All models score a row in the same projection, so the vectors are read once.
+    """
+    for at, model in enumerate(models.values()):
+        vectors = model.copy().setPredictionCol(f"_prediction{at}").setProbabilityCol("").setRawPredictionCol("").transform(vectors)
+    predictions = [F.struct(F.lit(name).alias("model"), F.col(f"_prediction{at}").alias("prediction")) for at, name in enumerate(models)]
+    return vectors.select(*keep, F.inline(F.array(*predictions)))
 
 
 def lr_linear_weights(features: TextFeatures, model: LogisticRegressionModel) -> LinearWeights:

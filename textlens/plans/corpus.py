@@ -50,9 +50,19 @@ class PreparedCorpus:
         return LinearWeights(self.features, tuple(stand_in_weights(self.features, self.spark)), 0.0)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows dealt out to all cores if their scan has fewer tasks than that.
+
+    For small tables that are one or two row groups. The scan of a large table
+    has more tasks and stays as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def labelled_rows(spark: SparkSession, tables_dir: str, seed: int = 42, train_percent: int = 70) -> DataFrame:
     """Clean rows of the corpus with ``split`` and ``tokens_clean``."""
-    return with_clean_tokens(with_split(clean_corpus(read_raw_tweets(spark, tables_dir)), "doc_id", seed, train_percent))
+    return with_clean_tokens(with_split(spread(clean_corpus(read_raw_tweets(spark, tables_dir))), "doc_id", seed, train_percent))
 
 
 def prepare_corpus(
@@ -67,8 +77,8 @@ def prepare_corpus(
     """Clean, split and tokenise the corpus, and fit the vocabulary and IDF on
     the training rows (the one eager step of the front half).
 
-    To use the fit again, pass the result on. ``partitions`` deals the rows out
-    before tokenising, which helps where a small table is one or two files.
+    To use the fit again, pass the result on. The rows are dealt out to
+    ``partitions`` before tokenising, by default to all cores if they are fewer.
     """
     return prepare_rows(clean_corpus(read_raw_tweets(spark, tables_dir)), vocab_size, min_df, seed, train_percent, partitions)
 
@@ -89,7 +99,7 @@ def prepare_rows(
     for name in ("doc_id", "target", "user"):
         if name not in clean.columns:
             clean = clean.withColumn(name, F.lit(None).cast("string"))
-    clean = clean.repartition(partitions) if partitions else clean
+    clean = clean.repartition(partitions) if partitions else spread(clean)
     keyed = clean.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.md5("text")))
     rows = with_clean_tokens(with_split(keyed, "_key", seed, train_percent).drop("_key"))
     features = fit_text_features(rows.where(F.col("split") == "train"), "tokens_clean", vocab_size, min_df)

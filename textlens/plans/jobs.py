@@ -12,15 +12,16 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators import evaluate
-from textlens.operators.models import rf_importances, rf_scores, term_weight_frame
+from textlens.operators.models import computed, persisted, rf_importances, scored_by_each, term_weight_frame
 from textlens.operators.prepare import clean_corpus
 from textlens.operators.terms import top_importance_terms, top_negative_terms, top_positive_terms, two_sided_terms
 from textlens.plans.corpus import PreparedCorpus, job_dir, prepare_corpus, prepare_rows
-from textlens.plans.models import LR_NAME, RF_NAME, fit_lr, fit_rf, lr_coefficients, lr_explanations
+from textlens.plans.models import LR_NAME, RF_NAME, fit_both, fit_lr, fit_rf, lr_coefficients, lr_explanations
 from textlens.sources.exports import parse_exports
 from textlens.sources.reports import write_json_lines, write_report_csv
 from textlens.sources.tables import RAW_COLUMNS, read_exports
@@ -65,17 +66,19 @@ def export_sentiment_run(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def _train_and_report(corpus: PreparedCorpus, feature_seconds: float, out: str) -> DataFrame:
     spark = corpus.spark
-    test = corpus.vectors("test")
-
-    lr = fit_lr(corpus)
-    lr_pred = lr.model.transform(test)
-    lr_run = evaluate.scored_run(LR_NAME, lr_pred, feature_seconds + lr.seconds)
-
-    rf = fit_rf(corpus)
-    rf_pred = rf_scores(rf.model, test)
-    rf_run = evaluate.scored_run(RF_NAME, rf_pred, feature_seconds + rf.seconds)
-
-    comparison = evaluate.model_comparison(spark, [lr_run, rf_run])
+    lr, rf = fit_both(corpus)
+    with persisted(corpus.vectors("test").select("text", "label", "tfidf"), StorageLevel.DISK_ONLY) as test:
+        vector_seconds = computed(test)
+        runs = [
+            evaluate.scored_run(name, fitted.model.transform(test), feature_seconds + fitted.seconds, vector_seconds)
+            for name, fitted in ((LR_NAME, lr), (RF_NAME, rf))
+        ]
+        comparison = evaluate.model_comparison(spark, runs)
+        write_json_lines(
+            lr_explanations(corpus, lr.model, test).select(*EXPLANATION_COLUMNS),
+            os.path.join(out, "tweet_level_explanations"),
+            limit=2000,
+        )
     write_report_csv(
         comparison.select(
             F.col("model").alias("Model"),
@@ -90,11 +93,6 @@ def _train_and_report(corpus: PreparedCorpus, feature_seconds: float, out: str)
     )
     _write_lr_terms(lr_coefficients(spark, corpus, lr.model), out)
     _write_rf_terms(term_weight_frame(spark, corpus.features, rf_importances(rf.model), "importance"), out)
-    write_json_lines(
-        lr_explanations(corpus, lr.model).select(*EXPLANATION_COLUMNS),
-        os.path.join(out, "tweet_level_explanations"),
-        limit=2000,
-    )
     return comparison
 
 
@@ -128,12 +126,6 @@ def explanation_export_job(spark: SparkSession, tables_dir: str, output_dir: str
 def confusion_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2x2 confusion counts on test rows for both fitted models (eight rows)."""
     corpus = prepare_corpus(spark, tables_dir)
-    test = corpus.vectors("test")
-    lr_pred = fit_lr(corpus).model.transform(test)
-    rf_pred = fit_rf(corpus).model.transform(test)
-    return (
-        evaluate.confusion_matrix(lr_pred)
-        .withColumn("model", F.lit(LR_NAME))
-        .unionByName(evaluate.confusion_matrix(rf_pred).withColumn("model", F.lit(RF_NAME)))
-        .select("model", "label", "prediction", "n")
-    )
+    lr, rf = fit_both(corpus)
+    scored = scored_by_each({LR_NAME: lr.model, RF_NAME: rf.model}, corpus.vectors("test"), "label")
+    return evaluate.confusion_matrix(scored, by=("model",))

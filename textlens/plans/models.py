@@ -29,6 +29,7 @@ from textlens.operators.models import (
     raw_text_model,
     rf_importances,
     rf_scores,
+    scored_by_each,
     term_weight_frame,
 )
 from textlens.operators.terms import top_importance_terms as top_importance
@@ -43,12 +44,17 @@ RF_NAME = "Random Forest"
 
 def fit_lr(corpus: PreparedCorpus, reg_param: float = 0.0, elastic_net: float = 0.0):
     """The logistic regression fitted on the corpus training rows."""
-    return fit_timed(logistic_regression(reg_param=reg_param, elastic_net=elastic_net), corpus.vectors("train"))
+    return fit_timed(corpus.vectors("train"), logistic_regression(reg_param=reg_param, elastic_net=elastic_net))[0]
 
 
 def fit_rf(corpus: PreparedCorpus):
     """The random forest fitted on the corpus training rows."""
-    return fit_timed(random_forest(), corpus.vectors("train"))
+    return fit_timed(corpus.vectors("train"), random_forest())[0]
+
+
+def fit_both(corpus: PreparedCorpus):
+    """The logistic regression and the forest, fitted on the same training vectors."""
+    return fit_timed(corpus.vectors("train"), logistic_regression(), random_forest())
 
 
 def lr_coefficients(spark: SparkSession, corpus: PreparedCorpus, model: LogisticRegressionModel) -> DataFrame:
@@ -101,9 +107,12 @@ def top_importance_terms(spark: SparkSession, tables_dir: str, k: int = 50) -> D
     return top_importance(rf_fit(spark, tables_dir), "importance", k)
 
 
-def lr_explanations(corpus: PreparedCorpus, model: LogisticRegressionModel) -> DataFrame:
-    """Test rows scored by the LR and explained by their top token contributions."""
-    scored = lr_scores(model, corpus.vectors("test"))
+def lr_explanations(corpus: PreparedCorpus, model: LogisticRegressionModel, test: DataFrame | None = None) -> DataFrame:
+    """Test rows scored by the LR and explained by their top token contributions.
+
+    ``test`` are the rows' vectors, if they are at hand.
+    """
+    scored = lr_scores(model, corpus.vectors("test") if test is None else test)
     return explain(scored, lr_linear_weights(corpus.features, model))
 
 
@@ -130,10 +139,11 @@ def contribution_additivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two rows per term: its LR coefficient and its forest importance."""
     corpus = prepare_corpus(spark, tables_dir)
-    lr = lr_coefficients(spark, corpus, fit_lr(corpus).model).select(
+    lr_model, rf_model = (fitted.model for fitted in fit_both(corpus))
+    lr = lr_coefficients(spark, corpus, lr_model).select(
         F.lit(LR_NAME).alias("model"), "term_index", "token", F.col("coefficient").alias("weight")
     )
-    rf = term_weight_frame(spark, corpus.features, rf_importances(fit_rf(corpus).model), "weight").select(
+    rf = term_weight_frame(spark, corpus.features, rf_importances(rf_model), "weight").select(
         F.lit(RF_NAME).alias("model"), "term_index", "token", "weight"
     )
     return lr.unionByName(rf)
@@ -145,7 +155,7 @@ def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both models score the same vectors in one projection, so no join is needed.
     """
     corpus = prepare_corpus(spark, tables_dir)
-    lr, rf = fit_lr(corpus).model, fit_rf(corpus).model
+    lr, rf = (fitted.model for fitted in fit_both(corpus))
     vec = corpus.vectors("test")
     lr.setPredictionCol("lr_prediction").setProbabilityCol("lr_probability").setRawPredictionCol("lr_raw")
     rf.setPredictionCol("rf_prediction").setProbabilityCol("rf_probability").setRawPredictionCol("rf_raw")
@@ -158,12 +168,11 @@ def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def l1_lr_comparison(spark: SparkSession, tables_dir: str, l1_reg: float = 0.02) -> DataFrame:
     """Test accuracy of unregularised LR, L1-regularised LR and the majority guess."""
     corpus = prepare_corpus(spark, tables_dir)
-    test = corpus.vectors("test")
-    rows = []
-    for name, reg, mix in (("unregularised", 0.0, 0.0), ("l1", l1_reg, 1.0)):
-        model = fit_lr(corpus, reg, mix).model
-        m = evaluate.classification_metrics(model.transform(test)).first()
-        rows.append((name, m["accuracy"]))
+    fitted = fit_timed(corpus.vectors("train"), logistic_regression(), logistic_regression(reg_param=l1_reg, elastic_net=1.0))
+    models = {name: fit.model for name, fit in zip(("unregularised", "l1"), fitted)}
+    metrics = evaluate.classification_metrics(scored_by_each(models, corpus.vectors("test"), "label"), by=("model",)).collect()
+    accuracy = {row["model"]: row["accuracy"] for row in metrics}
+    rows = [(name, accuracy.get(name, 0.0)) for name in models]
     train_counts = corpus.side("train").agg(
         F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).alias("pos"), F.count(F.lit(1)).alias("n")
     ).first()
@@ -186,23 +195,23 @@ def lr_regularization_sweep(spark: SparkSession, tables_dir: str, parallelism: i
 
     Training vectors are persisted once for the whole grid, and up to
     ``parallelism`` grid points are fitted at the same time (each fit is a
-    series of Spark jobs; concurrent jobs share the cluster's cores).
+    series of Spark jobs; concurrent jobs share the cluster's cores). All
+    models then score the test rows in one pass.
     """
     corpus = prepare_corpus(spark, tables_dir)
     train = corpus.vectors("train").select("tfidf", "label")
     test = corpus.vectors("test").select("tfidf", "label")
     grid = [(float(reg), float(mix)) for reg in SWEEP_REG_PARAMS for mix in SWEEP_ELASTIC_NETS]
 
-    def evaluate_point(point):
-        reg, mix = point
-        model = logistic_regression(reg_param=reg, elastic_net=mix).fit(data)
-        m = evaluate.classification_metrics(model.transform(test)).first()
-        nonzero = int(sum(1 for c in model.coefficients.toArray() if c != 0.0))
-        return (reg, mix, m["accuracy"], m["f1"], nonzero)
-
     with persisted(train) as data:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = list(pool.map(evaluate_point, grid))
+            fitted = list(pool.map(lambda point: logistic_regression(reg_param=point[0], elastic_net=point[1]).fit(data), grid))
+    models = {str(at): model for at, model in enumerate(fitted)}
+    metrics = {row["model"]: row for row in evaluate.classification_metrics(scored_by_each(models, test, "label"), by=("model",)).collect()}
+    rows = []
+    for (at, model), (reg, mix) in zip(models.items(), grid):
+        accuracy, f1 = (metrics[at]["accuracy"], metrics[at]["f1"]) if at in metrics else (0.0, 0.0)
+        rows.append((reg, mix, accuracy, f1, int(model.coefficients.numNonzeros())))
     schema = "reg_param double, elastic_net double, accuracy double, f1 double, nonzero_terms int"
     return spark.createDataFrame(rows, schema)
 
@@ -255,8 +264,8 @@ def model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = prepare_corpus(spark, tables_dir)
     test = corpus.vectors("test").select("tfidf", "label")
     rows = []
-    for name, model in ((LR_NAME, fit_lr(corpus).model), (RF_NAME, fit_rf(corpus).model)):
-        scored = model.transform(test).select("rawPrediction", "label").persist()
+    for name, fitted in zip((LR_NAME, RF_NAME), fit_both(corpus)):
+        scored = fitted.model.transform(test).select("rawPrediction", "label").persist()
         try:
             roc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
             pr = BinaryClassificationEvaluator(metricName="areaUnderPR").evaluate(scored)

@@ -84,7 +84,8 @@ def _unquoted(field: Column) -> Column:
 
 def parse_exports(files: DataFrame) -> DataFrame:
     """Every record of the export files: the six text columns, ``file_name``,
-    ``exported_at`` and ``width``, the number of fields the record had.
+    ``exported_at``, its ``position`` in the file and ``width``, the number of
+    fields it had.
 
     Parsed from the bytes where they lie. Files that are not UTF-8 are read as
     Latin-1, CR LF counts as a line feed, and a header line is no record. Fields a
@@ -93,10 +94,10 @@ def parse_exports(files: DataFrame) -> DataFrame:
     raw = F.col("content").cast("string")
     text = F.when(F.is_valid_utf8(raw), raw).otherwise(F.decode("content", "ISO-8859-1"))
     text = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), r"^\x{FEFF}", "")
-    records = files.select("file_name", "exported_at", F.explode(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0))).alias("record")).where("record <> ''")
+    records = files.select("file_name", "exported_at", F.posexplode(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0))).alias("position", "record")).where("record <> ''")
     fields = F.transform(F.regexp_extract_all("record", F.lit(FIELD_OF_RECORD), F.lit(0)), _unquoted)
-    records = records.select("file_name", "exported_at", fields.alias("fields")).where(F.col("fields") != F.array(*map(F.lit, RAW_COLUMNS)))
-    return records.select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(RAW_COLUMNS)], "file_name", "exported_at", F.size("fields").alias("width"))
+    records = records.select("file_name", "exported_at", "position", fields.alias("fields")).where(F.col("fields") != F.array(*map(F.lit, RAW_COLUMNS)))
+    return records.select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(RAW_COLUMNS)], "file_name", "exported_at", "position", F.size("fields").alias("width"))
 
 
 def scan_labeled_csv(files: DataFrame) -> DataFrame:
@@ -136,15 +137,14 @@ def ingest_exports(files: DataFrame, table_dir: str) -> DataFrame:
     return files.sparkSession.read.parquet(os.path.join(table_dir, "labelled"))
 
 
-def newest_per_id(records: DataFrame, order_cols: tuple[str, ...] = ("exported_at", "file_name")) -> DataFrame:
-    """Keep, for every id, the record from the newest export.
+def newest_per_id(records: DataFrame, order_cols: tuple[str, ...] = ("exported_at", "file_name", "position")) -> DataFrame:
+    """Keep, for every id, the last record of the newest export that has it.
 
     ``max_by`` sorts each task's records by id and hands on one per id, so an id
-    repeated across many files costs one partial row per map task. Ties inside one file are broken by the record's
-    content so the choice is deterministic.
+    repeated across many files costs one partial row per map task.
     """
     rec = F.struct(*[F.col(c) for c in records.columns])
-    key = F.struct(*[F.col(c) for c in order_cols], F.col("text"), F.col("target"), F.col("date"))
+    key = F.struct(*[F.col(c) for c in order_cols])
     return records.groupBy("id").agg(F.max_by(rec, key).alias("r")).select("r.*")
 
 
