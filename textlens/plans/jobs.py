@@ -53,11 +53,13 @@ def sentiment_model_run(spark: SparkSession, tables_dir: str, output_dir: str |
 def export_sentiment_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """:func:`sentiment_model_run` from raw export files, whose rows lose their id.
 
-    Adds ``train_rows`` and ``test_rows``. Equal texts share a side of the split.
+    Adds ``train_rows`` and ``test_rows``. Each record's side of the split is drawn
+    by its place, so repeated texts and ids fall on both sides.
     """
     out = job_dir(spark, "export_sentiment_run", output_dir)
     t0 = time.perf_counter()
-    corpus = prepare_rows(clean_corpus(parse_exports(read_exports(spark, tables_dir)).select(*RAW_COLUMNS)).drop("doc_id"))
+    records = parse_exports(read_exports(spark, tables_dir)).withColumn("id", F.concat_ws(":", "file_name", "position"))
+    corpus = prepare_rows(clean_corpus(records.select(*RAW_COLUMNS)))
     comparison = _train_and_report(corpus, time.perf_counter() - t0, out)
     sides = {row["split"]: row["count"] for row in corpus.rows.groupBy("split").count().collect()}
     counts = [F.lit(sides.get(side, 0)).cast("long").alias(f"{side}_rows") for side in ("train", "test")]

@@ -36,6 +36,7 @@ from textlens.operators.terms import top_importance_terms as top_importance
 from textlens.operators.terms import top_negative_terms as top_negative
 from textlens.operators.terms import top_positive_terms as top_positive
 from textlens.plans.corpus import PreparedCorpus, job_dir, prepare_corpus
+from textlens.sources.models import live_model
 from textlens.sources.tables import read_feed
 
 LR_NAME = "Logistic Regression"
@@ -234,10 +235,11 @@ def score_feed(model: PipelineModel, feed: DataFrame) -> DataFrame:
     return out.withColumn("probability", F.get(F.unwrap_udt("probability")["values"], 1))
 
 
-def score_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed delivery scored by the corpus-trained raw-text LR model."""
-    corpus = prepare_corpus(spark, tables_dir)
-    model = fit_raw_text_lr(corpus)
+def score_feed_batch(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Every feed delivery scored by the raw-text LR model: the live one of
+    ``models_dir``, or else one trained on the corpus now."""
+    model = live_model(spark, models_dir) if models_dir else None
+    model = model or fit_raw_text_lr(prepare_corpus(spark, tables_dir))
     return score_feed(model, read_feed(spark, tables_dir)).select("feed_seq", "tweet_id", "probability", "prediction")
 
 
