@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import textwrap
 from collections import Counter
 
@@ -255,6 +256,34 @@ def test_surrogates_of_national_phones_addresses_and_keys(spark):
     assert not [r.text for r, old in zip(new, secret) if old in r.text] and "1111" not in new[-1].text
 
 
+def test_surrogates_never_run_out(spark):
+    # Made-up credentials without letters to redraw, and more short numbers than there are of their length.
+    texts = ["password: ********", "password: ####", "пароль password: пароль", "password: ."] + [f"Tel. 3{k:03d}" for k in range(1000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in surrogates.with_surrogates(rows, "key").orderBy("doc_id").collect()]
+    assert len(set(new)) == len(new) and not set(new) & set(texts)
+    assert all(text.startswith("Tel. 3") and text[5:].isdigit() for text in new[4:]) and new[2].startswith("пароль password: ")
+
+
+def test_every_mention_of_a_person_and_a_number_is_replaced_alike(spark):
+    # Made-up people and numbers.
+    texts = [
+        "Mr John Smith left. John was late, said Smith. Johnny and Smithson stayed. Mrs Joan Smith came; Joan and John SMITH met.",
+        "Call +1 (545) 555-8582, (545) 555-8582 or 1-545-555-8582.",
+        "Call +49 30 12345678, Tel. 030 12345678 or Tel. 0049 30 12345678.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    people, american, german = (r.text for r in surrogates.with_surrogates(rows, "key").orderBy("doc_id").collect())
+    words = people.replace(".", "").replace(",", "").replace(";", "").split()
+    john, smith, joan = words[1], words[2], words[14]
+    assert people == texts[0].replace("Johnny", "?").replace("Smithson", "!").replace("John", john).replace("Smith", smith).replace("Joan", joan).replace("SMITH", smith.upper()).replace("?", "Johnny").replace("!", "Smithson")
+    assert len({john, smith, joan, "John", "Smith", "Joan"}) == 6
+    numbers = re.findall(r"[+(\d][\d ()-]+\d", american)
+    assert len({re.sub(r"\D", "", number)[-10:] for number in numbers}) == 1 and "555-8582" not in american and numbers[0].startswith("+1 (")
+    numbers = re.findall(r"[+\d][\d ]+\d", german)
+    assert len({number[-11:] for number in numbers}) == 1 and "12345678" not in german and [number[:-11] for number in numbers] == ["+49 ", "0", "0049 "]
+
+
 def test_quality_rules(spark, nothing):
     good = [(k, prose(k, 60 + k), "en", "s") for k in range(300)]
     bad = [(1000, " ".join(w + "###" for w in prose(5, 60).split()), "en", "s"), (1001, "short", "en", None), (1002, "a b c d e f " * 20, None, "s"), (1003, None, None, None)]

@@ -8,6 +8,7 @@ Each function takes ``(spark, tables_dir)``; the folder holds the Parquet tables
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return surrogates.with_surrogates(read_table(spark, tables_dir, "documents"), key=os.environ.get("SURROGATE_KEY", "corpus"))
+    """Set ``SURROGATE_KEY`` to get the same surrogates in every run; else each run draws a key."""
+    return surrogates.with_surrogates(read_table(spark, tables_dir, "documents"), key=os.environ.get("SURROGATE_KEY") or secrets.token_hex())
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,20 +38,47 @@ PATTERNS = {
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 MARKERS = rf"[@0-9]|(?i:password|passwd|pwd)|{KEY_LABEL}|{MALE}|{FEMALE}"
 
+# Country codes: one or two digits, or else three.
+COUNTRY_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+LETTERS = {"[a-z]": "abcdefghijklmnopqrstuvwxyz", "[а-яё]": "абвгдежзийклмнопрстуфхцчшщъыьэюя"}
+
 # Letters that names are made of, by script.
 CONSONANTS = {"latin": "bdfgklmnprstvz", "cyrillic": "бвгдзклмнпрстф"}
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 
 
+def entity_pattern(text: Column) -> Column:
+    """What is looked for in a text: the patterns, and as whole words the names that
+    follow a title anywhere in it. Ones of four letters or more also count in capitals."""
+    names = F.array_distinct(F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)))
+    names = F.array_union(names, F.transform(F.filter(names, lambda name: F.length(name) > 3), F.upper))
+    known = lambda names: F.when(F.size(names) > 0, F.concat(F.lit(rf"{ANY}|(?<!\p{{L}})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))).otherwise(ANY)
+    return F.transform(F.array(names), known)[0]
+
+
+def national_digits(phone: Column) -> Column:
+    """The digits of a phone number without country code and trunk prefix."""
+    digits = F.regexp_replace(phone, r"\D", "")
+    short = (
+        F.when(phone.startswith("+"), F.regexp_replace(digits, f"^{COUNTRY_CODE}0?", ""))
+        .when(phone.startswith("00"), F.regexp_replace(digits, f"^00{COUNTRY_CODE}0?", ""))
+        .otherwise(F.regexp_replace(digits, r"^(?:0|1(?=\d{10}$))", ""))
+    )
+    return F.when(short == "", digits).otherwise(short)
+
+
 def mentions(text: Column) -> Column:
     """The entities of a text in their order: ``at, mention, kind, entity``.
 
     ``entity`` is the same for all ways to write one: digits alone for phone and
-    card numbers, lower case otherwise. A name before another is a given name of
-    its title's gender.
+    card numbers (without a phone's country code), lower case otherwise. A name
+    before another is a given name of its title's gender; later mentions without
+    a title are the same person's.
     """
-    between, found = F.split(text, ANY), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    pattern = entity_pattern(text)
+    between, found = F.split(text, pattern), F.regexp_extract_all(text, pattern, F.lit(0))
     is_name = lambda value: value.rlike(r"^\p{L}+$")
+    titled = lambda before: F.coalesce(before.rlike(rf"(?:{MALE}|{FEMALE})$"), F.lit(False))
 
     def describe(parts: Column) -> Column:
         def one(value: Column, at: Column) -> Column:
@@ -68,15 +95,29 @@ def mentions(text: Column) -> Column:
                 .when(value.rlike(r"^[0-9]"), F.when(F.length(F.regexp_replace(value, r"\D", "")) < 13, "phone").otherwise("card"))
                 .when(given & title.rlike(rf"{MALE}$"), "male")
                 .when(given & title.rlike(rf"{FEMALE}$"), "female")
-                .otherwise("surname")
+                .when(titled(title) | ((title == " ") & titled(F.get(parts["between"], at - 1))), "surname")
+                .otherwise("name")
             )
             return F.struct(at.alias("at"), value.alias("mention"), kind.alias("kind"))
 
         return F.transform(parts["found"], one)
 
-    entity = lambda m: F.when(m["kind"].isin("phone", "card"), F.regexp_replace(m["mention"], r"\D", "")).when(m["kind"] == "secret", m["mention"]).otherwise(F.lower(m["mention"]))
-    described = F.transform(F.array(F.struct(between.alias("between"), found.alias("found"))), describe)[0]
-    return F.transform(described, lambda m: F.struct(m["at"].alias("at"), m["mention"].alias("mention"), m["kind"].alias("kind"), entity(m).alias("entity")))
+    def identify(all_mentions: Column) -> Column:
+        def one(m: Column) -> Column:
+            first = F.filter(all_mentions, lambda other: (F.lower(other["mention"]) == F.lower(m["mention"])) & other["kind"].isin("male", "female", "surname"))
+            kind = F.when(m["kind"] == "name", F.coalesce(F.get(first, F.lit(0))["kind"], F.lit("surname"))).otherwise(m["kind"])
+            entity = (
+                F.when(m["kind"] == "phone", national_digits(m["mention"]))
+                .when(m["kind"] == "card", F.regexp_replace(m["mention"], r"\D", ""))
+                .when(m["kind"] == "secret", m["mention"])
+                .otherwise(F.lower(m["mention"]))
+            )
+            return F.struct(m["at"].alias("at"), m["mention"].alias("mention"), kind.alias("kind"), entity.alias("entity"))
+
+        return F.transform(all_mentions, one)
+
+    described = F.transform(F.array(F.struct(between.alias("between"), found.alias("found"))), describe)
+    return F.transform(described, identify)[0]
 
 
 def _byte(digest: Column, at: Column) -> Column:
@@ -87,20 +128,19 @@ def _pick(letters: str, number: Column) -> Column:
     return F.substring(F.lit(letters), F.pmod(number, F.lit(len(letters))) + 1, F.lit(1))
 
 
-def _like(value: Column, digest: Column, kept: Column, lower: str = "abcdefghijklmnopqrstuvwxyz") -> Column:
-    """``value`` with every letter and digit after the first ``kept`` characters redrawn in its kind."""
+def _like(value: Column, digest: Column, kept: Column, added: int, lower: str = LETTERS["[a-z]"], others: bool = False) -> Column:
+    """``value`` with every letter and digit after the first ``kept`` characters redrawn
+    in its kind, and ``added`` digits. With ``others``, all other characters become letters."""
 
     def draw(char: Column, at: Column) -> Column:
         number = _byte(digest, at)
-        return (
-            F.when(at < kept, char)
-            .when(char.rlike("[0-9]"), _pick("0123456789", number))
-            .when(char.rlike("[a-z]"), _pick(lower, number))
-            .when(char.rlike("[A-Z]"), _pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", number))
-            .otherwise(char)
-        )
+        drawn = F.when(at < kept, char).when(char.rlike("[0-9]"), _pick("0123456789", number)).when(char.rlike("[a-z]"), _pick(lower, number))
+        drawn = drawn.when(char.rlike("[A-Z]"), _pick(LETTERS["[a-z]"].upper(), number))
+        if others:
+            drawn = drawn.when(F.lower(char).rlike("[а-яё]"), _pick(LETTERS["[а-яё]"], number)).otherwise(_pick(lower, number))
+        return drawn if others else drawn.otherwise(char)
 
-    return F.array_join(F.transform(F.split(value, ""), draw), "")
+    return F.array_join(F.transform(F.split(F.concat(value, F.lit("0" * added)), ""), draw), "")
 
 
 def _with_check_digit(number: Column) -> Column:
@@ -111,7 +151,7 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(entity: Column, kind: Column, digest: Column, attempt: Column) -> Column:
+def _name(entity: Column, kind: Column, digest: Column, attempt: int) -> Column:
     """A name in the entity's script, ending by gender; later attempts are longer."""
 
     def spell(script: str) -> Column:
@@ -123,19 +163,22 @@ def _name(entity: Column, kind: Column, digest: Column, attempt: Column) -> Colu
     return F.when(entity.rlike(r"\p{IsCyrillic}"), spell("cyrillic")).otherwise(spell("latin"))
 
 
-def draw(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of an entity: a function of the key, the entity and the attempt."""
-    digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, attempt.cast("string")), 512)
+def draw(kind: Column, entity: Column, attempt: int, key: str) -> Column:
+    """The surrogate of an entity: a function of the key, the entity and the attempt.
+
+    Every third attempt adds a digit, so that short values never run out.
+    """
+    digest, added = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, F.lit(str(attempt))), 512), attempt // 3
     domain = F.sha2(F.concat_ws("\n", F.lit(key), F.substring_index(entity, "@", -1)), 256)
     octets = F.concat_ws(".", F.pmod(_byte(digest, F.lit(0)), F.lit(223)) + 1, *[_byte(digest, F.lit(k)) for k in (1, 2, 3)])
     return (
-        F.when(kind == "email", F.concat(_like(F.substring_index(entity, "@", 1), digest, F.lit(0)), F.lit("@"), F.substring(domain, 1, 10), F.lit(".example")))
-        .when(kind == "ip", octets)
-        .when(kind == "ipv6", F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(digest, 4 * k + 1, 4)) for k in range(6)]))
-        .when(kind == "phone", _like(entity, digest, F.lit(1)))
-        .when(kind == "card", _with_check_digit(_like(entity, digest, F.lit(1))))
-        .when(kind == "hex", _like(entity, digest, F.lit(0), "abcdef"))
-        .when(kind == "secret", _like(entity, digest, F.when(entity.startswith("AKIA"), 4).otherwise(0)))
+        F.when(kind == "email", F.concat(_like(F.substring_index(entity, "@", 1), digest, F.lit(0), added), F.lit("@"), F.substring(domain, 1, 10), F.lit(".example")))
+        .when((kind == "ip") & F.lit(added < 3), octets)
+        .when(kind.isin("ip", "ipv6"), F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(digest, 4 * k + 1, 4)) for k in range(6)]))
+        .when(kind == "phone", _like(entity, digest, F.lit(1), added))
+        .when(kind == "card", _with_check_digit(_like(entity, digest, F.lit(1), added)))
+        .when(kind == "hex", _like(entity, digest, F.lit(0), added, "abcdef"))
+        .when(kind == "secret", _like(entity, digest, F.when(entity.startswith("AKIA"), 4).otherwise(0), added, others=True))
         .otherwise(_name(entity, kind, digest, attempt))
     )
 
@@ -149,7 +192,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     entities = stored(entities.distinct())
     pending, fixed, attempt = entities, None, 0
     while not pending.isEmpty():
-        drawn = stored(pending.select("kind", "entity", draw(F.col("kind"), F.col("entity"), F.lit(attempt), key).alias("surrogate")))
+        drawn = stored(pending.select("kind", "entity", draw(F.col("kind"), F.col("entity"), attempt, key).alias("surrogate")))
         used = entities.select("kind", F.col("entity").alias("surrogate"))
         if fixed is not None:
             used = used.union(fixed.select("kind", "surrogate"))
@@ -161,28 +204,31 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     return fixed if fixed is not None else entities.select("kind", "entity", F.col("entity").alias("surrogate"))
 
 
-def _written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """A surrogate in the way its mention is written: separators, capitals."""
-    digit_number = lambda at: F.length(F.regexp_replace(F.substring(mention, F.lit(1), at + 1), r"\D", ""))
-    spaced = F.array_join(F.transform(F.split(mention, ""), lambda char, at: F.when(char.rlike("[0-9]"), F.substring(surrogate, digit_number(at), F.lit(1))).otherwise(char)), "")
+def _written_like(mention: Column, kind: Column, entity: Column, surrogate: Column) -> Column:
+    """A surrogate in the way its mention is written: country code, separators, capitals."""
+    digits = lambda text: F.length(F.regexp_replace(text, r"\D", ""))
+    place = lambda at: digits(F.substring(mention, F.lit(1), at + 1)) - digits(mention) + F.length(entity)
+    redrawn = lambda char, at: F.when(char.rlike("[0-9]") & (place(at) > 0), F.substring(surrogate, place(at), F.lit(1))).otherwise(char)
+    spaced = F.concat(F.array_join(F.transform(F.split(mention, ""), redrawn), ""), F.substring(surrogate, F.length(entity) + 1, F.length(surrogate)))
     named = F.when((F.upper(mention) == mention) & (F.length(mention) > 1), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     return F.when(kind.isin("phone", "card"), spaced).when(kind.isin("male", "female", "surname"), named).otherwise(surrogate)
 
 
 def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     """The documents with e-mail and IP addresses, phone and card numbers,
-    credentials and titled names replaced, and ``n_replaced``.
+    credentials and names replaced, and ``n_replaced``.
 
-    Needs ``doc_id`` (unique) and ``text``; other columns stay. An entity has the
-    same surrogate everywhere, and no two share one. Whoever lacks ``key`` cannot
-    derive them. Null texts stay null.
+    Needs ``doc_id`` (unique) and ``text``; other columns stay. A name is found by
+    a title before it, and then replaced throughout the document. An entity has
+    the same surrogate everywhere, and no two share one. Whoever lacks ``key``
+    cannot derive them. Null texts stay null.
     """
     marked = documents.where(F.col("text").rlike(MARKERS))
     found = stored(marked.select("doc_id", F.inline(mentions(F.col("text")))))
     known = assign_surrogates(found.select("kind", "entity"), key)
-    written = found.join(known, ["kind", "entity"]).select("doc_id", "at", _written_like(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("value"))
+    written = found.join(known, ["kind", "entity"]).select("doc_id", "at", _written_like(*map(F.col, ("mention", "kind", "entity", "surrogate"))).alias("value"))
     written = written.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("_values"))
-    between = F.split("text", ANY)
+    between = F.split("text", entity_pattern(F.col("text")))
     mixed = F.transform(F.array(between), lambda parts: F.array_join(F.transform(parts, lambda part, at: F.concat(part, F.coalesce(F.get("_values", at)["value"], F.lit("")))), ""))[0]
     text = F.when(F.col("_values").isNull(), F.col("text")).otherwise(mixed)
     columns = [text.alias("text") if name == "text" else F.col(f"`{name}`") for name in documents.columns if name != "n_replaced"]
