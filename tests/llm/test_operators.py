@@ -138,8 +138,40 @@ def test_barely_similar_lines_share_a_band(spark):
     word = lambda length: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(length))
     lines = [word(84) for _ in range(400)]
     rows = [(k, line) for k, line in enumerate(lines)] + [(400 + k, line + word(20)) for k, line in enumerate(lines)]
-    bands = {r.id: r.bands for r in line_dedup.line_bands(spark.createDataFrame(rows, "id long, line string")).collect()}
-    assert sum(bool(set(bands[k]) & set(bands[400 + k])) for k in range(400)) >= 392
+    bands = {}
+    for r in line_dedup.line_bands(spark.createDataFrame(rows, "id long, line string")).collect():
+        bands.setdefault(r.id, set()).add(r.band)
+    assert sum(bool(bands[k] & bands[400 + k]) for k in range(400)) >= 392
+
+
+def test_line_groups_match_a_comparison_of_all_pairs(spark):
+    """Made-up documents of original lines, edited, equal and blank ones, some with CR LF line ends."""
+    draw = random.Random(12)
+    base = [prose(900 + k, draw.randrange(3, 14)) for k in range(40)]
+
+    def edited(line):
+        for _ in range(draw.choice((0, 0, 1, 1, 2, 5))):
+            at = draw.randrange(len(line))
+            line = line[:at] + draw.choice("xyz ") + line[at + 1 :]
+        return draw.choice(("", "  ", "\t")) + draw.choice((line, line.upper()))
+
+    texts = [draw.choice(("\n", "\r\n")).join(draw.choice(("", "\t", "ok", edited(draw.choice(base)))) for _ in range(9)) for _ in range(60)]
+    plain = [(doc, at, line.lower().strip()) for doc, text in enumerate(texts) for at, line in enumerate(text.split("\n"))]
+    runs = {line: {line[i : i + 5] for i in range(len(line) - 4)} for *_, line in plain if line}
+    group = {line: line for line in runs}
+    for x in runs:
+        for y in runs:
+            if x < y and runs[x] & runs[y] and 10 * len(runs[x] & runs[y]) >= 8 * len(runs[x] | runs[y]):
+                old, new = group[y], group[x]
+                group = {line: new if name == old else name for line, name in group.items()}
+    seen, kept = set(), set()
+    for doc, at, line in plain:
+        if not line or group[line] not in seen:
+            kept.add((doc, at))
+            seen |= {group[line]} if line else set()
+    wanted = ["\n".join(line for at, line in enumerate(text.split("\n")) if (doc, at) in kept) for doc, text in enumerate(texts)]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in found.orderBy("doc_id").collect()] == wanted
 
 
 def test_packing(documents, nothing):

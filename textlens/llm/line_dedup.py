@@ -9,9 +9,29 @@ from textlens.llm.components import connected_components
 from textlens.llm.storage import stored
 
 
+BLANKS = " \t\r\v\f"
+
+# Runs of five characters, in an encoding with four bytes for each.
+CHARACTER, RUN = 4, 5 * 4
+
+
+def trimmed(line: Column) -> Column:
+    """A line without outer blanks, the carriage return of a CR LF line end included."""
+    return F.trim(line, F.lit(BLANKS))
+
+
 def plain_lines(text: Column) -> Column:
     """A text's lines as they are compared: in lower case, without outer blanks."""
-    return F.transform(F.split(F.lower(text), "\n"), F.trim)
+    return F.transform(F.split(F.lower(text), "\n"), trimmed)
+
+
+def run_starts(code: Column) -> Column:
+    """Where each run of five characters of an encoded line starts; null for shorter lines."""
+    return F.when(F.octet_length(code) >= RUN, F.sequence(F.lit(1), F.octet_length(code) - RUN + 1, F.lit(CHARACTER)))
+
+
+def run_hash(code: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(code, start, F.lit(RUN)))
 
 
 def character_shingles(line: Column) -> Column:
@@ -19,23 +39,28 @@ def character_shingles(line: Column) -> Column:
 
     A shorter line has none, so only equal lines are its duplicates.
     """
-    return F.transform(F.regexp_extract_all(line, F.lit("(?s)(?=(.{5}))"), F.lit(1)), lambda run: F.xxhash64(run))
+    hashes = lambda code: F.transform(F.coalesce(run_starts(code), F.array().cast("array<int>")), lambda start: run_hash(code, start))
+    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
-def line_bands(lines: DataFrame, bands: int = 10, rows: int = 4) -> DataFrame:
-    """``id, copies, bands``: MinHash signatures of the ``line`` of each ``id``, cut into bands.
+def line_bands(lines: DataFrame, parts: int = 5, bands: int = 2, rows: int = 4) -> DataFrame:
+    """``id, copies, band``: the MinHash bands of the ``line`` of each ``id``.
 
-    Ten bands of four find a pair with a similarity of 0.8 with a probability
-    of 0.995. Equal lines are first aggregated to one with its number of
-    ``copies``, which leaves each line whole in one task, so signatures are not
-    shuffled.
+    A line's shingles fall into five parts by their hash, and each part has two
+    bands: its least hash in each of four random orders. Every order agrees for two
+    lines with the probability of their similarity, so a pair at 0.8 shares one of
+    the ten bands with a probability of about 0.995. Equal lines are first
+    aggregated to one with its number of ``copies``, which leaves each line whole
+    in one task, so shingles are not shuffled.
     """
     once = lines.groupBy("id").agg(F.count("*").alias("copies"), F.min("line").alias("line"))
-    hashed = once.select("id", "copies", F.explode(character_shingles(F.col("line"))).alias("hash"))
-    # Flipping the bits of a random mask reorders the hashes, so each mask's least hash is a draw of its own.
+    encoded = once.select("id", "copies", F.encode("line", "UTF-32").alias("code"))
+    hashed = encoded.select("id", "copies", "code", F.explode(run_starts(F.col("code"))).alias("start")).select("id", "copies", run_hash(F.col("code"), F.col("start")).alias("hash"))
+    # Flipping the bits of a random mask reorders the hashes.
     least = [F.min(F.col("hash").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"m{k}") for k in range(bands * rows)]
-    keys = [F.xxhash64(F.lit(band), *[f"m{band * rows + k}" for k in range(rows)]) for band in range(bands)]
-    return hashed.groupBy("id").agg(F.min("copies").alias("copies"), *least).select("id", "copies", F.array(*keys).alias("bands"))
+    signed = hashed.groupBy("id", F.pmod("hash", F.lit(parts)).alias("part")).agg(F.min("copies").alias("copies"), *least)
+    keys = [F.xxhash64("part", F.lit(band), *[f"m{band * rows + k}" for k in range(rows)]) for band in range(bands)]
+    return signed.select("id", "copies", F.explode(F.array(*keys)).alias("band"))
 
 
 def near_lines(documents: DataFrame, lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
@@ -48,7 +73,7 @@ def near_lines(documents: DataFrame, lines: DataFrame, distinct: DataFrame, simi
     difference (see :func:`sharing_differences`). Only lines that are compared
     are fetched from their documents.
     """
-    banded = stored(line_bands(lines)).select("id", "copies", F.explode("bands").alias("band"))
+    banded = stored(line_bands(lines))
     heads = banded.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("copies", "id")).alias("head")).where("size > 1")
     members = stored(banded.join(heads.select("band", F.col("head.id").alias("head")), "band").where("id <> head").select("id", "head").distinct())
     compared = members.select("id").union(members.select("head")).distinct()
@@ -71,16 +96,12 @@ def _compared(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     the room of the sets.
     """
     side = lambda name: lines.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
-    sets = F.struct(*[F.array_distinct(character_shingles(F.col(f"{name}_line"))).alias(name) for name in ("a", "b")])
-
-    def compare(both: Column) -> Column:
-        added, removed = (F.array_sort(F.array_except(both[x], both[y])) for x, y in ("ab", "ba"))
-        return F.struct(F.size(both["a"]).alias("size"), F.size(both["b"]).alias("other"), F.size(added).alias("added"), F.concat(added, removed).alias("difference"))
-
-    shared = F.col("found.size") - F.col("found.added")
-    similar = (1 + similarity) * shared + 1e-9 >= similarity * (F.col("found.size") + F.col("found.other"))
-    found = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.transform(F.array(sets), compare)[0].alias("found"))
-    return found.select("a", "b", similar.alias("similar"), "found.size", "found.difference")
+    sets = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", *[F.array_distinct(character_shingles(F.col(f"{name}_line"))).alias(f"{name}_set") for name in ("a", "b")])
+    added, removed = (F.sort_array(F.array_except(f"{x}_set", f"{y}_set")) for x, y in ("ab", "ba"))
+    found = sets.select("a", "b", F.size("a_set").alias("size"), F.size("b_set").alias("other"), added.alias("added"), removed.alias("removed"))
+    shared = F.col("size") - F.size("added")
+    similar = (1 + similarity) * shared + 1e-9 >= similarity * (F.col("size") + F.col("other"))
+    return found.select("a", "b", similar.alias("similar"), "size", F.concat("added", "removed").alias("difference"))
 
 
 def sharing_differences(tried: DataFrame, similarity: float) -> DataFrame:
@@ -113,6 +134,8 @@ def sharing_differences(tried: DataFrame, similarity: float) -> DataFrame:
         rows = rows.select("*", F.posexplode("first").alias("at", "shared")).drop("first")
         return rows.withColumn(f"{name}_left", F.col(f"{name}_differing") - F.col("at")).drop("at")
 
+    several = tried.groupBy("b").agg(F.count("*").alias("members"), F.bool_and("similar").alias("all")).where("members > 1 AND NOT all")
+    tried = tried.join(several.select("b"), "b", "left_semi")
     apart = postings(tried.where("NOT similar"), "a", lacking)
     near = postings(tried, "b", F.least(lacking, overlap))
     bits = sum((F.bit_count(F.col(f"a{lane}").bitwiseXOR(F.col(f"b{lane}"))) for lane in range(1, 4)), F.bit_count(F.col("a0").bitwiseXOR(F.col("b0"))))
@@ -127,7 +150,8 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Dat
 
     Needs ``doc_id`` (unique) and ``text``; other columns stay as they are. Of
     lines that are equal or linked by similarity over any number of steps, the
-    first stays, by ``doc_id`` and then position. Blank lines stay. Documents
+    first stays, by ``doc_id`` and then position. Blank lines stay, also ones of
+    tabs or a carriage return, and such outer blanks make no line differ. Documents
     that lose every line with a word are left with their blank ones; null texts
     stay null.
     """
@@ -137,7 +161,7 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Dat
     firsts = distinct.join(groups, F.col("id") == F.col("node"), "left").groupBy(F.coalesce("component", "id")).agg(F.min("first").alias("first"))
     kept = firsts.select("first.*").groupBy("doc_id").agg(F.collect_set("at").alias("_kept_lines"))
 
-    blank = lambda line: F.trim(line) == ""
+    blank = lambda line: trimmed(line) == ""
     left = F.filter(F.split("text", "\n"), lambda line, at: blank(line) | F.array_contains(F.coalesce("_kept_lines", F.array().cast("array<int>")), at))
     text = F.when(F.col("text").isNotNull(), F.array_join(left, "\n"))
     joined = documents.join(kept, "doc_id", "left")
