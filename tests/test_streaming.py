@@ -1,5 +1,6 @@
 """Feed streams: final results match reference SQL, across batches and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -11,6 +12,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
 from textlens.sources.tables import FEED_SCHEMA, read_feed
 from textlens.streaming import jobs as streams
+from textlens.streaming.operators import late_rows_in_batch
 from textlens.streaming.sinks import await_all, read_feed_stream
 
 CASES = {
@@ -57,14 +59,14 @@ def test_first_delivery_survives_batches_and_restart(spark):
     work = tempfile.mkdtemp(prefix="run-dedup-")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     # First run stops after two files; the restart picks up the rest.
-    q = streams.start_feed_dedup(read_feed_stream(spark, land, 1), land, out, ck, available_now=False)
+    q = streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck, available_now=False)
     deadline = time.time() + 180
     while time.time() < deadline and not (q.lastProgress and q.lastProgress["batchId"] >= 1):
         time.sleep(0.2)
     q.stop()
     partial = streams.read_first_deliveries(spark, out).count()
     assert partial < spark.read.parquet(land).dropDuplicates(["tweet_id"]).count()
-    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), land, out, ck))
+    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck))
     assert_same_rows(streams.read_first_deliveries(spark, out), streams.FEED_DEDUP_SQL, folder)
 
 
@@ -98,15 +100,38 @@ def test_first_delivery_prefers_smallest_feed_seq_within_a_batch(spark):
         os.utime(target, (1_000_000 + i, 1_000_000 + i))
     work = tempfile.mkdtemp(prefix="run-first-")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
-    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), land, out, ck))
+    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck))
     got = sorted((r["tweet_id"], r["feed_seq"], r["text"]) for r in streams.read_first_deliveries(spark, out).collect())
     assert got == [(7, 2, "first"), (8, 3, None)]
 
 
+def test_later_batches_do_not_open_earlier_files(spark):
+    land, work = _landing(spark, tables_dir("odd"), 4), tempfile.mkdtemp(prefix="run-files-")
+    later = [os.path.join(land, f"feed_{i:04d}.parquet") for i in (2, 3)]
+    for path in later:
+        os.rename(path, path + ".waiting")
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck))
+    for i in (0, 1):  # made unreadable: opening one of them again would fail
+        with open(os.path.join(land, f"feed_{i:04d}.parquet"), "wb") as file:
+            file.write(b"no longer a table")
+        os.utime(file.name, (1_000_000 + i, 1_000_000 + i))
+    for path in later:
+        os.rename(path + ".waiting", path)
+    await_all(streams.start_feed_dedup(read_feed_stream(spark, land, 1), out, ck))
+    assert_same_rows(streams.read_first_deliveries(spark, out), streams.FEED_DEDUP_SQL, tables_dir("odd"))
+
+
+def test_late_rows_blocks_follow_gaps_in_the_numbers(spark):
+    """Made-up deliveries, the last of which has a far higher number."""
+    rows = [(k if k < 99 else 10**15, k, dt.datetime(2026, 7, 6, 12 if k % 3 else 1, k % 60)) for k in range(100)]
+    feed = spark.createDataFrame(rows, "feed_seq long, tweet_id long, created_at timestamp").withColumn("arrived_at", F.col("created_at"))
+    late = [late_rows_in_batch(feed, None, rows_per_block=size).orderBy("feed_seq").collect() for size in (10**9, 10)]
+    assert late[0] == late[1] and len(late[0]) == 33
+
+
 def test_late_rows_match_with_small_blocks(spark):
     """Many small blocks give the same answer as one block (made-up block size)."""
-    from textlens.streaming.operators import late_rows_in_batch
-
     folder = tables_dir("odd")
     feed = read_feed(spark, folder)
     one = late_rows_in_batch(feed, None, rows_per_block=10**9)

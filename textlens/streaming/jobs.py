@@ -54,10 +54,10 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- deduplication and late data ---------------------------------------------
-def start_feed_dedup(feed: DataFrame, source: str, out: str, checkpoint: str, available_now: bool = True):
+def start_feed_dedup(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Append each tweet's first delivery to the table at ``out``, once per tweet."""
     return start_first_deliveries(
-        feed, source, checkpoint, lambda rows, batch_id: write_batch(rows, out, batch_id), available_now
+        feed, checkpoint, lambda rows, batch_id: write_batch(rows, out, batch_id), available_now
     )
 
 
@@ -69,7 +69,7 @@ def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
 def feed_dedup_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each tweet's first delivery, appended to an output table as the feed streams in."""
     out, ck = _paths(spark, "feed_dedup_stream", work_dir)
-    await_all(start_feed_dedup(_feed(spark, tables_dir), _feed_path(tables_dir), out, ck))
+    await_all(start_feed_dedup(_feed(spark, tables_dir), out, ck))
     return read_first_deliveries(spark, out)
 
 
@@ -168,7 +168,6 @@ def feed_window_top_tokens(spark: SparkSession, tables_dir: str, work_dir: str |
     await_all(
         start_first_deliveries(
             _feed(spark, tables_dir),
-            _feed_path(tables_dir),
             ck,
             lambda rows, batch_id: write_batch(window_token_increments(rows), out, batch_id),
         )
@@ -207,7 +206,6 @@ def feed_window_polarity_counts(spark: SparkSession, tables_dir: str, work_dir:
     await_all(
         start_first_deliveries(
             _feed(spark, tables_dir),
-            _feed_path(tables_dir),
             ck,
             lambda rows, batch_id: write_batch(window_polarity_increments(rows, model), out, batch_id),
         )
@@ -233,7 +231,7 @@ SCORED_FEED_SCHEMA = "tweet_id bigint, created_at timestamp, user string, probab
 
 
 def start_feed_scoring(
-    feed: DataFrame, source: str, model: PipelineModel, out: str, checkpoint: str, available_now: bool = True
+    feed: DataFrame, model: PipelineModel, out: str, checkpoint: str, available_now: bool = True
 ):
     """Score each tweet's first delivery and append it to the table at ``out``, once per tweet."""
 
@@ -241,7 +239,7 @@ def start_feed_scoring(
         scored = score_feed(model, first).select("tweet_id", "created_at", "user", "probability", "prediction")
         write_batch(scored, out, batch_id)
 
-    return start_first_deliveries(feed, source, checkpoint, score_batch, available_now)
+    return start_first_deliveries(feed, checkpoint, score_batch, available_now)
 
 
 def feed_scoring_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -257,7 +255,7 @@ def feed_scoring_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
     else:
         model = fit_raw_text_lr(prepare_corpus(spark, tables_dir))
         model.write().overwrite().save(model_path)
-    await_all(start_feed_scoring(_feed(spark, tables_dir), _feed_path(tables_dir), model, out, ck))
+    await_all(start_feed_scoring(_feed(spark, tables_dir), model, out, ck))
     return read_or_empty(spark, out, SCORED_FEED_SCHEMA)
 
 

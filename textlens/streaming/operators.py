@@ -7,8 +7,11 @@ through Spark's checkpointed state.
 
 from __future__ import annotations
 
+import math
 import os
+from urllib.parse import unquote
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,20 +20,20 @@ from textlens.sources.tables import FEED_SCHEMA
 
 
 def first_seen_updates(feed: DataFrame) -> DataFrame:
-    """Per tweet_id: its smallest feed_seq so far and the micro-batch times at
-    which it was first and last seen.
+    """Per tweet_id: its smallest feed_seq so far with the file it lies in, and the
+    micro-batch times at which it was first and last seen.
 
     Run it as a streaming aggregate in update mode. The state per tweet is a
-    few numbers, not the tweet's row. ``current_timestamp()`` is the
+    few values, not the tweet's row. ``current_timestamp()`` is the
     micro-batch's time, which Spark records in its offset log, so a replayed
     batch sees the same value. ``min``/``max`` are JVM aggregates with map-side
     partial aggregation: no Python runs per key.
     """
     return (
-        feed.withColumn("_batch_time", F.current_timestamp())
+        feed.select("tweet_id", F.struct("feed_seq", "_metadata.file_path").alias("_place"), F.current_timestamp().alias("_batch_time"))
         .groupBy("tweet_id")
         .agg(
-            F.min("feed_seq").alias("first_seq"),
+            F.min("_place").alias("_first"),
             F.min("_batch_time").alias("_first_seen"),
             F.max("_batch_time").alias("_last_seen"),
         )
@@ -38,34 +41,31 @@ def first_seen_updates(feed: DataFrame) -> DataFrame:
 
 
 def newly_seen_keys(updates: DataFrame) -> DataFrame:
-    """From one batch of :func:`first_seen_updates`, ``(tweet_id, feed_seq)`` of
-    the first delivery of each tweet seen for the first time in that batch.
+    """From one batch of :func:`first_seen_updates`, ``tweet_id, feed_seq, file_path``
+    of the first delivery of each tweet seen for the first time in that batch.
 
     Within the batch the smallest feed_seq wins; a redelivery of a tweet seen in
     an earlier batch updates its key but is dropped here, so across all batches
     every tweet_id appears exactly once.
     """
-    return updates.where(F.col("_first_seen") == F.col("_last_seen")).select(
-        "tweet_id", F.col("first_seq").alias("feed_seq")
-    )
+    return updates.where(F.col("_first_seen") == F.col("_last_seen")).select("tweet_id", "_first.*")
 
 
-def rows_for_keys(spark: SparkSession, keys: DataFrame, source: str) -> DataFrame:
-    """The feed rows with these ``(tweet_id, feed_seq)`` keys, read from the feed
-    files within the keys' feed_seq range only (Parquet statistics skip the
-    files of other batches)."""
-    lo, hi = keys.agg(F.min("feed_seq"), F.max("feed_seq")).first()
-    if lo is None:
+def rows_for_keys(spark: SparkSession, keys: DataFrame) -> DataFrame:
+    """The feed rows with these ``(tweet_id, feed_seq)`` keys, read from the files
+    that hold them. No other file of the feed is listed or opened."""
+    files = [unquote(row.file_path) for row in keys.select("file_path").distinct().collect()]
+    if not files:
         return spark.createDataFrame([], FEED_SCHEMA)
-    rows = spark.read.schema(FEED_SCHEMA).parquet(source).where(F.col("feed_seq").between(lo, hi))
+    rows = spark.read.schema(FEED_SCHEMA).parquet(*files)
     return rows.join(keys, ["tweet_id", "feed_seq"], "left_semi").select(*FEED_SCHEMA.names)
 
 
-def start_first_deliveries(feed: DataFrame, source: str, checkpoint: str, handle_batch, available_now: bool = True):
+def start_first_deliveries(feed: DataFrame, checkpoint: str, handle_batch, available_now: bool = True):
     """Run ``handle_batch(first_deliveries, batch_id)`` for each micro-batch of
-    the feed stream read from ``source``.
+    the feed, a stream of files.
 
-    The stream's state holds a few numbers per tweet; the full rows of the
+    The stream's state holds a few values per tweet; the full rows of the
     tweets first seen in a batch are fetched from that batch's files.
     """
     spark = feed.sparkSession
@@ -74,7 +74,7 @@ def start_first_deliveries(feed: DataFrame, source: str, checkpoint: str, handle
         # Persist so the stateful batch plan is evaluated once.
         keys = newly_seen_keys(updates).persist()
         try:
-            handle_batch(rows_for_keys(spark, keys, source), batch_id)
+            handle_batch(rows_for_keys(spark, keys), batch_id)
         finally:
             keys.unpersist()
 
@@ -110,20 +110,21 @@ def late_rows_in_batch(
 
     A delivery's watermark is the latest created_at among deliveries with a
     smaller feed_seq, minus ``allowance``. The running maximum is a two-level
-    prefix scan: the batch's feed_seq range is cut into equal-width blocks
-    (about ``rows_per_block`` rows each for dense sequence numbers, never more
-    than ``MAX_BLOCKS`` blocks); a window partitioned by block gives the running
+    prefix scan: the batch is cut by approximate quantiles of feed_seq into blocks
+    of about ``rows_per_block`` rows, however its numbers are spread (and never
+    more than ``MAX_BLOCKS`` blocks); a window partitioned by block gives the running
     maximum inside each block, and the small table of block maxima gives the
     maximum of all earlier blocks. No step funnels the batch through one task,
     and the broadcast block table is bounded by ``MAX_BLOCKS`` rows.
     ``previous_max`` carries the maximum over earlier batches.
     """
-    bounds = batch.agg(F.min("feed_seq").alias("lo"), F.max("feed_seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not bounds["n"]:
+    n = batch.count()
+    if not n:
         return batch.select("feed_seq", "tweet_id", "created_at", "arrived_at", F.lit(None).cast("timestamp").alias("watermark")).limit(0)
-    n_blocks = max(1, min(MAX_BLOCKS, -(-bounds["n"] // rows_per_block)))
-    width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // n_blocks))
-    rows = batch.withColumn("_block", F.floor((F.col("feed_seq") - F.lit(bounds["lo"])) / F.lit(width)))
+    n_blocks = min(MAX_BLOCKS, -(-n // rows_per_block))
+    cuts = batch.approxQuantile("feed_seq", [at / n_blocks for at in range(1, n_blocks)], 0.1 / n_blocks) if n_blocks > 1 else []
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    rows = Bucketizer(splits=splits, inputCol="feed_seq", outputCol="_block").transform(batch) if cuts else batch.withColumn("_block", F.lit(0.0))
     in_block = Window.partitionBy("_block").orderBy("feed_seq").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_in_block_max", F.max("created_at").over(in_block))
     blocks = rows.groupBy("_block").agg(F.max("created_at").alias("_block_max"))
