@@ -343,6 +343,18 @@ def test_small_sources_are_judged_within_their_language(spark):
     assert sum(r.doc_id >= 1000 for r in rows) >= 145 and len(rows) >= 730
 
 
+def test_labels_of_a_site_count_for_its_other_documents(spark):
+    """Made-up documents of one kind: whether they are good depends on the site alone."""
+    sites = {"good": 1, "bad": 0, "mixed": None}
+    texts = [(k, prose(k, 60 + k % 20), site) for k, site in enumerate(list(sites) * 100)] + [(900, prose(900, 70), "unknown")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(k, k // 3 % 2 if sites[site] is None else sites[site]) for k, _, site in texts[:210]], "doc_id long, quality int")
+    judged = {r.doc_id: r.quality for r in classifier.site_quality(rows, labels, F.col("source"), F.lit(None)).collect()}
+    held_out = lambda name: [judged[k] for k, _, site in texts[210:] if site == name]
+    assert min(held_out("good")) > 0.7 and max(held_out("bad")) < 0.3 and 0.2 < sum(held_out("mixed")) / 30 < 0.8
+    assert 0.2 < judged[900] < 0.8 and len(judged) == 301
+
+
 def test_site_quality_on_held_out_documents(spark, nothing):
     texts = [(k, prose(k, 80) if k % 4 else prose(k, 80).upper().replace(" ", "!! "), f"s{k % 3}") for k in range(200)]
     rows = spark.createDataFrame(texts + [(900, None, None), (901, "", "s1")], "doc_id long, text string, source string")

@@ -44,55 +44,72 @@ def site_quality(
     """Every document's probability of being good: ``doc_id, text_score, quality, kept``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null is no label).
-    A logistic regression on text features, fitted on at most ``max_labelled``
-    labelled documents (those with the smallest hash), gives ``text_score``.
-    ``host`` and ``path`` (a part of the host) name the document's site. A
-    path's mean score is shrunk towards its host's, and the host's towards the
-    mean of all, the more the fewer documents it has; how strongly follows from
-    how much sites differ. The path's record, without the document itself, is
+    ``text_score`` comes from two logistic regressions on the text's shape, each
+    fitted on half of at most ``max_labelled`` labelled documents (those with the
+    smallest hash). No document is scored by the one that saw its label.
+
+    ``host`` and ``path`` (a part of the host) name the document's site. The share
+    of good labels of a path is shrunk towards its host's, and the host's towards
+    that of all, the more the fewer labels it has; how strongly follows from how
+    much sites differ. The path's record, without the document's own label, is
     the prior that the text evidence then updates.
 
     Null hosts and paths form sites of their own. Without labels of both kinds
-    every document scores 0.5 and is kept. ``kept`` is ``quality >= threshold``.
+    in both halves every document scores 0.5 and is kept. ``kept`` is
+    ``quality >= threshold``.
     """
     sites = [F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path")]
-    features = stored(documents.select("doc_id", *sites, *text_shape(F.col("text"))))
+    half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).alias("half")
+    shaped = documents.select("doc_id", half, *sites, *text_shape(F.col("text")))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-
-    known = features.join(labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id")
-    known = stored(assembler.transform(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)).select("features", "label"))
-    if known.select("label").distinct().count() < 2:
-        return features.select("doc_id", F.lit(0.5).alias("text_score"), F.lit(0.5).alias("quality"), F.lit(True).alias("kept"))
-    model = LogisticRegression(regParam=1e-4, maxIter=100).fit(known)
-
-    probability = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), vector_to_array("probability")[1]))
-    scored = stored(model.transform(assembler.transform(features)).select("doc_id", "host", "path", probability.alias("text_score")))
-
-    paths = scored.groupBy("host", "path").agg(F.count("*").alias("path_n"), F.sum("text_score").alias("path_sum"), F.sum(F.col("text_score") ** 2).alias("path_squares"))
-    paths = stored(paths)
-    hosts = paths.groupBy("host").agg(F.sum("path_n").alias("host_n"), F.sum("path_sum").alias("host_sum"), F.sum("path_squares").alias("host_squares"))
-    overall = hosts.agg(F.sum("host_sum") / F.sum("host_n")).first()[0]
-    host_strength = _prior_documents(hosts, "host")
-    path_strength = _prior_documents(paths, "path")
-    host_mean = (F.col("host_sum") + host_strength * overall) / (F.col("host_n") + host_strength)
-    priors = paths.join(hosts, "host").select("host", "path", "path_n", "path_sum", host_mean.alias("host_mean"))
-
-    prior = (F.col("path_sum") - F.col("text_score") + path_strength * F.col("host_mean")) / (F.col("path_n") - 1 + path_strength)
-    prior = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), prior))
-    base = known.agg(F.avg("label")).first()[0]
+    features = stored(assembler.transform(shaped).select("doc_id", "half", "host", "path", "features"))
+
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
+    known = stored(features.join(known, "doc_id"))
+    fitted = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).select("half", "features", "label").persist()
+    try:
+        if fitted.select("half", "label").distinct().count() < 4:
+            return features.select("doc_id", F.lit(0.5).alias("text_score"), F.lit(0.5).alias("quality"), F.lit(True).alias("kept"))
+        models = [LogisticRegression(regParam=1e-4, maxIter=100).fit(fitted.where(F.col("half") != unseen)) for unseen in (0, 1)]
+        base = fitted.agg(F.avg("label")).first()[0]
+    finally:
+        fitted.unpersist()
+
+    scored = features
+    for unseen, model in enumerate(models):
+        scored = model.setProbabilityCol(f"by{unseen}").setRawPredictionCol("").setPredictionCol("").transform(scored)
+    probability = F.when(F.col("half") == 0, vector_to_array("by0")[1]).otherwise(vector_to_array("by1")[1])
+    scored = scored.select("doc_id", "host", "path", _inside(probability).alias("text_score"))
+
+    counts = lambda level: [F.count("*").alias(f"{level}_n"), F.sum("label").alias(f"{level}_good")]
+    paths = stored(known.groupBy("host", "path").agg(*counts("path")))
+    hosts = paths.groupBy("host").agg(F.sum("path_n").alias("host_n"), F.sum("path_good").alias("host_good"))
+    host_strength, path_strength = _prior_labels(hosts, "host"), _prior_labels(paths, "path")
+
+    records = scored.join(known.select("doc_id", "label"), "doc_id", "left").join(hosts, "host", "left").join(paths, ["host", "path"], "left")
+    own, good = F.col("label").isNotNull().cast("int"), F.coalesce("label", F.lit(0.0))
+    without_own = lambda level: (F.coalesce(f"{level}_good", F.lit(0.0)) - good, F.coalesce(f"{level}_n", F.lit(0)) - own)
+    prior = F.lit(base)
+    for level, strength in (("host", host_strength), ("path", path_strength)):
+        total, n = without_own(level)
+        prior = (total + strength * prior) / (n + strength)
     odds = lambda p: F.ln(p / (1 - p))
-    quality = 1 / (1 + F.exp(-(odds(F.col("text_score")) - odds(F.lit(base)) + odds(prior))))
-    judged = scored.join(priors, ["host", "path"]).withColumn("quality", quality)
-    return judged.select("doc_id", "text_score", "quality", (F.col("quality") >= threshold).alias("kept"))
+    quality = 1 / (1 + F.exp(-(odds(F.col("text_score")) - odds(F.lit(base)) + odds(_inside(prior)))))
+    judged = records.select("doc_id", "text_score", quality.alias("quality"))
+    return judged.withColumn("kept", F.col("quality") >= threshold)
+
+
+def _inside(probability: Column) -> Column:
+    return F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), probability))
 
 
-def _prior_documents(sites: DataFrame, level: str) -> float:
-    """How many documents the parent's mean counts for in a site's posterior:
-    the variance within sites over the variance between them, by moments."""
-    n, total, squares = (F.col(f"{level}_{what}") for what in ("n", "sum", "squares"))
+def _prior_labels(sites: DataFrame, level: str) -> float:
+    """How many labels the parent's share counts for in a site's: the variance
+    within sites over the variance between them, by moments."""
+    n, good = (F.col(f"{level}_{what}") for what in ("n", "good"))
     row = sites.agg(
-        F.sum(n).alias("n"), F.count("*").alias("k"), F.sum(total).alias("total"), F.sum(squares - total * total / n).alias("within"),
-        F.sum(total * total / n).alias("between"), F.sum(n * n).alias("nn"),
+        F.sum(n).alias("n"), F.count("*").alias("k"), F.sum(good).alias("total"), F.sum(good - good * good / n).alias("within"),
+        F.sum(good * good / n).alias("between"), F.sum(n * n).alias("nn"),
     ).first()
     if row.k < 2 or row.n <= row.k:
         return 1.0

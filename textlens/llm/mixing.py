@@ -63,9 +63,9 @@ def mix(
     ``levels`` names the columns of the tree from the root down, such as domain,
     language and source. The budget is ``budget_share`` of all tokens, and no
     document is used in more than ``epochs`` epochs. Each epoch has its own
-    seeded order. A leaf's budget takes whole epochs first and then, from the
-    next one's order, the documents before the budget is used up; the last of
-    them may go over it. A null name is ``(none)``; documents without tokens
+    seeded order. A leaf's budget takes whole epochs first and then the first
+    documents of the next one's order, as many as come closest to it. Needs a
+    unique ``doc_id``. A null name is ``(none)``; documents without tokens
     come with the epochs that reach them.
 
     Returns ``doc_id``, the levels, ``n_tokens`` and ``epoch`` (from 0).
@@ -95,5 +95,5 @@ def mix(
     rows = sizes.join(plan, [*names, "slice"])
     turn = Window.partitionBy(*names, "slice").orderBy(F.col("draw").bitwiseXOR(F.col("flip")), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.col("before") + F.coalesce(F.sum("n_tokens").over(turn), F.lit(0))
-    used = rows.withColumn("used", F.col("whole") + (reached < F.col("rest")).cast("int")).where("used > 0")
+    used = rows.withColumn("used", F.col("whole") + (reached + F.col("n_tokens") / 2 < F.col("rest")).cast("int")).where("used > 0")
     return used.select("doc_id", *names, "n_tokens", F.explode(F.sequence(F.lit(0), F.col("used") - 1)).alias("epoch"))

@@ -30,6 +30,10 @@ def source_tree() -> dict:
     return {"domain": F.regexp_extract("source", r"^[^0-9]*", 0), "lang": F.col("lang"), "source": F.col("source")}
 
 
+# What each part of the tree should weigh in training; parts that are not named weigh 1.
+TARGET_WEIGHTS = {("src", "en"): 4.0, ("src", "de"): 2.0, ("src", "fr"): 2.0, ("src", "es"): 2.0}
+
+
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.license_scan(read_table(spark, tables_dir, "documents"), licenses.known_licenses(spark))
 
@@ -58,7 +62,7 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
-    return mixing.mix(documents, source_tree(), mixing.word_count(F.col("text")), budget_share=1.0, epochs=4)
+    return mixing.mix(documents, source_tree(), mixing.word_count(F.col("text")), budget_share=1.0, weights=TARGET_WEIGHTS, epochs=4)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
