@@ -156,6 +156,11 @@ def training_counts(rows: DataFrame, tokens_col: str = "tokens_clean", by: tuple
     )
 
 
+def merged_counts(counts: DataFrame) -> DataFrame:
+    """:func:`training_counts` of several values together."""
+    return counts.groupBy("token").agg(F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq"))
+
+
 def fit_text_features(
     train: DataFrame,
     tokens_col: str = "tokens_clean",

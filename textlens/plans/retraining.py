@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions.dates import export_posting_day
 from textlens.operators import evaluate
-from textlens.operators.features import EmptyVocabularyError, features_from_counts, fit_text_features, training_counts, with_clean_tokens
+from textlens.operators.features import EmptyVocabularyError, features_from_counts, fit_text_features, merged_counts, training_counts, with_clean_tokens
 from textlens.operators.models import fit_timed, logistic_regression, persisted
 from textlens.operators.prepare import is_clean, label_column
 from textlens.plans.corpus import PreparedCorpus, job_dir, prepare_corpus, spread
@@ -41,7 +41,7 @@ def backtest(rows: DataFrame) -> DataFrame:
         with persisted(training_counts(rows, by=("month",)), StorageLevel.DISK_ONLY) as counts:
             sizes = rows.groupBy("month").agg(F.count("*").alias("n"), F.sum("label").alias("positives")).orderBy("month").collect()
             for at, this in enumerate(sizes[1:], 1):
-                earlier = counts.where(F.col("month") < this.month).groupBy("token").agg(F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq"))
+                earlier = merged_counts(counts.where(F.col("month") < this.month))
                 test = rows.where(F.col("month") == this.month)
                 train_rows = sum(row.n for row in sizes[:at])
                 try:
