@@ -137,11 +137,22 @@ def test_barely_similar_lines_share_a_band(spark):
     draw = random.Random(6)
     word = lambda length: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(length))
     lines = [word(84) for _ in range(400)]
-    rows = [(k, line) for k, line in enumerate(lines)] + [(400 + k, line + word(20)) for k, line in enumerate(lines)]
-    bands = {}
-    for r in line_dedup.line_bands(spark.createDataFrame(rows, "id long, line string")).collect():
-        bands.setdefault(r.id, set()).add(r.band)
-    assert sum(bool(bands[k] & bands[400 + k]) for k in range(400)) >= 392
+    rows = [(k, k, 0, line) for k, line in enumerate(lines)] + [(400 + k, k, 1, line + word(20)) for k, line in enumerate(lines)]
+    signatures = line_dedup.line_signatures(spark.createDataFrame(rows, "id long, doc_id long, at int, line string")).persist()
+    bands = {r.id: set(r.bands) for r in signatures.collect()}
+    sharing = {k for k in range(400) if bands[k] & bands[400 + k]}
+    assert len(sharing) >= 392
+    members = signatures.select("id", F.explode("bands").alias("band"))
+    assert {r.a for r in line_dedup.sketched_pairs(members, signatures, 0.8).collect() if r.b == r.a + 400} == sharing
+
+
+def test_large_groups_of_similar_lines_leave_one(spark):
+    """Made-up lines: 150 versions of one that differ in a word, some of them twice, and lines of their own."""
+    start = prose(77, 30)
+    versions = [f"{start} number {k}" for k in range(150)]
+    texts = versions + versions[:20] + [prose(3000 + k, 12) for k in range(20)]
+    left = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in left.where("text <> ''").collect()} == {0, *range(170, 190)}
 
 
 def test_line_groups_match_a_comparison_of_all_pairs(spark):

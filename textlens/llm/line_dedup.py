@@ -14,6 +14,12 @@ BLANKS = " \t\r\v\f"
 # Runs of five characters, in an encoding with four bytes for each.
 CHARACTER, RUN = 4, 5 * 4
 
+# Parts of a line's shingles, each with a band and a sketch.
+PARTS = 10
+
+# Lines sharing a band up to which each is compared with every other by its sketch.
+SMALL_GROUP = 64
+
 
 def trimmed(line: Column) -> Column:
     """A line without outer blanks, the carriage return of a CR LF line end included."""
@@ -43,49 +49,92 @@ def character_shingles(line: Column) -> Column:
     return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
-def line_bands(lines: DataFrame, parts: int = 5, bands: int = 2, rows: int = 4) -> DataFrame:
-    """``id, copies, band``: the MinHash bands of the ``line`` of each ``id``.
+def line_signatures(lines: DataFrame, parts: int = PARTS, rows: int = 4) -> DataFrame:
+    """One row per different line: ``id, copies, doc_id, at, bands, s0, s1, ...``.
 
-    A line's shingles fall into five parts by their hash, and each part has two
-    bands: its least hash in each of four random orders. Every order agrees for two
-    lines with the probability of their similarity, so a pair at 0.8 shares one of
-    the ten bands with a probability of about 0.995. Equal lines are first
-    aggregated to one with its number of ``copies``, which leaves each line whole
-    in one task, so shingles are not shuffled.
+    ``doc_id`` and ``at`` say where the line first occurs. Its shingles fall into ten
+    parts by their hash. Each part gives a MinHash band, its least hash in each of
+    four random orders, and a sketch of 64 bits that marks the hashes it holds. An order agrees for two lines
+    with the probability of their similarity, so a pair at 0.8 shares one of the
+    ten bands with a probability of about 0.995. Equal lines are first aggregated to
+    one, which leaves each line whole in one task, so shingles are not shuffled.
+    Lines too short for a shingle have no band.
     """
-    once = lines.groupBy("id").agg(F.count("*").alias("copies"), F.min("line").alias("line"))
-    encoded = once.select("id", "copies", F.encode("line", "UTF-32").alias("code"))
-    hashed = encoded.select("id", "copies", "code", F.explode(run_starts(F.col("code"))).alias("start")).select("id", "copies", run_hash(F.col("code"), F.col("start")).alias("hash"))
+    once = lines.groupBy("id").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first"), F.min("line").alias("line"))
+    line = ["id", "copies", "doc_id", "at"]
+    encoded = once.select("id", "copies", "first.*", F.encode("line", "UTF-32").alias("code"))
+    hashed = encoded.select(*line, "code", F.explode_outer(run_starts(F.col("code"))).alias("start"))
+    hashed = hashed.select(*line, F.when(F.col("start").isNotNull(), run_hash(F.col("code"), F.col("start"))).alias("hash"))
     # Flipping the bits of a random mask reorders the hashes.
-    least = [F.min(F.col("hash").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"m{k}") for k in range(bands * rows)]
-    signed = hashed.groupBy("id", F.pmod("hash", F.lit(parts)).alias("part")).agg(F.min("copies").alias("copies"), *least)
-    keys = [F.xxhash64("part", F.lit(band), *[f"m{band * rows + k}" for k in range(rows)]) for band in range(bands)]
-    return signed.select("id", "copies", F.explode(F.array(*keys)).alias("band"))
+    least = [F.min(F.col("hash").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"m{k}") for k in range(rows)]
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("hash", 40).cast("int"))
+    same = [F.min(name).alias(name) for name in line[1:]]
+    signed = hashed.groupBy("id", F.pmod("hash", F.lit(parts)).alias("part")).agg(*same, F.bit_or(mark).alias("marks"), *least)
+    band = F.when(F.col("part").isNotNull(), F.xxhash64("part", *[f"m{k}" for k in range(rows)]))
+    sketch = [F.coalesce(F.max(F.when(F.col("part") == k, F.col("marks"))), F.lit(0).cast("long")).alias(f"s{k}") for k in range(parts)]
+    bands = F.array(*[F.max(F.when(F.col("part") == k, band)) for k in range(parts)])
+    return signed.groupBy("id").agg(*same, F.array_compact(bands).alias("bands"), *sketch)
 
 
-def near_lines(documents: DataFrame, lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+def near_lines(documents: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` between different lines whose sets of character shingles have
     a Jaccard similarity of at least ``similarity``.
 
-    Lines that share a band are first compared with the band's most frequent
-    line, so a large group around one line costs one comparison each. Those that
-    differ from it are then compared with the lines that share some of the
-    difference (see :func:`sharing_differences`). Only lines that are compared
-    are fetched from their documents.
+    Lines that share a band with few others meet each of them, and sketches rule
+    out most pairs within that join (see :func:`sketched_pairs`). In a larger group, lines are first compared
+    with the most frequent one, so many copies around one line cost one comparison
+    each; those that differ from it are then compared with the lines that share
+    some of the difference (see :func:`sharing_differences`). Only lines that are
+    compared are fetched from their documents.
     """
-    banded = stored(line_bands(lines))
-    heads = banded.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("copies", "id")).alias("head")).where("size > 1")
-    members = stored(banded.join(heads.select("band", F.col("head.id").alias("head")), "band").where("id <> head").select("id", "head").distinct())
-    compared = members.select("id").union(members.select("head")).distinct()
-
-    places = distinct.join(compared, "id").select("first.doc_id", F.struct("id", "first.at").alias("place")).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    fetched = documents.select("doc_id", plain_lines(F.col("text")).alias("lines")).join(places, "doc_id")
+    banded = signatures.select("id", "copies", F.explode("bands").alias("band"))
+    groups = banded.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("copies", "id")).alias("head")).where("size > 1")
+    members = stored(banded.join(groups.select("band", "size", F.col("head.id").alias("head")), "band").select("band", "size", "head", "id"))
+    pairs = stored(sketched_pairs(members.where(F.col("size") <= SMALL_GROUP), signatures, similarity))
+    around = stored(members.where((F.col("size") > SMALL_GROUP) & (F.col("id") != F.col("head"))).select("id", "head").distinct())
+    compared = pairs.select("a").union(pairs.select("b")).union(around.select("id")).union(around.select("head")).toDF("id").distinct()
+
+    places = signatures.select("id", "doc_id", "at").join(compared, "id").groupBy("doc_id").agg(F.collect_list(F.struct("id", "at")).alias("places"))
+    fetched = documents.select("doc_id", plain_lines(F.col("text")).alias("lines")).join(stored(places), "doc_id")
     fetched = fetched.select(F.inline(F.transform("places", lambda place: F.struct(place["id"].alias("id"), F.get("lines", place["at"]).alias("line")))))
     fetched = stored(fetched)
 
-    tried = stored(_compared(members.toDF("a", "b"), fetched, similarity))
-    rest = _compared(sharing_differences(tried, similarity), fetched, similarity).where("similar")
-    return tried.where("similar").select("a", "b").union(rest.select("a", "b"))
+    tried = stored(_compared(around.toDF("a", "b"), fetched, similarity))
+    rest = _compared(sharing_differences(tried, similarity), fetched, similarity)
+    return tried.union(rest).where("similar").select("a", "b").union(linked_pairs(pairs, fetched, similarity))
+
+
+def sketched_pairs(members: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of lines in the same ``band`` that may be similar by their sketches.
+
+    The share of bits set in a sketch tells how many shingles a line has, and that
+    in two sketches together how many the pair has, so the similarity is known to about 0.02. Pairs
+    estimated at least 0.1 too low are left out. Sketches that are nearly full tell
+    too little, so pairs of very long lines always stay. For groups of bounded size only.
+    """
+    sketch, bits = [f"s{k}" for k in range(PARTS)], 64 * PARTS
+    filled = lambda marks: sum(map(F.bit_count, marks[1:]), F.bit_count(marks[0]))
+    held = lambda count: -F.log(1 - F.least(count, F.lit(bits - 1)) / bits)
+    sketched = members.select("band", "id").join(signatures.select("id", *sketch, held(filled([F.col(name) for name in sketch])).alias("held")), "id")
+    side = lambda name: sketched.select("band", F.col("id").alias(name), *[F.col(column).alias(f"{name}_{column}") for column in ("held", *sketch)])
+    both = filled([F.col(f"a_{name}").bitwiseOR(F.col(f"b_{name}")) for name in sketch])
+    likely = F.col("a_held") + F.col("b_held") >= (1 + similarity - 0.1) * held(both)
+    return side("a").join(side("b"), "band").where((F.col("a") < F.col("b")) & (likely | (both > 0.94 * bits))).select("a", "b").distinct()
+
+
+def linked_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join the same lines as all similar pairs do.
+
+    Each line is first compared with its smallest partner. Pairs whose lines are
+    both similar to the same one, or one to the other, are joined by that already;
+    the others are compared next.
+    """
+    first = pairs.groupBy("b").agg(F.min("a").alias("a"))
+    links = stored(_compared(first, lines, similarity).where("similar").select("a", "b"))
+    root = lambda name: links.select(F.col("b").alias(name), F.col("a").alias(f"{name}_root"))
+    rest = pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
+    rest = rest.join(first, ["a", "b"], "left_anti").select("a", "b")
+    return links.union(_compared(rest, lines, similarity).where("similar").select("a", "b"))
 
 
 def _compared(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -156,10 +205,10 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Dat
     stay null.
     """
     lines = documents.select("doc_id", F.posexplode(plain_lines(F.col("text"))).alias("at", "line")).where("line <> ''").withColumn("id", F.xxhash64("line"))
-    distinct = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first")))
-    groups = connected_components(near_lines(documents, lines, distinct, similarity))
-    firsts = distinct.join(groups, F.col("id") == F.col("node"), "left").groupBy(F.coalesce("component", "id")).agg(F.min("first").alias("first"))
-    kept = firsts.select("first.*").groupBy("doc_id").agg(F.collect_set("at").alias("_kept_lines"))
+    signatures = stored(line_signatures(lines))
+    groups = connected_components(near_lines(documents, signatures, similarity))
+    firsts = signatures.select("id", F.struct("doc_id", "at").alias("first")).join(groups, F.col("id") == F.col("node"), "left").groupBy(F.coalesce("component", "id")).agg(F.min("first").alias("first"))
+    kept = stored(firsts.select("first.*").groupBy("doc_id").agg(F.collect_set("at").alias("_kept_lines")))
 
     blank = lambda line: trimmed(line) == ""
     left = F.filter(F.split("text", "\n"), lambda line, at: blank(line) | F.array_contains(F.coalesce("_kept_lines", F.array().cast("array<int>")), at))
