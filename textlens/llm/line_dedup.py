@@ -52,12 +52,13 @@ def character_shingles(line: Column) -> Column:
 def line_signatures(lines: DataFrame, parts: int = PARTS, rows: int = 4) -> DataFrame:
     """One row per different line: ``id, copies, doc_id, at, bands, s0, s1, ...``.
 
-    ``doc_id`` and ``at`` say where the line first occurs. Its shingles fall into ten
-    parts by their hash. Each part gives a MinHash band, its least hash in each of
-    four random orders, and a sketch of 64 bits that marks the hashes it holds. An order agrees for two lines
-    with the probability of their similarity, so a pair at 0.8 shares one of the
-    ten bands with a probability of about 0.995. Equal lines are first aggregated to
-    one, which leaves each line whole in one task, so shingles are not shuffled.
+    ``doc_id`` and ``at`` say where the line first occurs. Its shingles fall into
+    ten parts by their hash. Each part gives a MinHash band, its least hash in each
+    of four random orders, and a sketch of 64 bits that marks the hashes it holds.
+    An order agrees for two lines with the probability of their similarity, so a
+    pair at 0.8 shares one of the ten bands with a probability of about 0.995. Equal
+    lines are first aggregated to one, which leaves each line whole in one task, so
+    shingles are not shuffled.
     Lines too short for a shingle have no band.
     """
     once = lines.groupBy("id").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first"), F.min("line").alias("line"))
@@ -81,11 +82,11 @@ def near_lines(documents: DataFrame, signatures: DataFrame, similarity: float) -
     a Jaccard similarity of at least ``similarity``.
 
     Lines that share a band with few others meet each of them, and sketches rule
-    out most pairs within that join (see :func:`sketched_pairs`). In a larger group, lines are first compared
-    with the most frequent one, so many copies around one line cost one comparison
-    each; those that differ from it are then compared with the lines that share
-    some of the difference (see :func:`sharing_differences`). Only lines that are
-    compared are fetched from their documents.
+    out most pairs within that join (see :func:`sketched_pairs`). In a larger group,
+    lines are first compared with the most frequent one, so many copies around one
+    line cost one comparison each; those that differ from it are then compared with
+    the lines that share some of the difference (see :func:`sharing_differences`).
+    Only lines that are compared are fetched from their documents.
     """
     banded = signatures.select("id", "copies", F.explode("bands").alias("band"))
     groups = banded.groupBy("band").agg(F.count("*").alias("size"), F.max(F.struct("copies", "id")).alias("head")).where("size > 1")
@@ -108,9 +109,10 @@ def sketched_pairs(members: DataFrame, signatures: DataFrame, similarity: float)
     """Pairs ``a, b`` of lines in the same ``band`` that may be similar by their sketches.
 
     The share of bits set in a sketch tells how many shingles a line has, and that
-    in two sketches together how many the pair has, so the similarity is known to about 0.02. Pairs
-    estimated at least 0.1 too low are left out. Sketches that are nearly full tell
-    too little, so pairs of very long lines always stay. For groups of bounded size only.
+    in two sketches together how many the pair has, which gives the similarity to
+    about 0.02. Pairs estimated more than 0.1 too low are left out. Nearly full
+    sketches tell too little, so pairs of very long lines always stay. For groups of
+    bounded size only.
     """
     sketch, bits = [f"s{k}" for k in range(PARTS)], 64 * PARTS
     filled = lambda marks: sum(map(F.bit_count, marks[1:]), F.bit_count(marks[0]))
