@@ -1,10 +1,12 @@
 """The corpus operators against plain Python versions, on small made-up rows."""
 
+import glob
 import hashlib
 import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 
 from textlens.llm import classifier, licenses, line_dedup, mixing, outliers, packing, pivots, repeats, simhash, surrogates
 from textlens.llm.components import connected_components
+from textlens.llm.storage import SHUFFLE_CLEANUP, stored
 from textlens.llm.suffixes import common_prefixes, suffix_array
 
 WORDS = "river stone window garden market signal paper winter bridge candle engine forest harbor island jacket kettle".split()
@@ -108,6 +111,22 @@ def test_lines_that_differ_from_their_head_meet_every_similar_line(spark):
     assert len(wanted) > 200 and wanted <= met
 
 
+def test_stored_rows_leave_no_shuffle_files(spark):
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", "/tmp")
+    files = lambda: set(glob.glob(os.path.join(folder, "**", "shuffle_*.data"), recursive=True))
+    counts = lambda: spark.range(1000).groupBy(F.col("id") % 7).count()
+    before = files()
+    counts().write.format("noop").mode("overwrite").save()
+    assert (plain := files()) > before
+    rows = stored(counts())
+    for _ in range(50):
+        if files() <= plain:
+            break
+        time.sleep(0.1)
+    assert files() <= plain and rows.count() == 7
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
 def test_near_duplicate_lines(spark, nothing):
     line = prose(7, 40)
     texts = [f"{line}\n\nown one", f"  {line.upper()}\nown two", line.replace("river", "rivers", 1) + "!", None, "", "own one"]
