@@ -106,9 +106,9 @@ def test_lines_that_differ_from_their_head_meet_every_similar_line(spark):
     alike = lambda x, y: 10 * len(x & y) >= 8 * len(x | y)
     rows = [(k, -1, alike(x, head), len(x), sorted(x - head) + sorted(head - x)) for k, x in enumerate(sets)]
     tried = spark.createDataFrame(rows, "a long, b long, similar boolean, size int, difference array<long>")
-    met = {(r.b, r.a) for r in line_dedup.sharing_differences(tried, 0.8).collect()}
+    found = [{(r.b, r.a) for r in line_dedup.sharing_differences(tried, 0.8, *most).collect()} for most in ((), (0,))]
     wanted = {(i, j) for j, y in enumerate(sets) for i, x in enumerate(sets[:j]) if alike(x, y) and not (alike(x, head) and alike(y, head))}
-    assert len(wanted) > 200 and wanted <= met
+    assert len(wanted) > 200 and all(wanted <= met for met in found)
 
 
 def test_stored_rows_leave_no_shuffle_files(spark):
