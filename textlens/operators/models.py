@@ -2,8 +2,7 @@
 
 Both classifiers read the TF-IDF vectors of the training rows. MLlib caches
 what it iterates over (logistic regression its blocks of instances, one pass
-per L-BFGS iteration; the forest its bagged points, one pass per tree level),
-spilling to disk; a lost executor recomputes its partitions from the scan.
+per L-BFGS iteration), spilling to disk; a lost executor recomputes its partitions from the scan.
 """
 
 from __future__ import annotations
@@ -104,8 +103,8 @@ def fit_timed(train_vectors: DataFrame, *estimators) -> list[FittedModel]:
     """Fit each estimator on the training vectors, which are computed once for all.
 
     A model's seconds cover its own fit and the vectors. Logistic regression
-    caches its own blocks of standardised instances and the forest its own
-    bagged points in memory, but each first reads the input several times
+    caches its own blocks of standardised instances in memory and the forest
+    its packed rows on disk, but each first reads the input several times
     (statistics, splits, conversion). The input is therefore kept on disk only,
     so those passes neither recompute tokenising nor hold a second in-memory
     copy of the training data.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from textlens.operators import evaluate
 from textlens.operators.explain import explain
+from textlens.operators.forest import SparseForest
 from textlens.operators.models import (
     fit_timed,
     logistic_regression,
@@ -48,14 +49,18 @@ def fit_lr(corpus: PreparedCorpus, reg_param: float = 0.0, elastic_net: float =
     return fit_timed(corpus.vectors("train"), logistic_regression(reg_param=reg_param, elastic_net=elastic_net))[0]
 
 
+def corpus_forest(corpus: PreparedCorpus) -> SparseForest:
+    return SparseForest(random_forest(), job_dir(corpus.spark, "forest"))
+
+
 def fit_rf(corpus: PreparedCorpus):
     """The random forest fitted on the corpus training rows."""
-    return fit_timed(corpus.vectors("train"), random_forest())[0]
+    return fit_timed(corpus.vectors("train"), corpus_forest(corpus))[0]
 
 
 def fit_both(corpus: PreparedCorpus):
     """The logistic regression and the forest, fitted on the same training vectors."""
-    return fit_timed(corpus.vectors("train"), logistic_regression(), random_forest())
+    return fit_timed(corpus.vectors("train"), logistic_regression(), corpus_forest(corpus))
 
 
 def lr_coefficients(spark: SparkSession, corpus: PreparedCorpus, model: LogisticRegressionModel) -> DataFrame:
