@@ -87,8 +87,9 @@ def topic_sentiment(spark: SparkSession, tables_dir: str, topics: int = TOPICS,
     A row belongs to its largest topic. Labels play no part in finding topics.
     """
     corpus = prepare_corpus(spark, tables_dir)
-    counts = corpus.features.count_stage().transform(corpus.rows).where(F.size(F.unwrap_udt("tf")["indices"]) > 0).select("label", "tf")
-    with persisted(counts, StorageLevel.DISK_ONLY) as counts:
+    with persisted(corpus.features.count_stage().transform(corpus.rows).select("label", "tf"), StorageLevel.DISK_ONLY) as counts:
+        # Filtered once stored: a filter before would count every row's terms a second time.
+        counts = counts.where(F.size(F.unwrap_udt("tf")["indices"]) > 0)
         model = LDA(k=topics, featuresCol="tf", seed=seed).fit(counts)
         mix = vector_to_array("topicDistribution")
         largest = (F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("topic")
