@@ -2,7 +2,8 @@
 
 Both classifiers read the TF-IDF vectors of the training rows. MLlib caches
 what it iterates over (logistic regression its blocks of instances, one pass
-per L-BFGS iteration), spilling to disk; a lost executor recomputes its partitions from the scan.
+per L-BFGS iteration), spilling to disk; a lost executor recomputes its
+partitions from the scan.
 """
 
 from __future__ import annotations
