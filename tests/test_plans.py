@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from textlens.functions.text import clean_tokens
 from textlens.operators.prepare import clean_corpus, train_test_split
 from textlens.plans import stand_in
 from textlens.sources.tables import read_raw_tweets
@@ -24,6 +25,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "PushedFilters: [IsNotNull(text), In(target, [0,4])]" in plan
 
 
+def test_tokens_are_found_not_split_off(spark, small_dir):
+    # Splitting at what lies between tokens takes about five times as long.
+    plan = _plan(read_raw_tweets(spark, small_dir).select(clean_tokens("text")))
+    assert "regexp_extract_all(" in plan and "split(" not in plan
+
+
 def test_random_split_option_covers_all_rows(spark, small_dir):
     clean = clean_corpus(read_raw_tweets(spark, small_dir))
     train, test = train_test_split(clean, key=None)

@@ -141,19 +141,13 @@ class TextFeatures:
 def training_counts(rows: DataFrame, tokens_col: str = "tokens_clean", by: tuple[str, ...] = ()) -> DataFrame:
     """``token, term_count, doc_freq`` of some rows, or of each value of ``by``: what
     features are fitted from. The null token's ``doc_freq`` is the number of rows."""
-    toks = F.col(tokens_col)
-    entry = "struct<token:string,occ:int,doc:int>"
-    entries = F.concat(
-        F.transform(toks, lambda t: F.struct(t.alias("token"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
-        F.transform(F.array_distinct(toks), lambda t: F.struct(t.alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))),
-        # One entry with a NULL token per row counts the training rows in the same pass.
-        F.array(F.struct(F.lit(None).cast("string").alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("doc")).cast(entry)),
-    )
-    return (
-        rows.select(*by, F.inline(entries))
-        .groupBy(*by, "token")
-        .agg(F.sum("occ").cast("long").alias("term_count"), F.sum("doc").cast("long").alias("doc_freq"))
-    )
+    rows = rows.select(*by, F.col(tokens_col).alias("_all"), F.array_distinct(tokens_col).alias("_different"))
+    repeats = F.size("_all") > F.size("_different")
+    # A NULL token that counts the row, its different tokens, and all of them only where some repeat.
+    entries = F.concat(F.array(F.lit(None).cast("string")), "_different", F.when(repeats, F.col("_all")).otherwise(F.array().cast("array<string>")))
+    listed = rows.select(*by, F.size("_different").alias("_last"), repeats.alias("_repeats"), F.posexplode(entries).alias("_at", "token"))
+    occurs = F.when(F.col("_repeats"), F.col("_at") > F.col("_last")).otherwise(F.col("_at") > 0)
+    return listed.groupBy(*by, "token").agg(F.count_if(occurs).alias("term_count"), F.count_if(F.col("_at") <= F.col("_last")).alias("doc_freq"))
 
 
 def merged_counts(counts: DataFrame) -> DataFrame:
