@@ -4,10 +4,12 @@ import math
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.linalg import Vectors
 
+from textlens.operators import forest
 from textlens.operators.forest import Candidates, SparseForest, Trees, candidate_counts
 from textlens.operators.models import random_forest
 
@@ -53,8 +55,6 @@ def test_negative_values_are_refused(spark):
 
 
 def test_work_follows_the_terms_of_a_row_not_the_vocabulary():
-    import pyarrow as pa
-
     # 1,000 rows with two terms each, out of a million: a number for every term of every row would take 4 GB.
     n_terms, n_rows = 1_000_000, 1000
     terms = np.arange(2 * n_rows, dtype=np.int32) * 499
@@ -68,3 +68,50 @@ def test_work_follows_the_terms_of_a_row_not_the_vocabulary():
     assert set(by_term.term) <= set(terms.tolist())
     assert (by_term.groupby("node").n.sum() == 2 * in_all.set_index("node").n).all()
     assert (by_term.groupby("node").positives.sum() == 2 * in_all.set_index("node").positives).all()
+
+
+def packed(rows, labels):
+    """Rows, each a dict of bins by term, as one block."""
+    arrays = np.array([len(row) for row in rows], np.int32), np.array([term for row in rows for term in row], np.int32), np.array([bin_ for row in rows for bin_ in row.values()], np.uint8), np.array(labels, np.uint8)
+    return pa.RecordBatch.from_arrays([pa.array([[0, 0]]), *(pa.array([a.tobytes()], pa.binary()) for a in arrays)], ["place", "lengths", "terms", "bins", "labels"])
+
+
+def counted(block, trees, level, n_terms, share=1.0):
+    rng = np.random.default_rng(7)
+    nodes = (np.arange(trees.count)[:, None] * trees.size + np.arange(2**level - 1, 2 ** (level + 1) - 1)).ravel()
+    candidates = Candidates.drawn(rng.integers(0, 2**32, n_terms, np.uint32), share, nodes // trees.size, trees.count, rng)
+    (counts,) = candidate_counts(iter([block]), trees, nodes, level, candidates, 1)
+    return {(int(nodes[node]), term, bin_): (n, positives) for node, term, bin_, n, positives in zip(*counts.to_pydict().values()) if term >= 0}
+
+
+def test_every_row_is_counted_at_the_node_that_it_comes_to(monkeypatch):
+    monkeypatch.setattr(forest, "DRAWS", np.array([0], np.uint16))  # each row once for each tree
+    rng, n_terms, trees = np.random.default_rng(3), 12, Trees(5, 4)
+    rows = [{int(term): int(rng.integers(1, 4)) for term in rng.permutation(n_terms)[: rng.integers(0, 7)]} for _ in range(2500)]
+    labels = rng.integers(0, 2, len(rows))
+    split = np.flatnonzero((np.arange(len(trees.term)) % trees.size < 15) & (rng.random(len(trees.term)) < 0.9))
+    trees.term[split], trees.bin[split] = rng.integers(0, n_terms, len(split)), rng.integers(1, 4, len(split))
+    expected = {}
+    for tree in range(trees.count):
+        for row, label in zip(rows, labels):
+            at = 0
+            for _ in range(3):
+                node = tree * trees.size + at
+                at = 2 * at + 1 + int(trees.term[node] >= 0 and row.get(int(trees.term[node]), 0) >= trees.bin[node])
+            for term, bin_ in row.items():
+                n, positives = expected.get((tree * trees.size + at, term, bin_), (0, 0))
+                expected[tree * trees.size + at, term, bin_] = n + 1, positives + int(label)
+    assert counted(packed(rows, labels), trees, 3, n_terms) == expected
+    some = counted(packed(rows, labels), trees, 3, n_terms, share=0.25)
+    assert 0 < len(some) < len(expected) / 2 and all(expected[key] == found for key, found in some.items())
+
+
+def test_rows_are_drawn_for_the_same_trees_on_every_level():
+    # Term 0 is in every row; the trees split by 9,000 other terms.
+    rows, n_terms, trees = [{0: 1, 1 + at % 9000: 1} for at in range(2000)], 9001, Trees(20, 9)
+    block = packed(rows, np.arange(len(rows)) % 2)
+    of_tree = lambda found: np.bincount([node // trees.size for node, term, _ in found if term == 0], [n for (_, term, _), (n, _) in found.items() if term == 0])
+    at_root = of_tree(counted(block, trees, 0, n_terms))
+    inner = np.flatnonzero(np.arange(len(trees.term)) % trees.size < 511)
+    trees.term[inner], trees.bin[inner] = 1 + np.arange(len(inner)) % 9000, 1
+    assert of_tree(counted(block, trees, 1, n_terms)).tolist() == at_root.tolist()

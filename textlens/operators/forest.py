@@ -27,7 +27,9 @@ BLOCK_SCHEMA = "place array<int>, lengths binary, terms binary, bins binary, lab
 COUNT_SCHEMA = "node int, term int, bin int, n long, positives long"
 # A row is drawn for a tree once for each of these that a random 16-bit number reaches: Poisson with mean 1.
 DRAWS = (65536 * np.cumsum([math.exp(-1) / math.factorial(k) for k in range(7)])).astype(np.uint16)
-CELLS_AT_ONCE = 4_000_000
+ROWS_AT_ONCE = 1000
+# Marks rows that have not left a tree's outer left path at any depth.
+OUTER = 255
 COUNTS_AT_ONCE = 2_000_000
 
 
@@ -89,95 +91,185 @@ def summed(keys: list, rows: list, positives: list) -> tuple[list, list, list]:
     return [unique], [np.bincount(at, np.concatenate(rows))], [np.bincount(at, np.concatenate(positives))]
 
 
+@dataclass
+class ByTerm:
+    """Entries sorted by term: those of term ``i`` end before ``ends[i]``."""
+
+    ends: np.ndarray
+    counts: np.ndarray
+
+    @staticmethod
+    def of(terms: np.ndarray, n_terms: int) -> ByTerm:
+        counts = np.bincount(terms, minlength=n_terms)
+        return ByTerm(np.cumsum(counts), counts)
+
+    def matches(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``terms`` and the entries of the term there, one by one."""
+        held = np.flatnonzero(self.counts.take(terms))
+        found = terms.take(held)
+        counts = self.counts.take(found)
+        ends = np.cumsum(counts)
+        return np.repeat(held, counts), np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends.take(found) - ends, counts)
+
+
 @dataclass
 class Candidates:
-    """The terms among which each of some nodes chooses: those whose code times the
-    node's factor is small enough. ``trees`` lists, term by term, the trees with such a node."""
+    """The terms among which each of some nodes chooses, drawn at random.
+
+    The first node of a level, where most rows of a tree are, has terms of its own:
+    ``trees`` lists, term by term, the trees in which it may choose the term. For all
+    other nodes, the terms are parted into ``groups``, and each has those of one ``group``.
+    """
 
     codes: np.ndarray
-    factors: np.ndarray
-    limit: np.uint32
+    groups: int
+    group: np.ndarray
+    group_of_term: np.ndarray
     trees: np.ndarray
-    ends: np.ndarray
+    by_term: ByTerm
 
     @staticmethod
     def drawn(codes: np.ndarray, share: float, tree_of_node: np.ndarray, trees: int, rng: np.random.Generator) -> Candidates:
-        factors = rng.integers(0, 2**31, len(tree_of_node), np.uint32) * np.uint32(2) + np.uint32(1)
-        limit, wanted = np.uint32(min(share * 2**32, 2**32 - 1)), np.zeros((len(codes), trees), bool)
-        for tree, factor in zip(tree_of_node, factors):
-            wanted[codes * factor <= limit, tree] = True
-        return Candidates(codes, factors, limit, np.nonzero(wanted)[1], np.cumsum(wanted.sum(1)))
+        groups, limit = max(1, int(1 / share + 1e-9)), np.uint32(min(share * 2**32, 2**32 - 1))
+        factors = rng.integers(0, 2**31, trees, np.uint32) * np.uint32(2) + np.uint32(1)
+        own = [np.flatnonzero(codes * factor <= limit) for factor in factors]
+        terms, tree = np.concatenate(own), np.repeat(np.arange(trees), [len(found) for found in own])
+        group = rng.integers(0, groups, len(tree_of_node))
+        return Candidates(codes, groups, group, rng.permutation(len(codes)) % groups, tree[np.argsort(terms, kind="stable")], ByTerm.of(terms, len(codes)))
 
 
-def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``starts[0], starts[0] + 1, ...``, as many as ``lengths[0]``, then the next run."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+class Level:
+    """One level of all trees, to which some rows at a time pass down.
+
+    A row holds few terms, so at most splits it goes left. Most rows never leave the
+    outer left path of a tree. The others are found by the terms that split this path,
+    and only they are followed from node to node.
+    """
+
+    def __init__(self, trees: Trees, nodes: np.ndarray, level: int, candidates: Candidates):
+        self.trees, self.level, self.candidates, n_terms = trees, level, candidates, len(candidates.codes)
+        self.rank = np.full(len(trees.term), -1)
+        self.rank[nodes] = np.arange(len(nodes))
+        roots = np.arange(trees.count) * trees.size
+        self.outer = self.rank[roots + 2**level - 1]
+        path = roots[:, None] + 2 ** np.arange(level) - 1
+        tree, depth = np.nonzero(trees.term[path] >= 0)
+        terms = trees.term[path[tree, depth]]
+        order = np.argsort(terms, kind="stable")
+        self.path_tree, self.path_depth, self.path_bin = tree[order], depth[order].astype(np.uint8), trees.bin[path[tree, depth]][order]
+        self.path = ByTerm.of(terms, n_terms)
+        used = np.unique(trees.term[trees.term >= 0])
+        self.column = np.full(n_terms + 1, len(used))
+        self.column[used] = np.arange(len(used))
+        self.node_column, self.width = self.column[trees.term], len(used) + 1
+        self.cells = np.zeros(ROWS_AT_ONCE * self.width, np.uint8)
+        self.node_group, self.groups = np.full(len(trees.term), candidates.groups), candidates.groups + 1
+        self.node_group[nodes] = candidates.group
+        self.entries = np.zeros(ROWS_AT_ONCE * self.groups, np.int64)
+
+    def left_path(self, draws: np.ndarray, n_rows: int, term: np.ndarray, bin_: np.ndarray, holder: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where ``draws`` (by tree, then row) are off the outer left path; the places of
+        these and the nodes that they come to. ``holder`` is the row of a ``term``."""
+        off = np.full(len(draws), OUTER, np.uint8)
+        entry, split = self.path.matches(term)
+        at = self.path_tree.take(split) * n_rows + holder.take(entry)
+        right = np.flatnonzero((bin_.take(entry) >= self.path_bin.take(split)) & (draws.take(at) > 0))
+        at, depth = at.take(right), self.path_depth.take(split.take(right))
+        np.minimum.at(off, at, depth)
+        first = np.flatnonzero(off.take(at) == depth)
+        at, depth = at.take(first), depth.take(first).astype(np.int64) + 1
+        tree = at // n_rows
+        row, root = at - tree * n_rows, tree * self.trees.size
+        node = root + 2**depth
+        column = self.column.take(term)
+        known = np.flatnonzero(column < self.width - 1)
+        filled = holder.take(known) * self.width + column.take(known)
+        self.cells[filled] = bin_.take(known)
+        base, left = row * self.width, 1 - root
+        for above in range(1, self.level):
+            moving = np.flatnonzero(depth <= above)
+            now = node.take(moving)
+            right = self.cells.take(base.take(moving) + self.node_column.take(now)) >= self.trees.bin.take(now)
+            node[moving] = 2 * now + left.take(moving) + right
+        self.cells[filled] = 0
+        return off, at, node
+
+    def candidates_held(self, node: np.ndarray, row: np.ndarray, term: np.ndarray, holder: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``node`` and in ``term``, for every candidate of a node that its row holds."""
+        cell, entry = holder * self.groups + self.candidates.group_of_term.take(term), np.arange(1, len(term) + 1)
+        # The terms of a row that are in one group form a chain: each leads to the next, the last to 0.
+        self.entries[cell] = entry
+        following, last = np.zeros(len(term) + 1, np.int64), self.entries.take(cell)
+        rest = np.flatnonzero(last != entry)
+        last = last.take(rest)
+        while len(rest):
+            following[last] = rest + 1
+            last = following.take(last)
+            left = np.flatnonzero(last != rest + 1)
+            rest, last = rest.take(left), last.take(left)
+        held = self.entries.take(row * self.groups + self.node_group.take(node))
+        self.entries[cell] = 0
+        at = np.flatnonzero(held)
+        held, places, entries = held.take(at), [at], [held.take(at) - 1]
+        while len(at):
+            held = following.take(held)
+            more = np.flatnonzero(held)
+            at, held = at.take(more), held.take(more)
+            places.append(at)
+            entries.append(held - 1)
+        return np.concatenate(places), np.concatenate(entries)
+
+    def found(self, draws: np.ndarray, n_rows: int, term: np.ndarray, bin_: np.ndarray, holder: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ranks of nodes, places in ``draws`` and places in ``term``, for every candidate that a drawn row holds."""
+        entry, own = self.candidates.by_term.matches(term)
+        tree = self.candidates.trees.take(own)
+        at = tree * n_rows + holder.take(entry)
+        there = (draws.take(at) > 0) & (self.outer.take(tree) >= 0)
+        if not self.level:
+            there = np.flatnonzero(there)
+            return self.outer.take(tree.take(there)), at.take(there), entry.take(there)
+        off, places, node = self.left_path(draws, n_rows, term, bin_, holder)
+        there = np.flatnonzero(there & (off.take(at) == OUTER))
+        place, held = self.candidates_held(node, places % n_rows, term, holder)
+        ranks = np.concatenate([self.outer.take(tree.take(there)), self.rank.take(node.take(place))])
+        return ranks, np.concatenate([at.take(there), places.take(place)]), np.concatenate([entry.take(there), held])
 
 
 def candidate_counts(batches: Iterator[pa.RecordBatch], trees: Trees, nodes: np.ndarray, level: int, candidates: Candidates, seed: int) -> Iterator[pa.RecordBatch]:
-    """Drawn rows and positives of each of ``nodes``, all on one level: in all (term -1), and
-    by bin of each candidate term that a row holds."""
-    n_terms = len(candidates.codes)
-    rank = np.full(len(trees.term), -1, np.int32)
-    rank[nodes] = np.arange(len(nodes))
-    used = np.unique(trees.term[trees.term >= 0])
-    column = np.full(n_terms + 1, len(used), np.int32)
-    column[used] = np.arange(len(used))
-    width, node_column = len(used) + 1, column[trees.term].astype(np.int64)
-    n_trees = np.diff(candidates.ends, prepend=0)
-    step = max(1, min(500, CELLS_AT_ONCE // width))
-    in_all = np.zeros(16 * len(nodes) + 16, np.int64)  # by node, times drawn and label
+    """Drawn rows and positives of each of ``nodes``, all on one level, by bin of each candidate
+    term that a row holds; of the roots also in all (term -1)."""
+    n_terms, here = len(candidates.codes), Level(trees, nodes, level, candidates)
+    in_all = np.zeros((2, len(nodes)))
     keys, rows, positives, waiting = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)], 0
     for batch in batches:
         for block in batch.to_pylist():
             lengths, terms, bins, labels = (np.frombuffer(block[name], kind) for name, kind in (("lengths", np.int32), ("terms", np.int32), ("bins", np.uint8), ("labels", np.uint8)))
             starts, rng = np.concatenate([[0], np.cumsum(lengths)]), np.random.default_rng([seed, *block["place"]])
-            for first in range(0, len(lengths), step):
-                length, label = lengths[first : first + step], labels[first : first + step]
+            for first in range(0, len(lengths), ROWS_AT_ONCE):
+                length, label = lengths[first : first + ROWS_AT_ONCE], labels[first : first + ROWS_AT_ONCE]
                 part = slice(starts[first], starts[first + len(length)])
-                term, bin_, holder = terms[part], bins[part], np.repeat(np.arange(len(length)), length)
-                numbers = rng.integers(0, 65536, trees.count * len(length), np.uint16)
+                term, bin_, holder = terms[part].astype(np.int64), bins[part], np.repeat(np.arange(len(length)), length)
+                numbers = rng.integers(0, 2**64, trees.count * len(length) // 4 + 1, np.uint64).view(np.uint16)[: trees.count * len(length)]
                 draws = sum((numbers >= least).view(np.uint8) for least in DRAWS)
-                drawn = np.flatnonzero(draws >= 1)
-                tree = drawn // len(length)
-                row, root = drawn - tree * len(length), tree * trees.size
-                node = root
-                if level:
-                    cells = np.zeros((len(length), width), np.uint8)
-                    known = column[term] < len(used)
-                    cells[holder[known], column[term[known]]] = bin_[known]
-                    cells, base, left = cells.ravel(), row * width, 1 - root
-                    for _ in range(level):
-                        node = 2 * node + left + (cells.take(base + node_column.take(node)) >= trees.bin.take(node))
-                node = rank.take(node)
-                in_all += np.bincount((node + 1) * 16 + draws.take(drawn) * 2 + label.take(row), minlength=len(in_all))
-                place = np.full(len(draws), -1, np.int32)
-                place[drawn] = node
-                # Every term of the rows, with every tree in which it may be a candidate.
-                entry = np.repeat(np.arange(len(term)), n_trees[term])
-                at = candidates.trees.take(runs(candidates.ends[term] - n_trees[term], n_trees[term])) * len(length) + holder.take(entry)
-                node = place.take(at)
-                there = np.flatnonzero(node >= 0)
-                node, entry, at = node.take(there), entry.take(there), at.take(there)
-                hits = np.flatnonzero(candidates.codes[term].take(entry) * candidates.factors.take(node) <= candidates.limit)
-                node, entry, weight = node[hits], entry[hits], draws[at[hits]].astype(float)
-                keys.append((node.astype(np.int64) * n_terms + term[entry]) * 256 + bin_[entry])
+                if not level:
+                    by_tree = draws.reshape(trees.count, -1)
+                    in_all += [by_tree.sum(1), by_tree[:, label > 0].sum(1)]
+                rank, at, entry = here.found(draws, len(length), term, bin_, holder)
+                weight = draws.take(at).astype(float)
+                keys.append((rank * n_terms + term.take(entry)) * 256 + bin_.take(entry))
                 rows.append(weight)
-                positives.append(weight * label[holder[entry]])
-                waiting += len(hits)
+                positives.append(weight * label.take(at % len(length)))
+                waiting += len(at)
                 if waiting > COUNTS_AT_ONCE:
                     (keys, rows, positives), waiting = summed(keys, rows, positives), 0
     (keys,), (rows,), (positives,) = summed(keys, rows, positives)
-    in_all = in_all.reshape(-1, 8, 2)[1:] * np.arange(8)[:, None]
-    n_rows, n_positives = in_all.sum((1, 2)), in_all[:, :, 1].sum(1)
-    found = np.flatnonzero(n_rows)
+    found = np.flatnonzero(in_all[0])
     columns = (
         np.concatenate([found, keys // 256 // n_terms]).astype(np.int32),
         np.concatenate([np.full(len(found), -1), keys // 256 % n_terms]).astype(np.int32),
         np.concatenate([np.zeros(len(found)), keys % 256]).astype(np.int32),
-        np.concatenate([n_rows[found], rows]).astype(np.int64),
-        np.concatenate([n_positives[found], positives]).astype(np.int64),
+        np.concatenate([in_all[0][found], rows]).astype(np.int64),
+        np.concatenate([in_all[1][found], positives]).astype(np.int64),
     )
     yield pa.RecordBatch.from_arrays([pa.array(values) for values in columns], ["node", "term", "bin", "n", "positives"])
 
@@ -247,7 +339,12 @@ class SparseForest:
         for level in range(max(trees.depth, 1)):
             candidates = Candidates.drawn(codes, share, nodes // trees.size, trees.count, np.random.default_rng([seed, level]))
             count = partial(candidate_counts, trees=trees, nodes=nodes, level=level, candidates=candidates, seed=seed)
-            found = best_splits(blocks.mapInArrow(count, COUNT_SCHEMA)).collect()
+            counts = blocks.mapInArrow(count, COUNT_SCHEMA)
+            if level:
+                # What a node holds in all is known from the split above it.
+                in_all = {"node": np.arange(len(nodes), dtype=np.int32), "term": np.full(len(nodes), -1, np.int32), "bin": np.zeros(len(nodes), np.int32), "n": trees.rows[nodes], "positives": trees.positives[nodes]}
+                counts = counts.union(blocks.sparkSession.createDataFrame(pa.table(in_all)))
+            found = best_splits(counts).collect()
             at = nodes[[row["node"] for row in found]]
             trees.rows[at], trees.positives[at] = [row["n"] for row in found], [row["positives"] for row in found]
             splits = [(node, *row["split"]) for node, row in zip(at, found) if row["split"] and row["split"]["gain"] > 0]
