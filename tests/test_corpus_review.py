@@ -55,3 +55,10 @@ def test_every_row_with_a_term_has_one_topic(spark, small_dir):
     assert sorted(row.topic for row in found) == [0, 1, 2, 3]
     assert sum(row.tweets for row in found) == total and sum(row.positives for row in found) == positives
     assert all(len(set(row.terms)) == 10 and (row.share_positive is None) == (row.tweets == 0) for row in found)
+
+
+def test_texts_are_split_into_tokens_once_for_words_and_pairs(spark):
+    rows = spark.createDataFrame([("This is not good_1 \u0621, not good", 0.0, "train")], "text string, label double, split string")
+    frame = corpus_review.words_and_pairs(rows)
+    assert frame.first().words_and_pairs == ["good_1", "\u0621", "good", "this is", "is not", "not good_1", "good_1 \u0621", "\u0621 not", "not good"]
+    assert frame._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = "[^A-Za-zء-ي0-9_]+"
 
 # The tokens between those separators. Finding them takes about a fifth of the time
-# that splitting at the separators does, with the same result.
-FOUND_TOKEN_PATTERN = "[A-Za-zء-ي0-9_]+"
+# that splitting at the separators does, with the same result. In Spark, ``\w`` is
+# ``[A-Za-z0-9_]``, looked up at once and not range by range.
+FOUND_TOKEN_PATTERN = r"[\wء-ي]+"
 
 # Spark MLlib's default English stop-word list (StopWordsRemover, "english"),
 # 181 words in the order Spark ships them. Tokens are compared after
@@ -108,5 +109,6 @@ def tokens_sql(text_sql: str, pattern: str = TOKEN_PATTERN) -> str:
     """The Spark SQL text of :func:`clean_tokens`, for ``SQLTransformer`` stages."""
     words = ", ".join("'" + w.replace("'", "\\'") + "'" for w in sorted(set(ENGLISH_STOP_WORDS)))
     lowered = f"lower(coalesce({text_sql}, ''))"
-    found = f"regexp_extract_all({lowered}, '{FOUND_TOKEN_PATTERN}', 0)" if pattern == TOKEN_PATTERN else f"array_remove(split({lowered}, '{pattern}', -1), '')"
+    escaped = FOUND_TOKEN_PATTERN.replace("\\", "\\\\")
+    found = f"regexp_extract_all({lowered}, '{escaped}', 0)" if pattern == TOKEN_PATTERN else f"array_remove(split({lowered}, '{pattern}', -1), '')"
     return f"filter({found}, t -> NOT t IN ({words}))"

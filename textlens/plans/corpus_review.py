@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions.hashing import split_bucket
-from textlens.functions.text import clean_tokens, tokens
+from textlens.functions.text import remove_stop_words, tokens
 from textlens.operators import evaluate
 from textlens.operators.features import features_from_counts, fit_text_features, merged_counts, training_counts
 from textlens.operators.models import fit_timed, logistic_regression, lr_scores, persisted
@@ -66,11 +66,20 @@ def neighbour_pairs(words: Column) -> Column:
     return F.zip_with(F.slice(words, F.lit(1), F.size(after)), after, lambda first, second: F.concat_ws(" ", first, second))
 
 
+def words_and_pairs(rows: DataFrame) -> DataFrame:
+    """``label, split`` with the clean ``words`` of each text, and ``words_and_pairs``.
+
+    Tokens are a column of their own first, as they are asked for many times.
+    """
+    rows = rows.select("label", "split", tokens("text").alias("tokens"))
+    rows = rows.select("label", "split", remove_stop_words("tokens", tokens_are_lower_case=True).alias("words"), neighbour_pairs(F.col("tokens")).alias("pairs"))
+    return rows.select("label", "split", "words", F.concat("words", "pairs").alias("words_and_pairs"))
+
+
 def phrase_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether word pairs such as 'not good' improve predictions over single words."""
-    rows = labelled_rows(spark, tables_dir).select("label", "split", clean_tokens("text").alias("words"), neighbour_pairs(tokens("text")).alias("pairs"))
     results = []
-    with persisted(rows.select("label", "split", "words", F.concat("words", "pairs").alias("words_and_pairs")), StorageLevel.DISK_ONLY) as rows:
+    with persisted(words_and_pairs(labelled_rows(spark, tables_dir)), StorageLevel.DISK_ONLY) as rows:
         train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
         n_test = test.count()
         for name in ("words", "words_and_pairs"):
