@@ -27,7 +27,7 @@ BLOCK_SCHEMA = "place array<int>, lengths binary, terms binary, bins binary, lab
 COUNT_SCHEMA = "node int, term int, bin int, n long, positives long"
 # A row is drawn for a tree once for each of these that a random 16-bit number reaches: Poisson with mean 1.
 DRAWS = (65536 * np.cumsum([math.exp(-1) / math.factorial(k) for k in range(7)])).astype(np.uint16)
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 500
 # Marks rows that have not left a tree's outer left path at any depth.
 OUTER = 255
 COUNTS_AT_ONCE = 2_000_000
@@ -91,6 +91,12 @@ def summed(keys: list, rows: list, positives: list) -> tuple[list, list, list]:
     return [unique], [np.bincount(at, np.concatenate(rows))], [np.bincount(at, np.concatenate(positives))]
 
 
+def runs(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """As many numbers as ``lengths[0]`` up to and without ``ends[0]``, then the next run."""
+    last = np.cumsum(lengths)
+    return np.arange(last[-1] if len(last) else 0) + np.repeat(ends - last, lengths)
+
+
 @dataclass
 class ByTerm:
     """Entries sorted by term: those of term ``i`` end before ``ends[i]``."""
@@ -108,34 +114,29 @@ class ByTerm:
         held = np.flatnonzero(self.counts.take(terms))
         found = terms.take(held)
         counts = self.counts.take(found)
-        ends = np.cumsum(counts)
-        return np.repeat(held, counts), np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends.take(found) - ends, counts)
+        return np.repeat(held, counts), runs(self.ends.take(found), counts)
 
 
 @dataclass
 class Candidates:
-    """The terms among which each of some nodes chooses, drawn at random.
-
-    The first node of a level, where most rows of a tree are, has terms of its own:
-    ``trees`` lists, term by term, the trees in which it may choose the term. For all
-    other nodes, the terms are parted into ``groups``, and each has those of one ``group``.
-    """
+    """The terms among which each of some nodes chooses: those whose code times the
+    node's factor is small enough. ``trees`` lists, term by term, the trees whose first
+    node here may choose the term."""
 
     codes: np.ndarray
-    groups: int
-    group: np.ndarray
-    group_of_term: np.ndarray
+    factors: np.ndarray
+    limit: np.uint32
     trees: np.ndarray
     by_term: ByTerm
 
     @staticmethod
     def drawn(codes: np.ndarray, share: float, tree_of_node: np.ndarray, trees: int, rng: np.random.Generator) -> Candidates:
-        groups, limit = max(1, int(1 / share + 1e-9)), np.uint32(min(share * 2**32, 2**32 - 1))
-        factors = rng.integers(0, 2**31, trees, np.uint32) * np.uint32(2) + np.uint32(1)
-        own = [np.flatnonzero(codes * factor <= limit) for factor in factors]
-        terms, tree = np.concatenate(own), np.repeat(np.arange(trees), [len(found) for found in own])
-        group = rng.integers(0, groups, len(tree_of_node))
-        return Candidates(codes, groups, group, rng.permutation(len(codes)) % groups, tree[np.argsort(terms, kind="stable")], ByTerm.of(terms, len(codes)))
+        factors = rng.integers(0, 2**31, len(tree_of_node), np.uint32) * np.uint32(2) + np.uint32(1)
+        limit, wanted = np.uint32(min(share * 2**32, 2**32 - 1)), np.zeros((len(codes), trees), bool)
+        for tree, first in zip(*np.unique(tree_of_node, return_index=True)):
+            wanted[:, tree] = codes * factors[first] <= limit
+        terms, tree = np.nonzero(wanted)
+        return Candidates(codes, factors, limit, tree, ByTerm.of(terms, len(codes)))
 
 
 class Level:
@@ -163,9 +164,6 @@ class Level:
         self.column[used] = np.arange(len(used))
         self.node_column, self.width = self.column[trees.term], len(used) + 1
         self.cells = np.zeros(ROWS_AT_ONCE * self.width, np.uint8)
-        self.node_group, self.groups = np.full(len(trees.term), candidates.groups), candidates.groups + 1
-        self.node_group[nodes] = candidates.group
-        self.entries = np.zeros(ROWS_AT_ONCE * self.groups, np.int64)
 
     def left_path(self, draws: np.ndarray, n_rows: int, term: np.ndarray, bin_: np.ndarray, holder: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where ``draws`` (by tree, then row) are off the outer left path; the places of
@@ -194,30 +192,14 @@ class Level:
         self.cells[filled] = 0
         return off, at, node
 
-    def candidates_held(self, node: np.ndarray, row: np.ndarray, term: np.ndarray, holder: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``node`` and in ``term``, for every candidate of a node that its row holds."""
-        cell, entry = holder * self.groups + self.candidates.group_of_term.take(term), np.arange(1, len(term) + 1)
-        # The terms of a row that are in one group form a chain: each leads to the next, the last to 0.
-        self.entries[cell] = entry
-        following, last = np.zeros(len(term) + 1, np.int64), self.entries.take(cell)
-        rest = np.flatnonzero(last != entry)
-        last = last.take(rest)
-        while len(rest):
-            following[last] = rest + 1
-            last = following.take(last)
-            left = np.flatnonzero(last != rest + 1)
-            rest, last = rest.take(left), last.take(left)
-        held = self.entries.take(row * self.groups + self.node_group.take(node))
-        self.entries[cell] = 0
-        at = np.flatnonzero(held)
-        held, places, entries = held.take(at), [at], [held.take(at) - 1]
-        while len(at):
-            held = following.take(held)
-            more = np.flatnonzero(held)
-            at, held = at.take(more), held.take(more)
-            places.append(at)
-            entries.append(held - 1)
-        return np.concatenate(places), np.concatenate(entries)
+    def candidates_held(self, rank: np.ndarray, row: np.ndarray, term: np.ndarray, holder: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``rank`` and in ``term``, for every candidate of a node that its row holds."""
+        lengths = np.bincount(holder, minlength=ROWS_AT_ONCE)
+        held = lengths.take(row)
+        place, entry = np.repeat(np.arange(len(row)), held), runs(np.cumsum(lengths).take(row), held)
+        code, factor = self.candidates.codes.take(term), self.candidates.factors.take(rank)
+        hits = np.flatnonzero(code.take(entry) * factor.take(place) <= self.candidates.limit)
+        return place.take(hits), entry.take(hits)
 
     def found(self, draws: np.ndarray, n_rows: int, term: np.ndarray, bin_: np.ndarray, holder: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ranks of nodes, places in ``draws`` and places in ``term``, for every candidate that a drawn row holds."""
@@ -230,8 +212,11 @@ class Level:
             return self.outer.take(tree.take(there)), at.take(there), entry.take(there)
         off, places, node = self.left_path(draws, n_rows, term, bin_, holder)
         there = np.flatnonzero(there & (off.take(at) == OUTER))
-        place, held = self.candidates_held(node, places % n_rows, term, holder)
-        ranks = np.concatenate([self.outer.take(tree.take(there)), self.rank.take(node.take(place))])
+        rank = self.rank.take(node)
+        searching = np.flatnonzero(rank >= 0)
+        rank, places = rank.take(searching), places.take(searching)
+        place, held = self.candidates_held(rank, places % n_rows, term, holder)
+        ranks = np.concatenate([self.outer.take(tree.take(there)), rank.take(place)])
         return ranks, np.concatenate([at.take(there), places.take(place)]), np.concatenate([entry.take(there), held])
 
 
@@ -249,7 +234,7 @@ def candidate_counts(batches: Iterator[pa.RecordBatch], trees: Trees, nodes: np.
                 length, label = lengths[first : first + ROWS_AT_ONCE], labels[first : first + ROWS_AT_ONCE]
                 part = slice(starts[first], starts[first + len(length)])
                 term, bin_, holder = terms[part].astype(np.int64), bins[part], np.repeat(np.arange(len(length)), length)
-                numbers = rng.integers(0, 2**64, trees.count * len(length) // 4 + 1, np.uint64).view(np.uint16)[: trees.count * len(length)]
+                numbers = rng.integers(0, 65536, trees.count * len(length), np.uint16)
                 draws = sum((numbers >= least).view(np.uint8) for least in DRAWS)
                 if not level:
                     by_tree = draws.reshape(trees.count, -1)
